@@ -106,4 +106,4 @@ def weekday_number(ts: Column) -> Column:
 
 def weekday_name(ts: Column, names) -> Column:
     """Weekday name from a Monday-first list of seven names."""
-    return F.element_at(F.array(*[F.lit(n) for n in names]), weekday_number(ts))
+    return F.when(ts.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), weekday_number(ts)))

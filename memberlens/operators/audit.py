@@ -56,3 +56,23 @@ def source_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
         row = _table_health(tables[name], name, ref, p, parent[1] if parent else None)
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def _audit_sql(table: str, ref: str, parent: str | None, parent_key: str | None) -> str:
+    orphan = (
+        f"(SELECT count(*) FROM {table} WHERE {ref} IS NOT NULL AND {ref} NOT IN (SELECT {parent_key} FROM {parent}"
+        f" WHERE {parent_key} IS NOT NULL))"
+        if parent
+        else "0"
+    )
+    return (
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS row_count, "
+        f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows, "
+        f"(SELECT count(*) FROM {table} WHERE {ref} IS NULL) AS null_ref_rows, {orphan} AS orphan_rows"
+    )
+
+
+# DuckDB SQL: the health row of every profile source table.
+SOURCE_ROW_AUDIT_SQL = "\nUNION ALL\n".join(
+    _audit_sql(t, r, p[0] if p else None, p[1] if p else None) for t, r, p in REFERENCES
+)

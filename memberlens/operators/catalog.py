@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from memberlens import config
 from memberlens.functions.tags import FIELDS, Tag
+from memberlens.operators.profiles import PROFILES_SQL
 
 # Money bands of the top-up and spend tags, both bounds inclusive.
 MONEY_BANDS = ((10, 50), (50, 100), (100, 200), (200, 500), (500, 1000))
@@ -155,3 +156,89 @@ def tag_cooccurrence(profiles: DataFrame, catalog: list[CatalogTag]) -> DataFram
         F.coalesce(F.col("both"), F.lit(0)).cast("bigint").alias("both"),
     )
     return named.where(F.col("tag_a") < F.col("tag_b"))
+
+
+# DuckDB SQL pieces stating the catalog for as_of 2019-11-30 over the profiles ``p``:
+# ``cat`` lists the 77 tags and ``held`` lists each member's tags.
+_CATALOG_CTES = """
+bands AS (SELECT * FROM (VALUES (10, 50), (50, 100), (100, 200), (200, 500), (500, 1000)) v(lo, hi)),
+cat AS (
+  SELECT 'sex' AS tag_group, 'sex:match:' || s AS tag FROM (VALUES (1), (2), (-1)) v(s)
+  UNION ALL SELECT 'channel', 'channel:match:' || c FROM range(1, 6) r(c)
+  UNION ALL SELECT 'engagement', t FROM (VALUES ('regTime:exists:'), ('address:match:-1'),
+      ('freeCouponTime:exists:'), ('orderCount:match:1'), ('orderCount:rangeGte:2')) v(t)
+  UNION ALL SELECT 'subscription', t FROM (VALUES ('subOpenId:notMatch:null'), ('subOpenId:match:null')) v(t)
+  UNION ALL SELECT 'registered_recently', 'regTime:rangeGte:as_of-' || n FROM range(1, 8) r(n)
+  UNION ALL SELECT 'ordered_recently', 'orderTime:rangeGte:as_of-' || n FROM range(1, 8) r(n)
+  UNION ALL SELECT 'free_coupon_expired', 'freeCouponTime:match:as_of-' || n FROM range(9, 16) r(n)
+  UNION ALL SELECT 'coupon_expired', 'couponTimes:match:as_of-' || n FROM (VALUES (9), (11), (13), (15)) v(n)
+  UNION ALL SELECT 'topup_band', 'chargeMoney:rangeBoth:' || lo || '-' || hi FROM bands
+  UNION ALL SELECT 'spend_band', 'orderMoney:rangeBoth:' || lo || '-' || hi FROM bands
+  UNION ALL SELECT CASE WHEN g <= 4 THEN 'coffee' WHEN g <= 9 THEN 'juice' WHEN g <= 14 THEN 'snacks'
+      ELSE 'merchandise' END, 'favGoods:match:' || g FROM range(1, 20) r(g)
+  UNION ALL SELECT 'slow_delivery', 'overTime:rangeGte:' || s FROM (VALUES (900), (1800), (2700), (3600)) v(s)
+  UNION ALL SELECT 'feedback', 'feedBack:match:' || f FROM range(1, 5) r(f)),
+held AS (
+  SELECT member_id, 'sex' AS tag_group, 'sex:match:' || sex AS tag FROM p WHERE sex IN (1, 2, -1)
+  UNION ALL SELECT member_id, 'channel', 'channel:match:' || channel FROM p WHERE channel BETWEEN 1 AND 5
+  UNION ALL SELECT member_id, 'engagement', 'regTime:exists:' FROM p WHERE reg_time IS NOT NULL
+  UNION ALL SELECT member_id, 'engagement', 'address:match:-1' FROM p WHERE address = -1
+  UNION ALL SELECT member_id, 'engagement', 'freeCouponTime:exists:' FROM p WHERE free_coupon_time IS NOT NULL
+  UNION ALL SELECT member_id, 'engagement', 'orderCount:match:1' FROM p WHERE order_count = 1
+  UNION ALL SELECT member_id, 'engagement', 'orderCount:rangeGte:2' FROM p WHERE order_count >= 2
+  UNION ALL SELECT member_id, 'subscription', 'subOpenId:notMatch:null' FROM p
+      WHERE sub_open_id IS DISTINCT FROM 'null'
+  UNION ALL SELECT member_id, 'subscription', 'subOpenId:match:null' FROM p WHERE sub_open_id = 'null'
+  UNION ALL SELECT member_id, 'registered_recently', 'regTime:rangeGte:as_of-' || n FROM p, range(1, 8) r(n)
+      WHERE reg_time >= DATE '2019-11-30' - CAST(n AS INTEGER)
+  UNION ALL SELECT member_id, 'ordered_recently', 'orderTime:rangeGte:as_of-' || n FROM p, range(1, 8) r(n)
+      WHERE order_time >= DATE '2019-11-30' - CAST(n AS INTEGER)
+  UNION ALL SELECT member_id, 'free_coupon_expired', 'freeCouponTime:match:as_of-' || n FROM p, range(9, 16) r(n)
+      WHERE free_coupon_time = DATE '2019-11-30' - CAST(n AS INTEGER)
+  UNION ALL SELECT member_id, 'coupon_expired', 'couponTimes:match:as_of-' || n
+      FROM p, (VALUES (9), (11), (13), (15)) v(n)
+      WHERE list_contains(coupon_times, DATE '2019-11-30' - CAST(n AS INTEGER))
+  UNION ALL SELECT member_id, 'topup_band', 'chargeMoney:rangeBoth:' || lo || '-' || hi FROM p, bands
+      WHERE charge_money BETWEEN lo AND hi
+  UNION ALL SELECT member_id, 'spend_band', 'orderMoney:rangeBoth:' || lo || '-' || hi FROM p, bands
+      WHERE order_money BETWEEN lo AND hi
+  UNION ALL SELECT member_id, CASE WHEN g <= 4 THEN 'coffee' WHEN g <= 9 THEN 'juice' WHEN g <= 14 THEN 'snacks'
+      ELSE 'merchandise' END, 'favGoods:match:' || g
+      FROM (SELECT member_id, unnest(fav_goods) AS g FROM p) WHERE g BETWEEN 1 AND 19
+  UNION ALL SELECT member_id, 'slow_delivery', 'overTime:rangeGte:' || s
+      FROM p, (VALUES (900), (1800), (2700), (3600)) v(s) WHERE over_time >= s
+  UNION ALL SELECT member_id, 'feedback', 'feedBack:match:' || feedback FROM p WHERE feedback BETWEEN 1 AND 4)
+"""
+
+_WITH_CATALOG = "WITH p AS (" + PROFILES_SQL + "),\n" + _CATALOG_CTES
+
+# DuckDB SQL: each member's catalog tags.
+ASSIGN_TAGS_SQL = _WITH_CATALOG + "SELECT member_id, tag_group, tag FROM held"
+
+# DuckDB SQL: members per catalog tag, zeros included.
+TAG_COUNTS_SQL = (
+    _WITH_CATALOG
+    + """SELECT cat.tag_group, cat.tag, count(held.member_id) AS member_count
+FROM cat LEFT JOIN held ON held.tag = cat.tag GROUP BY cat.tag_group, cat.tag"""
+)
+
+# DuckDB SQL: members per catalog tag within each sign-up channel, zeros included.
+TAG_COUNTS_BY_CHANNEL_SQL = (
+    _WITH_CATALOG
+    + """, ch AS (SELECT DISTINCT channel FROM p),
+hc AS (SELECT p.channel, held.tag, count(*) AS n FROM held JOIN p ON p.member_id = held.member_id
+       GROUP BY p.channel, held.tag)
+SELECT ch.channel, cat.tag_group, cat.tag, coalesce(hc.n, 0) AS member_count
+FROM ch CROSS JOIN cat
+LEFT JOIN hc ON hc.tag = cat.tag AND hc.channel IS NOT DISTINCT FROM ch.channel"""
+)
+
+# DuckDB SQL: members carrying both tags of every unordered pair of catalog tags.
+TAG_COOCCURRENCE_SQL = (
+    _WITH_CATALOG
+    + """, pc AS (SELECT x.tag AS tag_a, y.tag AS tag_b, count(*) AS n
+       FROM held x JOIN held y ON x.member_id = y.member_id AND x.tag < y.tag GROUP BY 1, 2)
+SELECT a.tag AS tag_a, b.tag AS tag_b, coalesce(pc.n, 0) AS both
+FROM cat a JOIN cat b ON a.tag < b.tag
+LEFT JOIN pc ON pc.tag_a = a.tag AND pc.tag_b = b.tag"""
+)

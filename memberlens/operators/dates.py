@@ -94,3 +94,53 @@ def shift_dates(df: DataFrame, cols, unit: str, amount: int) -> DataFrame:
     if isinstance(cols, str):
         return df.withColumn("shifted", moved(cols))
     return df.withColumns({c: moved(c) for c in names})
+
+
+def _style_case_sql() -> str:
+    """A DuckDB CASE naming the style of ``t`` (generated from the same style table)."""
+    whens = " ".join(f"WHEN regexp_full_match(t, '{p}') THEN '{name}'" for name, p, _ in D.STYLES)
+    return f"CASE {whens} END"
+
+
+# DuckDB SQL: style, validity, value and text of every raw date; the value is the
+# zero-padded rewrite of the parts read with strptime, which fails on impossible dates.
+NORMALIZE_DATES_SQL = (
+    """WITH x AS (SELECT id, regexp_replace(raw, '^\\s+|\\s+$', '', 'g') AS t FROM raw_dates),
+s AS (SELECT id, t, """
+    + _style_case_sql()
+    + """ AS style FROM x),
+n AS (SELECT id, style, t,
+        CASE WHEN style LIKE 'yyyy%' THEN '' ELSE '1970' || CASE WHEN style LIKE 'HH%' THEN '-01-01 ' ELSE '-' END END
+        || CASE WHEN style LIKE '%HH:mm:ss' THEN t WHEN style LIKE '%HH:mm' THEN t || ':00'
+                WHEN style LIKE '%dd%' OR style LIKE '%dd日' THEN t || ' 00:00:00'
+                ELSE t || '-01 00:00:00' END AS full_text
+      FROM s)
+SELECT id, style,
+       style IS NOT NULL AND ts IS NOT NULL AS is_date, ts, strftime(ts, '%Y-%m-%d %H:%M:%S') AS text
+FROM (SELECT id, style, CASE WHEN style IS NOT NULL THEN try_strptime(
+        regexp_replace(regexp_replace(regexp_replace(full_text, '[/年月]', '-', 'g'), '日', '', 'g'), '--', '-', 'g'),
+        '%Y-%m-%d %H:%M:%S') END AS ts FROM n)"""
+)
+
+# DuckDB SQL: raw dates per style and how many are valid.
+DATE_STYLE_COUNTS_SQL = (
+    "SELECT style, count(*) AS row_count, count(*) FILTER (WHERE is_date) AS valid_count FROM ("
+    + NORMALIZE_DATES_SQL
+    + ") GROUP BY style"
+)
+
+# DuckDB SQL: calendar parts of every member's registration time, since 2019-11-30.
+CALENDAR_FEATURES_SQL = """
+SELECT id, year(create_time) AS year, month(create_time) AS month, day(create_time) AS day,
+       hour(create_time) AS hour, minute(create_time) AS minute, second(create_time) AS second,
+       strftime(create_time, '%Y-%m-%d') AS date_text, strftime(create_time, '%H:%M:%S') AS time_text,
+       isodow(create_time) AS weekday,
+       ['星期一', '星期二', '星期三', '星期四', '星期五', '星期六', '星期日'][isodow(create_time)] AS weekday_cn,
+       dayname(create_time) AS weekday_en,
+       ['Mon.', 'Tues.', 'Wed.', 'Thur.', 'Fri.', 'Sat.', 'Sun.'][isodow(create_time)] AS weekday_short,
+       abs(date_diff('day', CAST(create_time AS DATE), DATE '2019-11-30')) AS interval_days
+FROM members
+"""
+
+# DuckDB SQL: every member's registration time moved by one month.
+SHIFT_ONE_MONTH_SQL = "SELECT id, create_time, create_time + INTERVAL 1 MONTH AS shifted FROM members"

@@ -187,3 +187,73 @@ def daily_funnel(behavior: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("members"))
         .select("day", F.col("step").cast("int"), names[F.col("step")].alias("stage"), "members")
     )
+
+
+_FUNNEL_CTES = """
+WITH b AS (SELECT DISTINCT member_id, lower(regexp_replace(action, '^\\s+|\\s+$', '', 'g')) AS stage
+           FROM behavior WHERE member_id IS NOT NULL),
+     s AS (SELECT member_id, count(DISTINCT order_id) AS n FROM member_orders
+           WHERE order_status = 2 AND member_id IS NOT NULL GROUP BY member_id),
+     t AS (SELECT DISTINCT member_id, true AS topup FROM coupon_grants
+           WHERE coupon_channel = 1 AND member_id IS NOT NULL),
+     mem AS (SELECT member_id, CASE stage WHEN 'present' THEN 1 WHEN 'click' THEN 2 ELSE 3 END AS step
+             FROM b WHERE stage IN ('present', 'click', 'add_cart')
+             UNION ALL SELECT member_id, 4 FROM s
+             UNION ALL SELECT member_id, 5 FROM s WHERE n >= 2
+             UNION ALL SELECT member_id, 6 FROM s JOIN t USING (member_id) WHERE n >= 2),
+     st AS (SELECT * FROM (VALUES (1, 'present'), (2, 'click'), (3, 'add_cart'), (4, 'order'),
+            (5, 'order_again'), (6, 'order_again_topup')) v(step, stage))
+"""
+
+# DuckDB SQL: the six-stage funnel.
+CONVERSION_FUNNEL_SQL = (
+    _FUNNEL_CTES
+    + """SELECT st.step, st.stage, (SELECT count(DISTINCT member_id) FROM mem WHERE mem.step = st.step) AS members
+FROM st"""
+)
+
+# DuckDB SQL: the funnel with each stage as a percentage of the first.
+FUNNEL_RATES_SQL = (
+    _FUNNEL_CTES
+    + """, f AS (SELECT st.step, st.stage, (SELECT count(DISTINCT member_id) FROM mem WHERE mem.step = st.step) AS members
+      FROM st)
+SELECT step, stage, members,
+       CASE WHEN (SELECT members FROM f WHERE step = 1) = 0 THEN NULL
+            ELSE 100.0 * members / (SELECT members FROM f WHERE step = 1) END AS pct_of_top
+FROM f"""
+)
+
+# DuckDB SQL: per-member order funnel flags.
+FUNNEL_MEMBER_FLAGS_SQL = (
+    _FUNNEL_CTES
+    + """SELECT member_id, coalesce(s.n, 0) >= 1 AS is_buyer, coalesce(s.n, 0) >= 2 AS is_repeat_buyer,
+       coalesce(t.topup, false) AS is_topup, coalesce(s.n, 0) >= 2 AND coalesce(t.topup, false) AS is_repeat_topup
+FROM s FULL JOIN t USING (member_id)"""
+)
+
+# DuckDB SQL: the funnel per sign-up channel of members table ids, zeros included.
+FUNNEL_BY_CHANNEL_SQL = (
+    _FUNNEL_CTES
+    + """, ch AS (SELECT DISTINCT member_channel AS channel FROM members),
+     cm AS (SELECT m.member_channel AS channel, mem.step, count(DISTINCT m.id) AS n
+            FROM members m JOIN mem ON mem.member_id = m.id GROUP BY 1, 2)
+SELECT ch.channel, st.step, st.stage, coalesce(cm.n, 0) AS members
+FROM ch CROSS JOIN st LEFT JOIN cm ON cm.step = st.step AND cm.channel IS NOT DISTINCT FROM ch.channel"""
+)
+
+# DuckDB SQL: daily members of the first four stages.
+DAILY_FUNNEL_SQL = """
+WITH e AS (
+  SELECT CAST(ts AS DATE) AS day, member_id,
+         lower(regexp_replace(action, '^\\s+|\\s+$', '', 'g')) AS stage
+  FROM behavior WHERE member_id IS NOT NULL AND ts IS NOT NULL),
+x AS (
+  SELECT day, CASE stage WHEN 'present' THEN 1 WHEN 'click' THEN 2 ELSE 3 END AS step, member_id
+  FROM e WHERE stage IN ('present', 'click', 'add_cart')
+  UNION ALL
+  SELECT CAST(create_time AS DATE), 4, member_id FROM member_orders
+  WHERE order_status = 2 AND member_id IS NOT NULL AND create_time IS NOT NULL)
+SELECT day, step, CASE step WHEN 1 THEN 'present' WHEN 2 THEN 'click' WHEN 3 THEN 'add_cart' ELSE 'order' END AS stage,
+       count(DISTINCT member_id) AS members
+FROM x GROUP BY day, step
+"""

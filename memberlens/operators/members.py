@@ -14,7 +14,7 @@ from memberlens import config
 from memberlens.functions.frames import one_row
 from memberlens.operators.profiles import distinct_orders
 
-_NULL = F.lit(config.NULL_TEXT)
+_NULL = config.NULL_TEXT
 
 
 def sex_distribution(members: DataFrame) -> DataFrame:
@@ -135,3 +135,48 @@ def member_heat_by_channel(members: DataFrame, orders: DataFrame, grants: DataFr
         F.count_if(F.col("orders") >= 2).alias("order_again"),
         F.count_if(F.col("has_coupon")).alias("coupon"),
     )
+
+
+# DuckDB SQL: the member overview record.
+MEMBER_OVERVIEW_SQL = """
+SELECT
+  (SELECT list({'sex': sex, 'member_count': n} ORDER BY sex NULLS FIRST)
+     FROM (SELECT sex, count(*) AS n FROM members GROUP BY sex)) AS sexes,
+  (SELECT list({'channel': member_channel, 'member_count': n} ORDER BY member_channel NULLS FIRST)
+     FROM (SELECT member_channel, count(*) AS n FROM members GROUP BY member_channel)) AS channels,
+  (SELECT {'subscribed': count(*) FILTER (WHERE mp_open_id IS NOT NULL AND mp_open_id <> 'null'),
+           'unsubscribed': count(*) FILTER (WHERE mp_open_id = 'null')} FROM members) AS subs,
+  {'reg': (SELECT count(*) FROM members WHERE phone = 'null'),
+   'complete': (SELECT count(*) FROM members WHERE phone IS NOT NULL AND phone <> 'null'),
+   'order_once': (SELECT count(*) FROM (SELECT member_id FROM member_orders WHERE member_id IS NOT NULL
+                  GROUP BY member_id HAVING count(DISTINCT order_id) = 1)),
+   'order_again': (SELECT count(*) FROM (SELECT member_id FROM member_orders WHERE member_id IS NOT NULL
+                  GROUP BY member_id HAVING count(DISTINCT order_id) >= 2)),
+   'coupon': (SELECT count(DISTINCT member_id) FROM coupon_grants)} AS heat
+"""
+
+# DuckDB SQL: member counts and shares by sex and by sign-up channel.
+DISTRIBUTION_SHARES_SQL = """
+WITH c AS (
+  SELECT 'sex' AS dimension, sex AS code, count(*) AS member_count FROM members GROUP BY sex
+  UNION ALL
+  SELECT 'channel', member_channel, count(*) FROM members GROUP BY member_channel)
+SELECT dimension, code, member_count,
+       100.0 * member_count / (SELECT count(*) FROM members) AS share
+FROM c
+"""
+
+# DuckDB SQL: the engagement counts per sign-up channel, members table ids only.
+MEMBER_HEAT_BY_CHANNEL_SQL = """
+WITH oc AS (SELECT member_id, count(DISTINCT order_id) AS n FROM member_orders
+            WHERE member_id IS NOT NULL GROUP BY member_id),
+     ch AS (SELECT DISTINCT member_id FROM coupon_grants WHERE member_id IS NOT NULL)
+SELECT m.member_channel AS channel, count(*) AS member_count,
+       count(*) FILTER (WHERE m.phone = 'null') AS reg,
+       count(*) FILTER (WHERE m.phone IS NOT NULL AND m.phone <> 'null') AS complete,
+       count(*) FILTER (WHERE oc.n = 1) AS order_once,
+       count(*) FILTER (WHERE oc.n >= 2) AS order_again,
+       count(ch.member_id) AS coupon
+FROM members m LEFT JOIN oc ON oc.member_id = m.id LEFT JOIN ch ON ch.member_id = m.id
+GROUP BY m.member_channel
+"""

@@ -266,3 +266,71 @@ WHERE m.mp_open_id IS DISTINCT FROM 'null'
     WHERE member_id IS NOT NULL
     GROUP BY member_id HAVING count(DISTINCT order_id) >= 2)
 """
+
+# DuckDB SQL over the source tables stating what build_profiles returns.
+PROFILES_SQL = """
+WITH o AS (
+  SELECT DISTINCT order_id, member_id, pay_price, create_time FROM member_orders),
+ofe AS (
+  SELECT member_id, count(*) AS order_count, max(CAST(create_time AS DATE)) AS order_time,
+         sum(pay_price) AS order_money
+  FROM o WHERE member_id IS NOT NULL GROUP BY member_id),
+fg AS (
+  SELECT o.member_id, list(DISTINCT i.commodity_id ORDER BY i.commodity_id) AS fav
+  FROM o JOIN order_items i ON i.order_id = o.order_id
+  WHERE o.member_id IS NOT NULL AND i.commodity_id IS NOT NULL GROUP BY o.member_id),
+fc AS (
+  SELECT member_id, min(CAST(create_time AS DATE)) AS free_coupon_time
+  FROM coupon_grants WHERE coupon_id = 1 AND member_id IS NOT NULL GROUP BY member_id),
+ct AS (
+  SELECT member_id, list(CAST(create_time AS DATE) ORDER BY CAST(create_time AS DATE)) AS coupon_times
+  FROM coupon_grants WHERE coupon_id IS NOT NULL AND coupon_id <> 1 AND member_id IS NOT NULL
+  GROUP BY member_id),
+cm AS (
+  SELECT g.member_id, sum(CAST(c.coupon_price * 0.5 AS DECIMAL(18,3))) AS charge_money
+  FROM coupon_grants g JOIN coupons c ON g.coupon_id = c.id
+  WHERE g.coupon_channel = 1 AND c.coupon_price IS NOT NULL AND g.member_id IS NOT NULL
+  GROUP BY g.member_id),
+dl AS (
+  SELECT member_id, CAST(epoch(max(arrive_time)) - epoch(max(pick_time)) AS BIGINT) AS over_time
+  FROM deliveries
+  WHERE member_id IS NOT NULL AND pick_time IS NOT NULL AND arrive_time IS NOT NULL
+  GROUP BY member_id),
+fb AS (
+  SELECT member_id, arg_max_null(feedback_type, id) AS feedback
+  FROM feedback WHERE member_id IS NOT NULL GROUP BY member_id)
+SELECT m.id AS member_id, m.phone, m.sex, m.member_channel AS channel, m.mp_open_id AS sub_open_id,
+       m.address_default_id AS address, CAST(m.create_time AS DATE) AS reg_time,
+       ofe.order_count, ofe.order_time, ofe.order_money,
+       CASE WHEN ofe.member_id IS NOT NULL THEN coalesce(fg.fav, []) END AS fav_goods,
+       fc.free_coupon_time, ct.coupon_times, cm.charge_money, dl.over_time, fb.feedback
+FROM members m
+LEFT JOIN ofe ON ofe.member_id = m.id
+LEFT JOIN fg ON fg.member_id = m.id
+LEFT JOIN fc ON fc.member_id = m.id
+LEFT JOIN ct ON ct.member_id = m.id
+LEFT JOIN cm ON cm.member_id = m.id
+LEFT JOIN dl ON dl.member_id = m.id
+LEFT JOIN fb ON fb.member_id = m.id
+"""
+
+# DuckDB SQL: legacy order count and spend, one unit per (order row, order line) pair.
+ORDER_FEATURES_LINE_GRAIN_SQL = """
+SELECT o.member_id, count(*) AS order_count, sum(o.pay_price) AS order_money
+FROM member_orders o LEFT JOIN order_items i ON i.order_id = o.order_id
+WHERE o.member_id IS NOT NULL
+GROUP BY o.member_id
+"""
+
+# DuckDB SQL: members whose id appears in no order.
+MEMBERS_NEVER_ORDERED_SQL = """
+SELECT id AS member_id, phone, CAST(create_time AS DATE) AS reg_time
+FROM members
+WHERE id NOT IN (SELECT member_id FROM member_orders WHERE member_id IS NOT NULL)
+"""
+
+# DuckDB SQL: the order table with one row per order id.
+DISTINCT_ORDERS_SQL = """
+SELECT DISTINCT order_id, member_id, order_status, origin_price, pay_price, create_time
+FROM member_orders
+"""

@@ -17,14 +17,18 @@ from memberlens import config
 from memberlens.functions.frames import date_lit, day_start
 from memberlens.operators.profiles import MONEY_SUM, distinct_orders
 
-_DAY = F.to_date("create_time")
+
+
+def _day():
+    """Day of ``create_time``."""
+    return F.to_date("create_time")
 
 
 def daily_registrations(members: DataFrame, as_of, days: int = 14) -> DataFrame:
     """``day, reg_count``: sign-ups per day in ``[as_of - days, as_of)``; empty days have no row."""
     return (
         members.where((F.col("create_time") >= day_start(as_of, days)) & (F.col("create_time") < day_start(as_of)))
-        .groupBy(_DAY.alias("day"))
+        .groupBy(_day().alias("day"))
         .agg(F.count(F.lit(1)).alias("reg_count"))
     )
 
@@ -36,7 +40,7 @@ def daily_orders(orders: DataFrame, as_of, days: int = 14) -> DataFrame:
     ).select("order_id", "create_time")
     return (
         distinct_orders(window)
-        .groupBy(_DAY.alias("day"))
+        .groupBy(_day().alias("day"))
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
 
@@ -56,7 +60,7 @@ def week_on_week_counts(members: DataFrame, orders: DataFrame, as_of, days: int
 
 def _week_pairs(df: DataFrame, metric: str, as_of) -> DataFrame:
     """Counts of days ``as_of - 1 .. as_of - 14`` in one aggregate, reshaped to 7 rows."""
-    counts = df.agg(*[F.count_if(_DAY == date_lit(as_of, k)).alias(f"d{k}") for k in range(1, 15)])
+    counts = df.agg(*[F.count_if(_day() == date_lit(as_of, k)).alias(f"d{k}") for k in range(1, 15)])
     pieces = ", ".join(f"{n}, d{n}, d{n + 7}" for n in range(1, 8))
     return counts.selectExpr(
         f"'{metric}' as metric", f"stack(7, {pieces}) as (days_ago, this_week, last_week)"
@@ -87,7 +91,7 @@ def recent_grants(grants: DataFrame, as_of) -> DataFrame:
     days = config.COUPON_LIFETIME_DAYS - 1
     return (
         grants.where(F.col("create_time") >= day_start(as_of, days))
-        .select("member_id", _DAY.alias("day"), _reminder_kind().alias("kind"))
+        .select("member_id", _day().alias("day"), _reminder_kind().alias("kind"))
         .where(F.col("kind").isNotNull())
     )
 
@@ -168,7 +172,7 @@ def _growth_days(members: DataFrame, orders: DataFrame | None, as_of, since_days
     parts = []
     if members is not None:
         m = members.where(F.col("create_time").isNotNull()).select(
-            F.when(F.col("create_time") >= start, _DAY).otherwise(opening_day).alias("day"),
+            F.when(F.col("create_time") >= start, _day()).otherwise(opening_day).alias("day"),
             F.lit(1).alias("reg"),
             F.lit(0).alias("ord"),
             F.lit(None).cast(T.DecimalType(18, 2)).alias("price"),
@@ -178,7 +182,7 @@ def _growth_days(members: DataFrame, orders: DataFrame | None, as_of, since_days
         o = distinct_orders(
             orders.where(F.col("create_time").isNotNull()).select("order_id", "create_time", "origin_price")
         ).select(
-            F.when(F.col("create_time") >= start, _DAY).otherwise(opening_day).alias("day"),
+            F.when(F.col("create_time") >= start, _day()).otherwise(opening_day).alias("day"),
             F.lit(0).alias("reg"),
             F.lit(1).alias("ord"),
             F.col("origin_price").alias("price"),
@@ -194,14 +198,16 @@ def _growth_days(members: DataFrame, orders: DataFrame | None, as_of, since_days
     ).withColumn("opening", F.col("day") == opening_day)
 
 
-_RUNNING = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _running():
+    """Frame from the first day up to the current one."""
+    return Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def member_growth(members: DataFrame, as_of, since_days: int = 8) -> DataFrame:
     """``day, reg_count, member_count``: new members and members to date, from ``as_of - 8`` on."""
     days = _growth_days(members, None, as_of, since_days)
     return (
-        days.withColumn("member_count", F.sum("reg_count").over(_RUNNING))
+        days.withColumn("member_count", F.sum("reg_count").over(_running()))
         .where(~F.col("opening") & (F.col("reg_count") > 0))
         .select("day", "reg_count", "member_count")
     )
@@ -211,7 +217,7 @@ def order_growth(orders: DataFrame, as_of, since_days: int = 8) -> DataFrame:
     """``day, order_count, daily_gmv``: orders to date and that day's GMV (``origin_price``)."""
     days = _growth_days(None, orders, as_of, since_days)
     return (
-        days.withColumn("total_orders", F.sum("order_count").over(_RUNNING))
+        days.withColumn("total_orders", F.sum("order_count").over(_running()))
         .where(~F.col("opening") & (F.col("order_count") > 0))
         .select("day", F.col("total_orders").alias("order_count"), F.col("gmv_day").alias("daily_gmv"))
     )
@@ -237,16 +243,16 @@ def growth_series(members: DataFrame, orders: DataFrame, as_of, how: str = "full
         raise ValueError(f"unknown join {how!r}")
     days = _growth_days(members, orders, as_of, since_days)
     totals = (
-        days.withColumn("member_count", F.sum("reg_count").over(_RUNNING))
-        .withColumn("total_orders", F.sum("order_count").over(_RUNNING))
+        days.withColumn("member_count", F.sum("reg_count").over(_running()))
+        .withColumn("total_orders", F.sum("order_count").over(_running()))
     )
     if how == "full":
-        kept = totals.withColumn("gmv", F.sum("gmv_day").over(_RUNNING)).where(
+        kept = totals.withColumn("gmv", F.sum("gmv_day").over(_running())).where(
             ~F.col("opening") & ((F.col("reg_count") > 0) | (F.col("order_count") > 0))
         )
     else:
         kept = totals.where(F.col("opening") | ((F.col("reg_count") > 0) & (F.col("order_count") > 0)))
-        kept = kept.withColumn("gmv", F.sum("gmv_day").over(_RUNNING)).where(~F.col("opening"))
+        kept = kept.withColumn("gmv", F.sum("gmv_day").over(_running())).where(~F.col("opening"))
     return kept.select(
         "day",
         "reg_count",
@@ -254,3 +260,110 @@ def growth_series(members: DataFrame, orders: DataFrame, as_of, how: str = "full
         F.col("total_orders").cast("bigint").alias("order_count"),
         F.col("gmv").cast(MONEY_SUM).alias("gmv"),
     )
+
+
+# DuckDB SQL below states the series for as_of 2019-11-30.
+
+# Daily registrations and orders in [as_of - 14, as_of).
+WEEK_ON_WEEK_COUNTS_SQL = """
+WITH r AS (SELECT CAST(create_time AS DATE) AS day, count(*) AS reg_count FROM members
+           WHERE create_time >= TIMESTAMP '2019-11-16 00:00:00' AND create_time < TIMESTAMP '2019-11-30 00:00:00'
+           GROUP BY 1),
+     o AS (SELECT CAST(create_time AS DATE) AS day, count(DISTINCT order_id) AS order_count FROM member_orders
+           WHERE create_time >= TIMESTAMP '2019-11-16 00:00:00' AND create_time < TIMESTAMP '2019-11-30 00:00:00'
+           GROUP BY 1)
+SELECT coalesce(r.day, o.day) AS day, coalesce(r.reg_count, 0) AS reg_count, coalesce(o.order_count, 0) AS order_count
+FROM r FULL JOIN o ON r.day = o.day
+"""
+
+# Each of the last seven days beside the same weekday a week earlier.
+WEEK_OVER_WEEK_SQL = """
+WITH n AS (SELECT range AS n FROM range(1, 8)),
+     r AS (SELECT CAST(create_time AS DATE) AS day, count(*) AS c FROM members
+           WHERE create_time IS NOT NULL GROUP BY 1),
+     o AS (SELECT CAST(create_time AS DATE) AS day, count(DISTINCT order_id) AS c FROM member_orders
+           WHERE create_time IS NOT NULL GROUP BY 1)
+SELECT 'registrations' AS metric, CAST(n.n AS INTEGER) AS days_ago,
+       coalesce((SELECT c FROM r WHERE day = DATE '2019-11-30' - CAST(n.n AS INTEGER)), 0) AS this_week,
+       coalesce((SELECT c FROM r WHERE day = DATE '2019-11-30' - CAST(n.n + 7 AS INTEGER)), 0) AS last_week
+FROM n
+UNION ALL
+SELECT 'orders', CAST(n.n AS INTEGER),
+       coalesce((SELECT c FROM o WHERE day = DATE '2019-11-30' - CAST(n.n AS INTEGER)), 0),
+       coalesce((SELECT c FROM o WHERE day = DATE '2019-11-30' - CAST(n.n + 7 AS INTEGER)), 0)
+FROM n
+"""
+
+_RECENT_GRANTS_SQL = """
+  SELECT member_id, CAST(create_time AS DATE) AS day,
+         CASE WHEN coupon_id = 1 AND coupon_channel = 2 THEN 'free'
+              WHEN coupon_id IS NOT NULL AND coupon_id <> 1 THEN 'coupon' END AS kind,
+         date_diff('day', DATE '2019-11-30', CAST(create_time AS DATE) + 8) AS days_left
+  FROM coupon_grants WHERE create_time >= TIMESTAMP '2019-11-23 00:00:00'
+"""
+
+# Recent grants per kind and issue day.
+COUPON_EXPIRY_REMINDERS_SQL = (
+    "WITH g AS (" + _RECENT_GRANTS_SQL + """)
+SELECT kind, day, count(*) AS grant_count FROM g WHERE kind IS NOT NULL GROUP BY kind, day"""
+)
+
+# Recent grants per kind and days left, 11 fixed buckets.
+EXPIRY_BUCKETS_SQL = (
+    "WITH g AS (" + _RECENT_GRANTS_SQL + """),
+b AS (SELECT * FROM (VALUES ('free', 1), ('free', 2), ('free', 3), ('free', 4), ('free', 5), ('free', 6),
+      ('free', 7), ('coupon', 1), ('coupon', 3), ('coupon', 5), ('coupon', 7)) v(kind, days_left))
+SELECT b.kind, b.days_left,
+       (SELECT count(*) FROM g WHERE g.kind = b.kind AND g.days_left = b.days_left) AS grant_count
+FROM b"""
+)
+
+# Members to remind, per kind and days left.
+EXPIRING_COUPON_AUDIENCE_SQL = (
+    "WITH g AS (" + _RECENT_GRANTS_SQL + """)
+SELECT m.id AS member_id, m.phone, g.kind, CAST(g.days_left AS INTEGER) AS days_left, count(*) AS grants
+FROM g JOIN members m ON m.id = g.member_id
+WHERE g.kind IS NOT NULL AND g.days_left BETWEEN 1 AND 7
+GROUP BY m.id, m.phone, g.kind, g.days_left"""
+)
+
+_GROWTH_CTES = """
+WITH o AS (SELECT DISTINCT order_id, create_time, origin_price FROM member_orders WHERE create_time IS NOT NULL),
+     r AS (SELECT CAST(create_time AS DATE) AS day, count(*) AS reg_count FROM members
+           WHERE create_time IS NOT NULL GROUP BY 1),
+     d AS (SELECT CAST(create_time AS DATE) AS day, count(*) AS orders, sum(origin_price) AS gmv_day
+           FROM o GROUP BY 1)
+"""
+
+# Growth chart: every day from as_of - 8 on with a sign-up or an order.
+GROWTH_SERIES_SQL = (
+    _GROWTH_CTES
+    + """, days AS (SELECT day FROM r UNION SELECT day FROM d)
+SELECT days.day, coalesce(r.reg_count, 0) AS reg_count,
+       (SELECT count(*) FROM members m WHERE CAST(m.create_time AS DATE) <= days.day) AS member_count,
+       (SELECT count(*) FROM o WHERE CAST(o.create_time AS DATE) <= days.day) AS order_count,
+       (SELECT coalesce(sum(origin_price), 0) FROM o WHERE CAST(o.create_time AS DATE) <= days.day) AS gmv
+FROM days LEFT JOIN r ON r.day = days.day
+WHERE days.day >= DATE '2019-11-22'"""
+)
+
+# Legacy growth chart: only days with both a sign-up and an order.
+GROWTH_SERIES_INNER_SQL = (
+    _GROWTH_CTES
+    + """, kept AS (SELECT r.day FROM r JOIN d ON d.day = r.day WHERE r.day >= DATE '2019-11-22')
+SELECT k.day, r.reg_count,
+       (SELECT count(*) FROM members m WHERE CAST(m.create_time AS DATE) <= k.day) AS member_count,
+       (SELECT count(*) FROM o WHERE CAST(o.create_time AS DATE) <= k.day) AS order_count,
+       (SELECT coalesce(sum(origin_price), 0) FROM o WHERE o.create_time < TIMESTAMP '2019-11-22 00:00:00')
+       + (SELECT coalesce(sum(d2.gmv_day), 0) FROM kept k2 JOIN d d2 ON d2.day = k2.day WHERE k2.day <= k.day)
+       AS gmv
+FROM kept k JOIN r ON r.day = k.day"""
+)
+
+# Orders to date and each day's GMV from as_of - 8 on.
+ORDER_GROWTH_SQL = (
+    _GROWTH_CTES
+    + """SELECT d.day, (SELECT count(*) FROM o WHERE CAST(o.create_time AS DATE) <= d.day) AS order_count,
+       coalesce(d.gmv_day, 0) AS daily_gmv
+FROM d WHERE d.day >= DATE '2019-11-22'"""
+)

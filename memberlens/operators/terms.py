@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 
 from memberlens.functions import dates as D
 
-_FIELDS = F.split(F.col("value"), "\t")
+
+
+def _fields():
+    """The tab-separated fields of a log line, trailing empty fields kept."""
+    return F.split(F.col("value"), "\t")
 
 
 def parse_search_log(log: DataFrame) -> DataFrame:
@@ -26,7 +30,7 @@ def parse_search_log(log: DataFrame) -> DataFrame:
     ``search_time`` reads the first field as ``yyyy-MM-dd HH:mm:ss`` (NULL otherwise);
     ``member_id`` is the second field as a 64-bit integer (NULL for ``-`` or non-integers).
     """
-    split = log.select(_FIELDS.alias("f"))
+    split = log.select(_fields().alias("f"))
     return split.where(F.size("f") >= 3).select(
         D.parse_styled(F.get("f", 0), (D.LOG_TIME,)).alias("search_time"),
         F.when(F.get("f", 1).rlike(r"^[+-]?[0-9]+$"), F.get("f", 1).try_cast("bigint")).alias("member_id"),
@@ -37,12 +41,12 @@ def parse_search_log(log: DataFrame) -> DataFrame:
 
 def short_lines(log: DataFrame) -> DataFrame:
     """Lines with fewer than three tab-separated fields, set aside as a quarantine output."""
-    return log.where(F.size(_FIELDS) < 3).select("value")
+    return log.where(F.size(_fields()) < 3).select("value")
 
 
 def search_terms(log: DataFrame) -> DataFrame:
     """``term``: one row per counted line (three or more fields and a non-empty term)."""
-    return log.select(F.get(_FIELDS, 2).alias("term")).where(F.col("term").isNotNull() & (F.col("term") != ""))
+    return log.select(F.get(_fields(), 2).alias("term")).where(F.col("term").isNotNull() & (F.col("term") != ""))
 
 
 def term_counts(log: DataFrame) -> DataFrame:
@@ -113,3 +117,39 @@ def approx_hot_terms(log: DataFrame, k: int = 10, capacity: int = 4000) -> DataF
     top = summaries.groupBy("term").agg(F.sum("hits").alias("hits")).orderBy(F.desc("hits"), "term").limit(k)
     w = Window.orderBy(F.desc("hits"), "term")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "term", F.col("hits").cast("bigint"))
+
+
+_FIELDS_SQL = "SELECT string_split(value, chr(9)) AS f FROM search_log"
+
+# DuckDB SQL: searches per term.
+TERM_COUNTS_SQL = (
+    "SELECT f[3] AS term, count(*) AS hits FROM (" + _FIELDS_SQL + ") WHERE len(f) >= 3 AND f[3] <> '' GROUP BY 1"
+)
+
+# DuckDB SQL: the ten most searched terms.
+HOT_TERMS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY hits DESC, term) AS INTEGER) AS rank, term, hits FROM ("
+    + TERM_COUNTS_SQL
+    + ") QUALIFY rank <= 10"
+)
+
+# DuckDB SQL: typed log rows of lines with three or more fields.
+PARSE_SEARCH_LOG_SQL = (
+    """SELECT CASE WHEN regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(f[1], '%Y-%m-%d %H:%M:%S') END AS search_time,
+       CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS member_id,
+       f[3] AS term, f[4] AS client
+FROM ("""
+    + _FIELDS_SQL
+    + ") WHERE len(f) >= 3"
+)
+
+# DuckDB SQL: the ten most searched terms of each day.
+HOT_TERMS_BY_DAY_SQL = (
+    "WITH p AS ("
+    + PARSE_SEARCH_LOG_SQL
+    + """), c AS (SELECT CAST(search_time AS DATE) AS day, term, count(*) AS hits FROM p
+       WHERE search_time IS NOT NULL AND term <> '' GROUP BY 1, 2)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY hits DESC, term) AS INTEGER) AS rank, term, hits
+FROM c QUALIFY rank <= 10"""
+)

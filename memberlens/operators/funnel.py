@@ -143,6 +143,36 @@ def member_stage_flags(behavior: DataFrame, orders: DataFrame, grants: DataFrame
     return seen.join(flags, "member_id", "full")
 
 
+def funnel_from_flags(flags: DataFrame) -> DataFrame:
+    """``step, stage, members`` counted over per-member stage flags ``s1..s6``."""
+    counts = flags.agg(
+        *[F.count_if(F.coalesce(F.col(f"s{step}"), F.lit(False))).alias(f"s{step}") for step, _ in STAGES]
+    )
+    return _stack_stages(counts, [])
+
+
+def hourly_activity(behavior: DataFrame) -> DataFrame:
+    """``hour_start, events, active_members, add_cart_members`` per clock hour of ``ts``.
+
+    Repeated events count once; a late event counts in the hour of its own time.
+    """
+    events = (
+        behavior.where(F.col("ts").isNotNull())
+        .select(
+            "event_id",
+            F.date_trunc("hour", "ts").alias("hour_start"),
+            "member_id",
+            (trimmed_lower("action") == "add_cart").alias("is_cart"),
+        )
+        .dropDuplicates(["event_id"])
+    )
+    return events.groupBy("hour_start").agg(
+        F.count_distinct("event_id").alias("events"),
+        F.count_distinct("member_id").alias("active_members"),
+        F.count_distinct(F.when(F.col("is_cart"), F.col("member_id"))).alias("add_cart_members"),
+    )
+
+
 def funnel_by_channel(members: DataFrame, behavior: DataFrame, orders: DataFrame, grants: DataFrame) -> DataFrame:
     """``channel, step, stage, members`` for every sign-up channel in ``members``, zeros included.
 

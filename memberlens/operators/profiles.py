@@ -334,3 +334,16 @@ DISTINCT_ORDERS_SQL = """
 SELECT DISTINCT order_id, member_id, order_status, origin_price, pay_price, create_time
 FROM member_orders
 """
+
+
+def order_stats(orders: DataFrame) -> DataFrame:
+    """``member_id, order_count, order_time, order_money`` over distinct orders, any member id."""
+    return (
+        distinct_orders(orders.where(F.col("member_id").isNotNull()))
+        .groupBy("member_id")
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.max(F.to_date("create_time")).alias("order_time"),
+            F.sum("pay_price").cast(MONEY_SUM).alias("order_money"),
+        )
+    )

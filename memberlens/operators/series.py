@@ -367,3 +367,86 @@ ORDER_GROWTH_SQL = (
        coalesce(d.gmv_day, 0) AS daily_gmv
 FROM d WHERE d.day >= DATE '2019-11-22'"""
 )
+
+
+def daily_order_totals(orders: DataFrame) -> DataFrame:
+    """``day, order_count, gmv, paid`` per day of distinct orders; sums skip NULLs, 0 if none."""
+    return (
+        distinct_orders(orders.where(F.col("create_time").isNotNull()))
+        .groupBy(_day().alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.coalesce(F.sum("origin_price"), F.lit(0)).cast(MONEY_SUM).alias("gmv"),
+            F.coalesce(F.sum("pay_price"), F.lit(0)).cast(MONEY_SUM).alias("paid"),
+        )
+    )
+
+
+def daily_gmv_by_channel(members: DataFrame, orders: DataFrame) -> DataFrame:
+    """``day, channel, order_count, gmv, paid`` by the ordering member's sign-up channel.
+
+    Orders are deduplicated first and then joined to members on ``member_id``; an order
+    of an unknown member (or with no member) has a NULL channel.
+    """
+    deduped = distinct_orders(orders.where(F.col("create_time").isNotNull()))
+    channels = members.select(F.col("id").alias("member_id"), F.col("member_channel").alias("channel"))
+    return (
+        deduped.join(channels, "member_id", "left")
+        .groupBy(_day().alias("day"), "channel")
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.coalesce(F.sum("origin_price"), F.lit(0)).cast(MONEY_SUM).alias("gmv"),
+            F.coalesce(F.sum("pay_price"), F.lit(0)).cast(MONEY_SUM).alias("paid"),
+        )
+    )
+
+
+def registration_cohort_orders(members: DataFrame, orders: DataFrame) -> DataFrame:
+    """``cohort_week, week_offset, cohort_size, active_members`` of weekly sign-up cohorts.
+
+    Weeks start on Monday.  ``week_offset`` is the number of weeks from the cohort week to
+    the week of an order (negative for orders before registration).
+    """
+    cohort = members.where(F.col("create_time").isNotNull()).select(
+        F.col("id").alias("member_id"), F.date_trunc("week", "create_time").cast("date").alias("cohort_week")
+    )
+    sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    order_weeks = (
+        orders.where(F.col("member_id").isNotNull() & F.col("create_time").isNotNull())
+        .select("member_id", F.date_trunc("week", "create_time").cast("date").alias("order_week"))
+        .distinct()
+    )
+    active = (
+        order_weeks.join(cohort, "member_id")
+        .select(
+            "cohort_week",
+            (F.datediff("order_week", "cohort_week") / 7).cast("int").alias("week_offset"),
+            "member_id",
+        )
+        .groupBy("cohort_week", "week_offset")
+        .agg(F.count(F.lit(1)).alias("active_members"))
+    )
+    return active.join(sizes, "cohort_week").select("cohort_week", "week_offset", "cohort_size", "active_members")
+
+# DuckDB SQL: daily orders, GMV and paid amount by the ordering member's channel.
+DAILY_GMV_BY_CHANNEL_SQL = """
+WITH o AS (SELECT DISTINCT order_id, member_id, origin_price, pay_price, create_time FROM member_orders
+           WHERE create_time IS NOT NULL)
+SELECT CAST(o.create_time AS DATE) AS day, m.member_channel AS channel, count(*) AS order_count,
+       coalesce(sum(o.origin_price), 0) AS gmv, coalesce(sum(o.pay_price), 0) AS paid
+FROM o LEFT JOIN members m ON m.id = o.member_id
+GROUP BY 1, 2
+"""
+
+# DuckDB SQL: weekly sign-up cohorts and their ordering members per week offset.
+REGISTRATION_COHORT_ORDERS_SQL = """
+WITH c AS (SELECT id AS member_id, CAST(date_trunc('week', create_time) AS DATE) AS cohort_week FROM members
+           WHERE create_time IS NOT NULL),
+     s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1),
+     o AS (SELECT DISTINCT member_id, CAST(date_trunc('week', create_time) AS DATE) AS order_week FROM member_orders
+           WHERE member_id IS NOT NULL AND create_time IS NOT NULL)
+SELECT c.cohort_week, CAST(date_diff('day', c.cohort_week, o.order_week) / 7 AS INTEGER) AS week_offset,
+       s.cohort_size, count(DISTINCT c.member_id) AS active_members
+FROM c JOIN o ON o.member_id = c.member_id JOIN s ON s.cohort_week = c.cohort_week
+GROUP BY 1, 2, 3
+"""

@@ -242,6 +242,16 @@ def order_growth(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
     return T.order_growth(load_table(spark, "member_orders", source), as_of)
 
 
+def daily_gmv_by_channel(spark: SparkSession, source: str) -> DataFrame:
+    """Daily orders, GMV and paid amount by the ordering member's sign-up channel."""
+    return T.daily_gmv_by_channel(load_table(spark, "members", source), load_table(spark, "member_orders", source))
+
+
+def registration_cohort_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Weekly sign-up cohorts and their ordering members per week since registration."""
+    return T.registration_cohort_orders(load_table(spark, "members", source), load_table(spark, "member_orders", source))
+
+
 # ---------------------------------------------------------------- funnel
 
 

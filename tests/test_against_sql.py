@@ -29,6 +29,8 @@ CASES = [
     (jobs.growth_line_chart, series.GROWTH_SERIES_SQL),
     (jobs.growth_series_inner_join, series.GROWTH_SERIES_INNER_SQL),
     (jobs.order_growth, series.ORDER_GROWTH_SQL),
+    (jobs.daily_gmv_by_channel, series.DAILY_GMV_BY_CHANNEL_SQL),
+    (jobs.registration_cohort_orders, series.REGISTRATION_COHORT_ORDERS_SQL),
     (jobs.conversion_funnel, funnel.CONVERSION_FUNNEL_SQL),
     (jobs.funnel_rates, funnel.FUNNEL_RATES_SQL),
     (jobs.funnel_member_flags, funnel.FUNNEL_MEMBER_FLAGS_SQL),

@@ -287,3 +287,16 @@ SELECT day, step, CASE step WHEN 1 THEN 'present' WHEN 2 THEN 'click' WHEN 3 THE
        count(DISTINCT member_id) AS members
 FROM x GROUP BY day, step
 """
+
+
+def approx_daily_active_members(behavior: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """``day, active_members``: estimated distinct members with an event per day of ``ts``.
+
+    HyperLogLog++ sketches are built per task and merged, so memory per day is fixed
+    whatever the number of members; ``rsd`` is the relative standard deviation.
+    """
+    return (
+        behavior.where(F.col("ts").isNotNull())
+        .groupBy(F.to_date("ts").alias("day"))
+        .agg(F.approx_count_distinct("member_id", rsd).alias("active_members"))
+    )

@@ -116,6 +116,26 @@ def distribution_shares(members: DataFrame) -> DataFrame:
     return with_share(counts, "member_count", ["dimension"])
 
 
+def approx_spend_quantiles(
+    profiles: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000
+) -> DataFrame:
+    """``channel, q, order_money``: approximate spend quantiles of profiles per channel.
+
+    ``percentile_approx`` keeps a bounded summary per task; each returned value is one of
+    the group's values and its rank is within 1/``accuracy`` of the requested one.
+    """
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    per_channel = (
+        profiles.where(F.col("order_money").isNotNull())
+        .groupBy("channel")
+        .agg(F.percentile_approx("order_money", qs, accuracy).alias("v"))
+    )
+    return per_channel.select(
+        "channel",
+        F.posexplode("v").alias("i", "order_money"),
+    ).select("channel", F.element_at(qs, F.col("i") + 1).alias("q"), F.col("order_money").cast("decimal(28,2)"))
+
+
 def member_heat_by_channel(members: DataFrame, orders: DataFrame, grants: DataFrame) -> DataFrame:
     """Engagement counts per sign-up channel, over ids present in ``members`` only."""
     per_member_orders = orders_per_member(orders)

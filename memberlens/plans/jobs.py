@@ -181,6 +181,11 @@ def distribution_shares(spark: SparkSession, source: str) -> DataFrame:
     return M.distribution_shares(load_table(spark, "members", source))
 
 
+def approx_spend_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of member spend per sign-up channel."""
+    return M.approx_spend_quantiles(profiles_from(spark, source))
+
+
 def member_heat_by_channel(spark: SparkSession, source: str) -> DataFrame:
     """The five engagement counts per sign-up channel."""
     return M.member_heat_by_channel(
@@ -284,6 +289,11 @@ def funnel_by_channel(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def approx_daily_active_members(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated distinct active members per day of app events."""
+    return FN.approx_daily_active_members(load_table(spark, "behavior", source))
+
+
 def daily_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Daily members at the first four funnel stages."""
     return FN.daily_funnel(load_table(spark, "behavior", source), load_table(spark, "member_orders", source))

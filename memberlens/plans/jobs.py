@@ -23,6 +23,7 @@ from memberlens.operators import catalog as C
 from memberlens.operators import dates as D
 from memberlens.operators import funnel as FN
 from memberlens.operators import members as M
+from memberlens.operators import models
 from memberlens.operators import profiles as P
 from memberlens.operators import segments as S
 from memberlens.operators import series as T
@@ -161,6 +162,16 @@ def export_audience(spark: SparkSession, source: str, target: str | None = None)
     return stored
 
 
+def repeat_purchase_propensity(spark: SparkSession, source: str, as_of=AS_OF, horizon_days: int = 30) -> DataFrame:
+    """Every member's chance of ordering within 30 days, from a model trained on history."""
+    return models.repeat_purchase_propensity(load_tables(spark, source, PROFILE_SOURCES), as_of, horizon_days)
+
+
+def member_clusters(spark: SparkSession, source: str, as_of=AS_OF, k: int = 6) -> DataFrame:
+    """Behavioural member segments from k-means on standardized profile features."""
+    return models.member_clusters(profiles_from(spark, source), as_of, k)
+
+
 # ---------------------------------------------------------------- member reports
 
 

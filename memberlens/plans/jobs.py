@@ -28,6 +28,7 @@ from memberlens.operators import profiles as P
 from memberlens.operators import segments as S
 from memberlens.operators import series as T
 from memberlens.operators import terms as H
+from memberlens.plans import profile_store as store
 from memberlens.sources import sinks
 from memberlens.sources.tables import PROFILE_SOURCES, load_table, load_tables, read_search_log, table_path
 
@@ -54,8 +55,13 @@ def repeat_buyers_following_account(spark: SparkSession, source: str) -> DataFra
 def build_member_profiles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build one profile per member and store it keyed by member id, replacing earlier runs."""
     path = _target(spark, target, "profiles")
-    sinks.write_profiles(profiles_from(spark, source), path)
-    return sinks.read_profiles(spark, path)
+    store.store_profiles(load_tables(spark, source, PROFILE_SOURCES), path)
+    return store.read_stored(spark, path)
+
+
+def refresh_member_profiles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Bring a stored profile table up to date, rewriting only member buckets that changed."""
+    return store.refresh_profiles(spark, load_tables(spark, source, PROFILE_SOURCES), _target(spark, target, "profiles"))
 
 
 def order_features_line_grain(spark: SparkSession, source: str) -> DataFrame:

@@ -66,12 +66,11 @@ def member_attributes(members: DataFrame) -> DataFrame:
 
 
 def goods_bought(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct ``(member_id, commodity_id)`` pairs over all orders and their lines."""
-    order_members = (
-        orders.where(F.col("member_id").isNotNull())
-        .select("order_id", "member_id")
-        .dropDuplicates(["order_id"])
-    )
+    """Distinct ``(member_id, commodity_id)`` pairs over all orders and their lines.
+
+    ``orders`` must hold one row per order id (see :func:`distinct_orders`).
+    """
+    order_members = orders.where(F.col("member_id").isNotNull()).select("order_id", "member_id")
     lines = items.where(F.col("commodity_id").isNotNull()).select("order_id", "commodity_id").distinct()
     return lines.join(order_members, "order_id").select("member_id", "commodity_id").distinct()
 
@@ -88,16 +87,17 @@ def order_features(orders: DataFrame, items: DataFrame, grain: str = "order") ->
         return order_features_line_grain(orders, items)
     if grain != "order":
         raise ValueError(f"unknown grain {grain!r}")
-    per_member = (
-        distinct_orders(orders.where(F.col("member_id").isNotNull()))
-        .groupBy("member_id")
-        .agg(
-            F.count(F.lit(1)).alias("order_count"),
-            F.max(F.to_date("create_time")).alias("order_time"),
-            F.sum("pay_price").cast(MONEY_SUM).alias("order_money"),
-        )
+    # One deduplication feeds both the counts and the goods, so the order table is
+    # scanned and shuffled by order id once.
+    deduped = distinct_orders(orders.where(F.col("member_id").isNotNull()).select(
+        "order_id", "member_id", "pay_price", "create_time"
+    ))
+    per_member = deduped.groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.max(F.to_date("create_time")).alias("order_time"),
+        F.sum("pay_price").cast(MONEY_SUM).alias("order_money"),
     )
-    goods = goods_bought(orders, items).groupBy("member_id").agg(
+    goods = goods_bought(deduped, items).groupBy("member_id").agg(
         F.sort_array(F.collect_list("commodity_id")).alias("fav_goods")
     )
     return per_member.join(goods, "member_id", "left").select(
@@ -205,6 +205,40 @@ def latest_feedback(feedback: DataFrame) -> DataFrame:
     )
 
 
+def grant_features(grants: DataFrame, coupons: DataFrame) -> DataFrame:
+    """``member_id, free_coupon_time, coupon_times, charge_money`` in one pass over grants.
+
+    Grants are first reduced to ``(member, day, coupon, channel)`` counts, with the
+    top-up value of the known, priced coupons summed alongside (the coupon table is a
+    small dimension joined map-side when its size allows); the second aggregation per
+    member then builds the three features.  The collected day list is bounded by the
+    number of distinct grant days and coupons, not by the number of grants.
+    """
+    prices = coupons.where(F.col("id").isNotNull() & F.col("coupon_price").isNotNull()).select(
+        F.col("id").alias("coupon_id"),
+        (F.col("coupon_price") * F.lit(0.5)).cast(T.DecimalType(18, 3)).alias("half_price"),
+    )
+    per_day = (
+        grants.where(F.col("member_id").isNotNull())
+        .select("member_id", "coupon_id", "coupon_channel", F.to_date("create_time").alias("day"))
+        .join(prices, "coupon_id", "left")
+        .groupBy("member_id", "day", "coupon_id", "coupon_channel")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.when(F.col("coupon_channel") == config.GRANT_TOPUP, F.col("half_price"))).alias("topup"),
+        )
+    )
+    other = F.col("coupon_id").isNotNull() & (F.col("coupon_id") != config.FREE_COUPON_ID)
+    days = F.sort_array(F.collect_list(F.when(other, F.struct("day", "n"))))
+    return per_day.groupBy("member_id").agg(
+        F.min(F.when(F.col("coupon_id") == config.FREE_COUPON_ID, F.col("day"))).alias("free_coupon_time"),
+        F.when(
+            F.size(days) > 0, F.flatten(F.transform(days, lambda x: F.array_repeat(x["day"], x["n"].cast("int"))))
+        ).alias("coupon_times"),
+        F.sum("topup").cast(TOPUP_SUM).alias("charge_money"),
+    )
+
+
 def build_profiles(tables: dict[str, DataFrame]) -> DataFrame:
     """One profile row per members row, with the sixteen columns of ``PROFILE_COLUMNS``.
 
@@ -217,9 +251,7 @@ def build_profiles(tables: dict[str, DataFrame]) -> DataFrame:
     profile = member_attributes(members)
     features = [
         order_features(orders, tables["order_items"]),
-        free_coupon_date(grants),
-        coupon_dates(grants),
-        topup_amount(grants, tables["coupons"]),
+        grant_features(grants, tables["coupons"]),
         delivery_duration(tables["deliveries"]),
         latest_feedback(tables["feedback"]),
     ]

@@ -247,3 +247,95 @@ def stream_conversion_funnel(
         empty = spark.createDataFrame([], "member_id bigint, s1 boolean, s2 boolean, s3 boolean, s4 boolean, s5 boolean, s6 boolean")
         return FN.funnel_from_flags(empty)
     return FN.funnel_from_flags(spark.read.parquet(flags_path))
+
+
+# Landing partition key of each profile source: the member bucket, or for order lines
+# (which carry no member) the bucket of their order id; coupons are a small dimension.
+_PROFILE_KEYS = {
+    "members": "id",
+    "member_orders": "member_id",
+    "order_items": "order_id",
+    "coupon_grants": "member_id",
+    "deliveries": "member_id",
+    "feedback": "member_id",
+    "coupons": None,
+}
+
+
+def stream_member_profiles(
+    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep the stored profile table current while all seven source tables arrive as streams.
+
+    Each micro-batch is landed per table.  The member buckets it touches are found from
+    the batch's own member ids, from the landed orders of its order lines, and from the
+    landed top-up grants of its coupon rows; the profiles of those buckets are rebuilt
+    from everything landed with :func:`build_profiles` and written over their bucket
+    partitions.  Activity may arrive before its member: the member's bucket is rebuilt
+    again when the member row lands.
+    """
+    base = I.job_dir(spark, target, "member_profiles", source)
+    result = os.path.join(base, "profiles")
+    names = tuple(_PROFILE_KEYS)
+    stream = _tagged_union(spark, source, names, files_per_batch)
+
+    def landed_path(name: str) -> str:
+        return os.path.join(base, "landed", name)
+
+    def load(name: str) -> DataFrame:
+        df = I.landed(spark, landed_path(name), name, ["bucket"])
+        if df is None:
+            df = spark.createDataFrame([], SCHEMAS[name]).withColumn("bucket", F.lit(0))
+        return df
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        parts = {}
+        for name, key in _PROFILE_KEYS.items():
+            rows = batch.where(F.col("src") == name).select(f"{name}.*")
+            rows = rows.withColumn("bucket", I.member_bucket(key) if key else F.lit(0))
+            I.land(rows, batch_id, landed_path(name), ["bucket"])
+            parts[name] = rows
+        touched = set()
+        for name in ("members", "member_orders", "coupon_grants", "deliveries", "feedback"):
+            touched.update(_keys(parts[name], "bucket"))
+        line_orders = parts["order_items"].select("order_id").distinct()
+        touched.update(
+            _keys(
+                load("member_orders").join(line_orders, "order_id", "left_semi").select(
+                    I.member_bucket().alias("bucket")
+                ),
+                "bucket",
+            )
+        )
+        new_coupons = parts["coupons"].select(F.col("id").alias("coupon_id")).distinct()
+        touched.update(
+            _keys(
+                load("coupon_grants").join(new_coupons, "coupon_id", "left_semi").select("bucket"),
+                "bucket",
+            )
+        )
+        batch.unpersist()
+        touched.discard(-1)
+        if not touched:
+            return
+        buckets = sorted(touched)
+        orders = load("member_orders").where(F.col("bucket").isin(buckets)).drop("bucket")
+        tables = {
+            "members": load("members").where(F.col("bucket").isin(buckets)).drop("bucket").dropDuplicates(["id"]),
+            "member_orders": orders,
+            "order_items": load("order_items").drop("bucket").join(
+                orders.select("order_id").distinct(), "order_id", "left_semi"
+            ),
+            "coupons": load("coupons").drop("bucket").dropDuplicates(["id"]),
+            "coupon_grants": load("coupon_grants").where(F.col("bucket").isin(buckets)).drop("bucket"),
+            "deliveries": load("deliveries").where(F.col("bucket").isin(buckets)).drop("bucket"),
+            "feedback": load("feedback").where(F.col("bucket").isin(buckets)).drop("bucket"),
+        }
+        rebuilt = P.build_profiles(tables).withColumn("bucket", I.member_bucket())
+        I.overwrite_partitions(rebuilt, result, ["bucket"])
+
+    I.run(stream, handle, os.path.join(base, "checkpoint"))
+    if not I.exists(spark, result):
+        return spark.createDataFrame([], "member_id bigint").select(*[F.lit(None).alias(c) for c in P.PROFILE_COLUMNS])
+    return spark.read.parquet(result).select(*P.PROFILE_COLUMNS)

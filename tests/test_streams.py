@@ -49,6 +49,7 @@ CASES = [
     (streams.stream_hot_terms, jobs.hot_search_terms),
     (streams.stream_coupon_reminders, jobs.coupon_expiry_reminders),
     (streams.stream_conversion_funnel, jobs.conversion_funnel),
+    (streams.stream_member_profiles, jobs.profiles_from),
 ]
 
 

@@ -1,9 +1,9 @@
 """Declared schemas of the source tables and the scan that reads them.
 
-Every job reads its inputs through :func:`load_table`, which selects only the declared
-columns and casts them to the declared types.  Because the projection is explicit, the
-Parquet scan reads only those columns, and filters that jobs put on the raw columns are
-pushed into the scan.
+Every job reads its inputs through :func:`load_table`, which reads Parquet with the
+declared schema: the scan reads only the declared columns, no file footers are read on
+the driver to infer a schema, and filters that jobs put on the raw columns are pushed
+into the scan.  Tables from a catalog are projected and cast onto the declared schema.
 """
 
 from __future__ import annotations
@@ -123,12 +123,12 @@ def load_table(
     if name not in SCHEMAS:
         raise ValueError(f"unknown table {name!r}")
     if source.startswith("catalog:"):
-        df = spark.table(f"{source[len('catalog:'):]}.{name}")
-    elif fmt == "parquet":
-        df = spark.read.parquet(table_path(source, name))
-    else:
-        df = spark.read.format(fmt).schema(SCHEMAS[name]).load(os.path.join(source, name))
-    return conform(df, name)
+        return conform(spark.table(f"{source[len('catalog:'):]}.{name}"), name)
+    # Reading with the declared schema skips schema inference (no footer reads on the
+    # driver) and reads only the declared columns.
+    if fmt == "parquet":
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(source, name))
+    return spark.read.format(fmt).schema(SCHEMAS[name]).load(os.path.join(source, name))
 
 
 def load_tables(spark: SparkSession, source: str, names=PROFILE_SOURCES) -> dict[str, DataFrame]:
@@ -143,5 +143,5 @@ def read_search_log(spark: SparkSession, path: str) -> DataFrame:
     else is read as plain text files.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return conform(spark.read.parquet(path), "search_log")
+        return spark.read.schema(SCHEMAS["search_log"]).parquet(path)
     return spark.read.text(path)

@@ -107,16 +107,24 @@ def _stack_stages(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def conversion_funnel(behavior: DataFrame, orders: DataFrame, grants: DataFrame) -> DataFrame:
-    """``step, stage, members``: distinct members in each of the six stages."""
-    seen = behavior_stages(behavior).agg(
-        *[F.count_if(F.col("stage") == stage).alias(f"s{step}") for step, stage in STAGES[:3]]
-    )
+def conversion_funnel(behavior: DataFrame | None, orders: DataFrame, grants: DataFrame) -> DataFrame:
+    """``step, stage, members``: distinct members in each of the six stages.
+
+    Without ``behavior`` the three app stages are left out and steps 4-6 are returned.
+    """
     flags = funnel_member_flags(orders, grants).agg(
         F.count_if("is_buyer").alias("s4"),
         F.count_if("is_repeat_buyer").alias("s5"),
         F.count_if("is_repeat_topup").alias("s6"),
     )
+    if behavior is None:
+        pieces = ", ".join(f"{step}, '{stage}', s{step}" for step, stage in STAGES[3:])
+        return flags.selectExpr(f"stack(3, {pieces}) as (step, stage, members)").withColumn(
+            "step", F.col("step").cast("int")
+        )
+    seen = behavior_stages(behavior).agg(
+        *[F.count_if(F.col("stage") == stage).alias(f"s{step}") for step, stage in STAGES[:3]]
+    )
     return _stack_stages(one_row(seen, flags), [])
 
 

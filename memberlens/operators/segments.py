@@ -42,15 +42,27 @@ VALIDATION_SCHEMA = T.StructType(
 REQUESTS_PER_SCAN = 64
 
 
+def _as_tags(tags) -> list:
+    """Tags given as a list of :class:`Tag`, or as a request body (JSON text)."""
+    if isinstance(tags, str):
+        chk = parse_request(tags)
+        if not chk.valid:
+            raise ValueError(f"invalid audience request: {chk.reason}")
+        return list(chk.tags)
+    return list(tags)
+
+
 def segment(profiles: DataFrame, tags) -> DataFrame:
-    """Profiles matching ``tags``: (any positive tag, or none given) and no exclusion."""
-    tags = list(tags)
-    return profiles.where(segment_filter(tags))
+    """Profiles matching ``tags``: (any positive tag, or none given) and no exclusion.
+
+    ``tags`` is a list of :class:`Tag` or the request body the tag page sends.
+    """
+    return profiles.where(segment_filter(_as_tags(tags)))
 
 
 def audience(profiles: DataFrame, tags, limit: int | None = config.EXPORT_LIMIT) -> DataFrame:
     """``member_id, phone`` of the best matches, ranked by positive tags matched, then id."""
-    tags = list(tags)
+    tags = _as_tags(tags)
     ranked = segment(profiles, tags).select(
         "member_id", "phone", matched_count(tags).alias("matched_tags")
     ).orderBy(F.desc("matched_tags"), "member_id")

@@ -203,18 +203,45 @@ def _running():
     return Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def member_growth(members: DataFrame, as_of, since_days: int = 8) -> DataFrame:
-    """``day, reg_count, member_count``: new members and members to date, from ``as_of - 8`` on."""
-    days = _growth_days(members, None, as_of, since_days)
+def _max_id_per_day(df: DataFrame, id_col: str, as_of, since_days: int, name: str) -> DataFrame:
     return (
+        df.where(F.col("create_time") >= day_start(as_of, since_days))
+        .groupBy(_day().alias("day"))
+        .agg(F.max(id_col).alias(name))
+    )
+
+
+def member_growth(members: DataFrame, as_of, since_days: int = 8, totals: str = "count") -> DataFrame:
+    """``day, reg_count, member_count``: new members and members to date, from ``as_of - 8`` on.
+
+    ``totals="max_id"`` gives the legacy total, each day's highest member id, which equals
+    the count only for gapless ids that start at 1 and rise with time.
+    """
+    days = _growth_days(members, None, as_of, since_days)
+    out = (
         days.withColumn("member_count", F.sum("reg_count").over(_running()))
         .where(~F.col("opening") & (F.col("reg_count") > 0))
         .select("day", "reg_count", "member_count")
     )
+    if totals == "max_id":
+        ids = _max_id_per_day(members, "id", as_of, since_days, "member_count")
+        return out.drop("member_count").join(ids, "day")
+    if totals != "count":
+        raise ValueError(f"unknown totals {totals!r}")
+    return out
 
 
-def order_growth(orders: DataFrame, as_of, since_days: int = 8) -> DataFrame:
-    """``day, order_count, daily_gmv``: orders to date and that day's GMV (``origin_price``)."""
+def order_growth(orders: DataFrame, as_of, since_days: int = 8, totals: str = "count") -> DataFrame:
+    """``day, order_count, daily_gmv``: orders to date and that day's GMV (``origin_price``).
+
+    ``totals="max_id"`` gives the legacy total, each day's highest order id.
+    """
+    if totals == "max_id":
+        out = order_growth(orders, as_of, since_days)
+        ids = _max_id_per_day(orders, "order_id", as_of, since_days, "order_count")
+        return out.drop("order_count").join(ids, "day").select("day", "order_count", "daily_gmv")
+    if totals != "count":
+        raise ValueError(f"unknown totals {totals!r}")
     days = _growth_days(None, orders, as_of, since_days)
     return (
         days.withColumn("total_orders", F.sum("order_count").over(_running()))

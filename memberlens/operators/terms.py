@@ -9,6 +9,7 @@ very hot term inside every task before the shuffle.
 
 from __future__ import annotations
 
+import re
 from typing import Iterator
 
 import pandas as pd
@@ -44,14 +45,19 @@ def short_lines(log: DataFrame) -> DataFrame:
     return log.where(F.size(_fields()) < 3).select("value")
 
 
-def search_terms(log: DataFrame) -> DataFrame:
-    """``term``: one row per counted line (three or more fields and a non-empty term)."""
-    return log.select(F.get(_fields(), 2).alias("term")).where(F.col("term").isNotNull() & (F.col("term") != ""))
+def search_terms(log: DataFrame, field: int = 2, sep: str = "\t") -> DataFrame:
+    """``term``: one row per counted line.
+
+    The term is field ``field`` (0-based) of the line split at ``sep`` (a literal
+    separator); lines without that field and empty terms are skipped.
+    """
+    parts = F.split(F.col("value"), re.escape(sep))
+    return log.select(F.get(parts, field).alias("term")).where(F.col("term").isNotNull() & (F.col("term") != ""))
 
 
-def term_counts(log: DataFrame) -> DataFrame:
+def term_counts(log: DataFrame, field: int = 2, sep: str = "\t") -> DataFrame:
     """``term, hits``: number of lines carrying each term, repeated lines included."""
-    return search_terms(log).groupBy("term").agg(F.count(F.lit(1)).alias("hits"))
+    return search_terms(log, field, sep).groupBy("term").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def hot_terms(log: DataFrame, k: int = 10) -> DataFrame:

@@ -118,3 +118,24 @@ def test_funnel_sets(tables):
     assert ids(funnel.repeat_buyers(o)) == [1]
     assert ids(funnel.topup_members(g)) == [1, 2]
     assert ids(funnel.repeat_topup_members(o, g)) == [1]
+
+
+def test_segment_takes_request_body(tables):
+    body = '{"selectedTags": [{"name": "orderMoney", "value": "10-50", "type": "rangeBoth"}]}'
+    got = sorted(r.member_id for r in segments.segment(profiles.build_profiles(tables), body).collect())
+    assert got == [1, 2, 3]
+    with pytest.raises(ValueError):
+        segments.segment(profiles.build_profiles(tables), '{"selectedTags": [{"name": "shoe"}]}')
+
+
+def test_legacy_growth_totals(tables):
+    m, o = tables["members"], tables["member_orders"]
+    got = {r.day.day: r.member_count for r in series.member_growth(m, AS_OF, totals="max_id").collect()}
+    assert got == {22: 3, 23: 4, 30: 6}
+    got = {r.day.day: r.order_count for r in series.order_growth(o, AS_OF, totals="max_id").collect()}
+    assert got == {22: 3, 25: 4, 30: 5}
+
+
+def test_funnel_without_behavior(tables):
+    got = [(r.step, r.members) for r in funnel.conversion_funnel(None, tables["member_orders"], tables["coupon_grants"]).orderBy("step").collect()]
+    assert got == [(4, 3), (5, 1), (6, 1)]

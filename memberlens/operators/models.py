@@ -152,3 +152,41 @@ def member_clusters(profiles: DataFrame, as_of, k: int = 6, seed: int = 7) -> Da
         )
     )
     return out.select("member_id", F.col("cluster").cast("int"), dist.alias("distance"))
+
+
+def rfm_segments(profiles: DataFrame, as_of, bins: int = 5) -> DataFrame:
+    """``member_id, recency_days, orders, spend, r_score, f_score, m_score, rfm``.
+
+    Recency, frequency and monetary scores 1..``bins`` for every member with an order:
+    quantile edges come from approximate-quantile sketches of the three measures (a few
+    numbers per measure), and scoring is then a per-row comparison, so no step sorts all
+    members.  A higher score is better: recent, frequent, high spend.  ``rfm`` is the
+    three scores as text, such as ``"545"``.
+    """
+    buyers = profiles.where(F.col("order_count").isNotNull()).select(
+        "member_id",
+        F.datediff(date_lit(as_of), "order_time").cast("double").alias("recency_days"),
+        F.col("order_count").cast("double").alias("orders"),
+        F.coalesce(F.col("order_money"), F.lit(0)).cast("double").alias("spend"),
+    )
+    model = Pipeline(
+        stages=[
+            QuantileDiscretizer(
+                inputCols=["recency_days", "orders", "spend"],
+                outputCols=["r_bin", "f_bin", "m_bin"],
+                numBuckets=bins,
+                relativeError=0.001,
+                handleInvalid="keep",
+            )
+        ]
+    ).fit(buyers)
+    scored = model.transform(buyers)
+    return scored.select(
+        "member_id",
+        "recency_days",
+        F.col("orders").cast("bigint").alias("orders"),
+        "spend",
+        (F.lit(bins) - F.col("r_bin")).cast("int").alias("r_score"),
+        (F.col("f_bin") + 1).cast("int").alias("f_score"),
+        (F.col("m_bin") + 1).cast("int").alias("m_score"),
+    ).withColumn("rfm", F.concat_ws("", "r_score", "f_score", "m_score"))

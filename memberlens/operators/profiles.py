@@ -379,3 +379,57 @@ def order_stats(orders: DataFrame) -> DataFrame:
             F.sum("pay_price").cast(MONEY_SUM).alias("order_money"),
         )
     )
+
+
+def churn_risk_members(members: DataFrame, orders: DataFrame, as_of, ratio: float = 2.0) -> DataFrame:
+    """Repeat buyers overdue for their next order, for win-back audiences.
+
+    ``member_id, phone, orders, last_order_day, mean_gap_days, days_since_last, risk``
+    for members with two or more distinct orders before ``as_of`` whose days since the
+    last order exceed ``ratio`` times their mean gap between orders.  The mean gap is
+    (last order day - first order day) / (orders - 1), so it comes from one partial
+    aggregation per member, with no ordering of a member's orders.
+    """
+    day = F.lit(as_of).cast("date")
+    per_member = (
+        distinct_orders(
+            orders.where(F.col("member_id").isNotNull() & (F.col("create_time") < F.lit(as_of).cast("timestamp_ntz")))
+            .select("order_id", "member_id", "create_time")
+        )
+        .groupBy("member_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.min(F.to_date("create_time")).alias("first_day"),
+            F.max(F.to_date("create_time")).alias("last_order_day"),
+        )
+        .where(F.col("orders") >= 2)
+        .select(
+            "member_id",
+            "orders",
+            "last_order_day",
+            (F.datediff("last_order_day", "first_day") / (F.col("orders") - 1)).alias("mean_gap_days"),
+            F.datediff(day, "last_order_day").alias("days_since_last"),
+        )
+        .withColumn("risk", F.try_divide(F.col("days_since_last").cast("double"), F.col("mean_gap_days")))
+        .where(F.col("mean_gap_days") > 0)
+        .where(F.col("risk") > ratio)
+    )
+    return per_member.join(
+        members.select(F.col("id").alias("member_id"), "phone"), "member_id"
+    ).select("member_id", "phone", "orders", "last_order_day", "mean_gap_days", "days_since_last", "risk")
+
+
+# DuckDB SQL: repeat buyers overdue by more than twice their mean order gap on 2019-11-30.
+CHURN_RISK_SQL = """
+WITH o AS (SELECT DISTINCT order_id, member_id, create_time FROM member_orders
+           WHERE member_id IS NOT NULL AND create_time < TIMESTAMP '2019-11-30 00:00:00'),
+     g AS (SELECT member_id, count(*) AS orders, min(CAST(create_time AS DATE)) AS first_day,
+                  max(CAST(create_time AS DATE)) AS last_order_day FROM o GROUP BY member_id HAVING count(*) >= 2),
+     r AS (SELECT member_id, orders, last_order_day,
+                  date_diff('day', first_day, last_order_day) / (orders - 1) AS mean_gap_days,
+                  date_diff('day', last_order_day, DATE '2019-11-30') AS days_since_last FROM g)
+SELECT r.member_id, m.phone, r.orders, r.last_order_day, r.mean_gap_days, r.days_since_last,
+       r.days_since_last / r.mean_gap_days AS risk
+FROM r JOIN members m ON m.id = r.member_id
+WHERE r.mean_gap_days > 0 AND r.days_since_last / r.mean_gap_days > 2
+"""

@@ -76,6 +76,11 @@ def members_never_ordered(spark: SparkSession, source: str) -> DataFrame:
     return P.members_never_ordered(load_table(spark, "members", source), load_table(spark, "member_orders", source))
 
 
+def churn_risk_members(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+    """Repeat buyers whose time since the last order exceeds twice their mean order gap."""
+    return P.churn_risk_members(load_table(spark, "members", source), load_table(spark, "member_orders", source), as_of)
+
+
 def clean_member_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the order table with one row per order id, replacing the previous run."""
     path = _target(spark, target, "member_orders_clean")
@@ -173,6 +178,11 @@ def repeat_purchase_propensity(spark: SparkSession, source: str, as_of=AS_OF, ho
     return models.repeat_purchase_propensity(load_tables(spark, source, PROFILE_SOURCES), as_of, horizon_days)
 
 
+def rfm_segments(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+    """Recency, frequency and monetary quintile scores of every member who ordered."""
+    return models.rfm_segments(profiles_from(spark, source), as_of)
+
+
 def member_clusters(spark: SparkSession, source: str, as_of=AS_OF, k: int = 6) -> DataFrame:
     """Behavioural member segments from k-means on standardized profile features."""
     return models.member_clusters(profiles_from(spark, source), as_of, k)

@@ -13,6 +13,7 @@ CASES = [
     (jobs.build_member_profiles, profiles.PROFILES_SQL),
     (jobs.order_features_line_grain, profiles.ORDER_FEATURES_LINE_GRAIN_SQL),
     (jobs.members_never_ordered, profiles.MEMBERS_NEVER_ORDERED_SQL),
+    (jobs.churn_risk_members, profiles.CHURN_RISK_SQL),
     (jobs.clean_member_orders, profiles.DISTINCT_ORDERS_SQL),
     (jobs.assign_catalog_tags, catalog.ASSIGN_TAGS_SQL),
     (jobs.tag_counts, catalog.TAG_COUNTS_SQL),

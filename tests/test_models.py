@@ -39,3 +39,17 @@ def test_clusters(spark, small_dir):
     assert len(rows) == members == len({r.member_id for r in rows})
     assert {r.cluster for r in rows} <= {0, 1, 2, 3}
     assert all(r.distance >= 0 for r in rows)
+
+
+def test_rfm_scores_follow_quantiles(spark, small_dir):
+    rows = jobs.rfm_segments(spark, small_dir).collect()
+    buyers = jobs.profiles_from(spark, small_dir).where("order_count IS NOT NULL").count()
+    assert len(rows) == buyers
+    for r in rows:
+        assert 1 <= r.r_score <= 5 and 1 <= r.f_score <= 5 and 1 <= r.m_score <= 5
+        assert r.rfm == f"{r.r_score}{r.f_score}{r.m_score}"
+    # Scores are monotone in their measure.
+    by_spend = sorted(rows, key=lambda r: r.spend)
+    assert all(a.m_score <= b.m_score for a, b in zip(by_spend, by_spend[1:]))
+    by_recency = sorted(rows, key=lambda r: r.recency_days)
+    assert all(a.r_score >= b.r_score for a, b in zip(by_recency, by_recency[1:]))

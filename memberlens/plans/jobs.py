@@ -39,8 +39,12 @@ def _target(spark: SparkSession, target: str | None, name: str) -> str:
     return target or sinks.shared_dir(spark, name)
 
 
-def profiles_from(spark: SparkSession, source: str) -> DataFrame:
-    """Member profiles built from the seven source tables under ``source``."""
+def profiles_from(spark: SparkSession, source: str, profiles: str | None = None) -> DataFrame:
+    """Member profiles: read from the stored profile table ``profiles`` when given (built
+    once by ``build_member_profiles`` and queried often), else built from the seven
+    source tables under ``source``."""
+    if profiles:
+        return store.read_stored(spark, profiles)
     return P.build_profiles(load_tables(spark, source, PROFILE_SOURCES))
 
 
@@ -88,9 +92,11 @@ def clean_member_orders(spark: SparkSession, source: str, target: str | None = N
     return sinks.read_table(spark, path)
 
 
-def profile_search_documents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def profile_search_documents(
+    spark: SparkSession, source: str, target: str | None = None, profiles: str | None = None
+) -> DataFrame:
     """Each profile as a search-index JSON document with camelCase keys, keyed by member id."""
-    profiles = profiles_from(spark, source)
+    profiles = profiles_from(spark, source, profiles)
     doc = F.to_json(F.struct(*[F.col(c).alias(FIELDS[c][0]) for c in P.PROFILE_COLUMNS]))
     docs = profiles.select(F.col("member_id").alias("doc_id"), doc.alias("doc"))
     path = _target(spark, target, "profile_documents")
@@ -101,62 +107,68 @@ def profile_search_documents(spark: SparkSession, source: str, target: str | Non
 # ---------------------------------------------------------------- catalog and segments
 
 
-def assign_catalog_tags(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+def assign_catalog_tags(
+    spark: SparkSession, source: str, as_of=AS_OF, profiles: str | None = None
+) -> DataFrame:
     """Every member's catalog tags: ``member_id, tag_group, tag``."""
-    return C.assign_tags(profiles_from(spark, source), C.default_catalog(as_of))
+    return C.assign_tags(profiles_from(spark, source, profiles), C.default_catalog(as_of))
 
 
-def tag_counts(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+def tag_counts(spark: SparkSession, source: str, as_of=AS_OF, profiles: str | None = None) -> DataFrame:
     """Members per catalog tag, zeros included, for the tag cloud."""
-    return C.tag_counts(profiles_from(spark, source), C.default_catalog(as_of))
+    return C.tag_counts(profiles_from(spark, source, profiles), C.default_catalog(as_of))
 
 
-def tag_counts_by_channel(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+def tag_counts_by_channel(
+    spark: SparkSession, source: str, as_of=AS_OF, profiles: str | None = None
+) -> DataFrame:
     """Reach of every catalog tag within each sign-up channel."""
-    return C.tag_counts_by_channel(profiles_from(spark, source), C.default_catalog(as_of))
+    return C.tag_counts_by_channel(profiles_from(spark, source, profiles), C.default_catalog(as_of))
 
 
-def tag_cooccurrence(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+def tag_cooccurrence(spark: SparkSession, source: str, as_of=AS_OF, profiles: str | None = None) -> DataFrame:
     """Members carrying each pair of catalog tags."""
-    return C.tag_cooccurrence(profiles_from(spark, source), C.default_catalog(as_of))
+    return C.tag_cooccurrence(profiles_from(spark, source, profiles), C.default_catalog(as_of))
 
 
 def _requests(spark: SparkSession, source: str) -> DataFrame:
     return load_table(spark, "audience_requests", source)
 
 
-def segment_all_members(spark: SparkSession, source: str) -> DataFrame:
+def segment_all_members(spark: SparkSession, source: str, profiles: str | None = None) -> DataFrame:
     """Full audience of every valid saved request, with no export limit."""
-    return S.segment_all_members(profiles_from(spark, source), _requests(spark, source))
+    return S.segment_all_members(profiles_from(spark, source, profiles), _requests(spark, source))
 
 
-def audience_request_validation(spark: SparkSession, source: str) -> DataFrame:
+def audience_request_validation(spark: SparkSession, source: str, profiles: str | None = None) -> DataFrame:
     """Validity, tag count and audience size of every saved request."""
-    return S.request_validation(profiles_from(spark, source), _requests(spark, source))
+    return S.request_validation(profiles_from(spark, source, profiles), _requests(spark, source))
 
 
-def approx_audience_sizes(spark: SparkSession, source: str) -> DataFrame:
+def approx_audience_sizes(spark: SparkSession, source: str, profiles: str | None = None) -> DataFrame:
     """Audience size of every valid request, for previews on the tag page.
 
     All requests are counted in one aggregate over one scan of the profiles, which is
     cheap enough to give exact sizes.
     """
-    profiles = profiles_from(spark, source)
+    profiles = profiles_from(spark, source, profiles)
     compiled = S.compiled_requests(S.validate_requests(_requests(spark, source)))
     return S.audience_sizes(profiles, compiled)
 
 
-def audience_overlap(spark: SparkSession, source: str) -> DataFrame:
+def audience_overlap(spark: SparkSession, source: str, profiles: str | None = None) -> DataFrame:
     """Shared members of every pair of valid saved requests."""
-    return S.audience_overlap(profiles_from(spark, source), _requests(spark, source))
+    return S.audience_overlap(profiles_from(spark, source, profiles), _requests(spark, source))
 
 
-def segment_breakdown(spark: SparkSession, source: str) -> DataFrame:
+def segment_breakdown(spark: SparkSession, source: str, profiles: str | None = None) -> DataFrame:
     """Sex and sign-up channel mix of each saved audience."""
-    return S.segment_breakdown(profiles_from(spark, source), _requests(spark, source))
+    return S.segment_breakdown(profiles_from(spark, source, profiles), _requests(spark, source))
 
 
-def export_audience(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def export_audience(
+    spark: SparkSession, source: str, target: str | None = None, profiles: str | None = None
+) -> DataFrame:
     """Export the best 1,000 members of every valid request as download files.
 
     Stores the ranked rows under ``<target>/ranked``, one CRLF text file per request under
@@ -165,7 +177,7 @@ def export_audience(spark: SparkSession, source: str, target: str | None = None)
     """
     base = _target(spark, target, "audience_export")
     requests = _requests(spark, source)
-    ranked = S.export_audience(profiles_from(spark, source), requests)
+    ranked = S.export_audience(profiles_from(spark, source, profiles), requests)
     sinks.write_table(ranked, os.path.join(base, "ranked"))
     stored = sinks.read_table(spark, os.path.join(base, "ranked"))
     sinks.write_audience_files(stored, os.path.join(base, "files"))
@@ -173,19 +185,23 @@ def export_audience(spark: SparkSession, source: str, target: str | None = None)
     return stored
 
 
-def repeat_purchase_propensity(spark: SparkSession, source: str, as_of=AS_OF, horizon_days: int = 30) -> DataFrame:
+def repeat_purchase_propensity(
+    spark: SparkSession, source: str, as_of=AS_OF, horizon_days: int = 30
+) -> DataFrame:
     """Every member's chance of ordering within 30 days, from a model trained on history."""
     return models.repeat_purchase_propensity(load_tables(spark, source, PROFILE_SOURCES), as_of, horizon_days)
 
 
-def rfm_segments(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
+def rfm_segments(spark: SparkSession, source: str, as_of=AS_OF, profiles: str | None = None) -> DataFrame:
     """Recency, frequency and monetary quintile scores of every member who ordered."""
-    return models.rfm_segments(profiles_from(spark, source), as_of)
+    return models.rfm_segments(profiles_from(spark, source, profiles), as_of)
 
 
-def member_clusters(spark: SparkSession, source: str, as_of=AS_OF, k: int = 6) -> DataFrame:
+def member_clusters(
+    spark: SparkSession, source: str, as_of=AS_OF, k: int = 6, profiles: str | None = None
+) -> DataFrame:
     """Behavioural member segments from k-means on standardized profile features."""
-    return models.member_clusters(profiles_from(spark, source), as_of, k)
+    return models.member_clusters(profiles_from(spark, source, profiles), as_of, k)
 
 
 # ---------------------------------------------------------------- member reports
@@ -208,9 +224,9 @@ def distribution_shares(spark: SparkSession, source: str) -> DataFrame:
     return M.distribution_shares(load_table(spark, "members", source))
 
 
-def approx_spend_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_spend_quantiles(spark: SparkSession, source: str, profiles: str | None = None) -> DataFrame:
     """Approximate median, 90th and 99th percentile of member spend per sign-up channel."""
-    return M.approx_spend_quantiles(profiles_from(spark, source))
+    return M.approx_spend_quantiles(profiles_from(spark, source, profiles))
 
 
 def member_heat_by_channel(spark: SparkSession, source: str) -> DataFrame:
@@ -237,7 +253,9 @@ def week_over_week(spark: SparkSession, source: str, as_of=AS_OF) -> DataFrame:
     return T.week_over_week(load_table(spark, "members", source), load_table(spark, "member_orders", source), as_of)
 
 
-def coupon_expiry_reminders(spark: SparkSession, source: str, as_of=AS_OF, target: str | None = None) -> DataFrame:
+def coupon_expiry_reminders(
+    spark: SparkSession, source: str, as_of=AS_OF, target: str | None = None
+) -> DataFrame:
     """Recent grants per issue day, free coupons and others apart; stored as JSON per kind."""
     reminders = T.coupon_expiry_reminders(load_table(spark, "coupon_grants", source), as_of)
     path = _target(spark, target, "coupon_reminders")

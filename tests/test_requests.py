@@ -195,3 +195,12 @@ def test_overlap_and_breakdown(spark, world):
     assert got_mix == want_mix
     sizes = {r.request_id: r.audience for r in jobs.approx_audience_sizes(spark, folder).collect()}
     assert sizes == {rid: len(m) for rid, m in valid.items()}
+
+
+def test_stored_profiles_give_same_audiences(spark, scratch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    stored = os.path.join(scratch, "profiles")
+    jobs.build_member_profiles(spark, folder, target=stored)
+    got = jobs.segment_all_members(spark, folder, profiles=stored)
+    want = jobs.segment_all_members(spark, folder)
+    assert sorted(got.collect()) == sorted(want.collect())

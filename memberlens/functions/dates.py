@@ -74,21 +74,28 @@ def detect_style(text: Column, styles=STYLES) -> Column:
     return out
 
 
-def _part(text: Column, styles, part: str) -> Column:
+def _part(text: Column, style: Column, styles, part: str) -> Column:
+    """One date part of ``text``, read with the pattern of its detected ``style``."""
     out = None
     for name, pattern, parts in styles:
         if part in parts:
             value = F.regexp_extract(text, f"^{pattern}$", parts.index(part) + 1).cast("int")
         else:
             value = F.lit(_DEFAULTS[part])
-        hit = text.rlike(f"^{pattern}$")
+        hit = style == F.lit(name)
         out = F.when(hit, value) if out is None else out.when(hit, value)
     return out
 
 
-def parse_styled(text: Column, styles=STYLES) -> Column:
-    """Strictly parse ``text`` (already trimmed) in any of ``styles`` as ``timestamp_ntz``."""
-    y, mo, d, h, mi, s = (_part(text, styles, p) for p in "yMdHms")
+def parse_styled(text: Column, styles=STYLES, style: Column | None = None) -> Column:
+    """Strictly parse ``text`` (already trimmed) in any of ``styles`` as ``timestamp_ntz``.
+
+    ``style`` is the already detected style of ``text``, if at hand; each part is then
+    read with one regular expression instead of trying every style again.
+    """
+    if style is None:
+        style = detect_style(text, styles)
+    y, mo, d, h, mi, s = (_part(text, style, styles, p) for p in "yMdHms")
     ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
     # make_timestamp rolls a second of 60 into the next minute; a time text may not.
     return F.when(s < 60, ts)

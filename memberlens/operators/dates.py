@@ -20,9 +20,8 @@ def normalize_dates(df: DataFrame, col: str, key: str = "id", out_style: str = O
     value rewritten in ``out_style``.  Bad rows are flagged, never fatal.
     """
     text = D.trimmed(F.col(col))
-    parsed = df.select(key, text.alias("_t")).select(
-        key, D.detect_style(F.col("_t")).alias("style"), D.parse_styled(F.col("_t")).alias("ts")
-    )
+    styled = df.select(key, text.alias("_t")).select(key, "_t", D.detect_style(F.col("_t")).alias("style"))
+    parsed = styled.select(key, "style", D.parse_styled(F.col("_t"), style=F.col("style")).alias("ts"))
     return parsed.select(
         key,
         "style",
@@ -76,24 +75,25 @@ def shift_dates(df: DataFrame, cols, unit: str, amount: int) -> DataFrame:
         raise ValueError("amount must be an integer")
     spark_unit = unit[:-1].upper()
     names = [cols] if isinstance(cols, str) else list(cols)
-
-    def moved(c: str):
-        dtype = df.schema[c].dataType.simpleString()
-        if dtype == "string":
-            t = D.trimmed(F.col(c))
-            style = D.detect_style(t)
-            ts = F.timestamp_add(spark_unit, F.lit(amount), D.parse_styled(t))
-            java = {s[0]: s[0] for s in D.STYLES}
-            out = None
-            for name in java:
-                v = F.date_format(ts, name)
-                out = F.when(style == name, v) if out is None else out.when(style == name, v)
-            return out
-        return F.timestamp_add(spark_unit, F.lit(amount), F.col(c))
-
-    if isinstance(cols, str):
-        return df.withColumn("shifted", moved(cols))
-    return df.withColumns({c: moved(c) for c in names})
+    out = df
+    for c in names:
+        target = "shifted" if isinstance(cols, str) else c
+        if df.schema[c].dataType.simpleString() != "string":
+            out = out.withColumn(target, F.timestamp_add(spark_unit, F.lit(amount), F.col(c)))
+            continue
+        # Text keeps its own style: detect it, parse, shift, and write back in that style.
+        # Style and value are materialized as columns so each is computed once per row.
+        out = out.withColumn("_style", D.detect_style(D.trimmed(F.col(c))))
+        out = out.withColumn(
+            "_moved",
+            F.timestamp_add(spark_unit, F.lit(amount), D.parse_styled(D.trimmed(F.col(c)), style=F.col("_style"))),
+        )
+        text = None
+        for name, _, _ in D.STYLES:
+            v = F.date_format("_moved", name)
+            text = F.when(F.col("_style") == name, v) if text is None else text.when(F.col("_style") == name, v)
+        out = out.withColumn(target, text).drop("_style", "_moved")
+    return out
 
 
 def _style_case_sql() -> str:

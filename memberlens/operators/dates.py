@@ -12,16 +12,19 @@ OUT_STYLE = "yyyy-MM-dd HH:mm:ss"
 UNITS = ("years", "months", "days", "hours", "minutes", "seconds")
 
 
-def normalize_dates(df: DataFrame, col: str, key: str = "id", out_style: str = OUT_STYLE) -> DataFrame:
+def normalize_dates(
+    df: DataFrame, col: str, key: str = "id", out_style: str = OUT_STYLE, styles=D.STYLES
+) -> DataFrame:
     """``key, style, is_date, ts, text`` for a column of date text in mixed styles.
 
     ``style`` is the style whose shape the trimmed text has (even if the value is
     impossible), ``is_date`` whether it also parses, ``ts`` the value and ``text`` the
-    value rewritten in ``out_style``.  Bad rows are flagged, never fatal.
+    value rewritten in ``out_style``.  ``styles`` limits the accepted styles (default: all
+    23).  Bad rows are flagged, never fatal.
     """
     text = D.trimmed(F.col(col))
-    styled = df.select(key, text.alias("_t")).select(key, "_t", D.detect_style(F.col("_t")).alias("style"))
-    parsed = styled.select(key, "style", D.parse_styled(F.col("_t"), style=F.col("style")).alias("ts"))
+    styled = df.select(key, text.alias("_t")).select(key, "_t", D.detect_style(F.col("_t"), styles).alias("style"))
+    parsed = styled.select(key, "style", D.parse_styled(F.col("_t"), styles, style=F.col("style")).alias("ts"))
     return parsed.select(
         key,
         "style",

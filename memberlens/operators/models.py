@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from memberlens import config
 from memberlens.functions.frames import as_date, date_lit, day_start
 from memberlens.operators.profiles import build_profiles
+from memberlens.sources.sinks import cut_lineage
 
 FEATURES = (
     "orders",
@@ -123,7 +124,7 @@ def repeat_purchase_propensity(tables: dict[str, DataFrame], as_of, horizon_days
 
     ``decile`` is 10 for the highest-scoring tenth of members.
     """
-    model = fit_propensity(propensity_training_set(tables, as_of, horizon_days))
+    model = fit_propensity(cut_lineage(propensity_training_set(tables, as_of, horizon_days)))
     current = member_features(build_profiles(tables), as_of)
     scored = model.transform(current).select(
         "member_id", vector_to_array("probability")[1].alias("score")
@@ -138,7 +139,7 @@ def repeat_purchase_propensity(tables: dict[str, DataFrame], as_of, horizon_days
 
 def member_clusters(profiles: DataFrame, as_of, k: int = 6, seed: int = 7) -> DataFrame:
     """``member_id, cluster, distance``: k-means segments of standardized profile features."""
-    features = member_features(profiles, as_of)
+    features = cut_lineage(member_features(profiles, as_of))
     model = _assembler_pipeline(KMeans(featuresCol="features", k=k, seed=seed, predictionCol="cluster")).fit(features)
     centers = model.stages[-1].clusterCenters()
     out = model.transform(features)

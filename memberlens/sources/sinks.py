@@ -29,6 +29,19 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, "memberlens", *parts)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` with a reliable checkpoint in the shared ``spark.checkpoint.dir``.
+
+    Later stages (for example the many passes of a model fit) then read the checkpoint
+    files, so a lost executor is recovered from them instead of recomputing the whole
+    plan from the source tables.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession, "checkpoints"))
+    return df.checkpoint(eager=True)
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -209,42 +209,52 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 def audience_overlap(profiles: DataFrame, requests: DataFrame) -> DataFrame:
     """Members shared by every pair of valid requests: ``request_a, request_b, size_a, size_b, shared``.
 
-    Each member carries the vector of requests it matches; summing that vector over the
-    members of request ``a`` gives row ``a`` of the overlap matrix in one aggregation,
-    without emitting member pairs or request pairs per member.
+    Each member carries a 0/1 vector of the requests it matches.  Exploding the member
+    once per request ``a`` it matches and summing the vector gives row ``a`` of the overlap
+    matrix, without emitting member pairs or request pairs per member.  The matrix is
+    built in column blocks of ``REQUESTS_PER_SCAN`` requests (one profile scan each), so
+    the number of sums per aggregate stays fixed however many requests are saved.
     """
     compiled = compiled_requests(validate_requests(requests))
-    ids = [rid for rid, _ in compiled]
     spark = profiles.sparkSession
-    if not ids:
+    n = len(compiled)
+    if not n:
         return spark.createDataFrame([], "request_a bigint, request_b bigint, size_a bigint, size_b bigint, shared bigint")
-    flags = [segment_condition(tags).cast("int").alias(f"f{i}") for i, (_, tags) in enumerate(compiled)]
-    flagged = profiles.select(*flags)
-    held = F.array_compact(
-        F.array(*[F.when(F.col(f"f{i}") == 1, F.lit(i)) for i in range(len(ids))])
-    )
-    per_a = (
-        flagged.select(F.explode(held).alias("a"), *[F.col(f"f{i}") for i in range(len(ids))])
-        .groupBy("a")
-        .agg(*[F.sum(f"f{i}").alias(f"s{i}") for i in range(len(ids))])
-    )
-    row = F.array(*[F.coalesce(F.col(f"s{i}"), F.lit(0)) for i in range(len(ids))])
+    ids = [rid for rid, _ in compiled]
+    conds = [segment_condition(tags) for _, tags in compiled]
+    held = F.array_compact(F.array(*[F.when(c, F.lit(i)) for i, c in enumerate(conds)]))
+    blocks = []
+    for start in range(0, n, REQUESTS_PER_SCAN):
+        cols = list(range(start, min(n, start + REQUESTS_PER_SCAN)))
+        flags = profiles.select(held.alias("held"), *[conds[b].cast("int").alias(f"f{b}") for b in cols])
+        sums = (
+            flags.select(F.explode("held").alias("a"), *[f"f{b}" for b in cols])
+            .groupBy("a")
+            .agg(*[F.sum(f"f{b}").alias(f"s{b}") for b in cols])
+        )
+        pieces = ", ".join(f"{b}, s{b}" for b in cols)
+        blocks.append(sums.selectExpr("a", f"stack({len(cols)}, {pieces}) as (b, shared)"))
+    cells = blocks[0]
+    for blk in blocks[1:]:
+        cells = cells.unionByName(blk)
+    cells = cells.select(F.col("a").cast("int"), F.col("b").cast("int"), F.col("shared").cast("bigint"))
+    # Every ordered pair of request indexes, so that empty audiences still get their pairs.
+    index = spark.range(n).select(F.col("id").cast("int").alias("i"))
+    pairs = index.select(F.col("i").alias("a"), F.explode(F.sequence(F.col("i") + 1, F.lit(n - 1))).alias("b"))
+    pairs = pairs.where((F.col("b") > F.col("a")) & (F.col("b") < n))
+    sizes = cells.where(F.col("a") == F.col("b")).select(F.col("a").alias("i"), F.col("shared").alias("size"))
     id_arr = F.array(*[F.lit(r).cast("bigint") for r in ids])
-    # Every request index, so that requests with empty audiences still get their pairs.
-    spine = spark.range(len(ids)).select(F.col("id").cast("int").alias("a"))
-    matrix = spine.join(per_a, "a", "left").select("a", row.alias("row"))
-    diag = matrix.select(F.col("a").alias("b"), F.element_at("row", F.col("a") + 1).alias("size_b"))
-    pairs = matrix.select(
-        "a",
-        F.element_at("row", F.col("a") + 1).alias("size_a"),
-        F.posexplode("row").alias("b", "shared"),
-    ).where(F.col("a") < F.col("b"))
-    return pairs.join(diag, "b").select(
+    out = (
+        pairs.join(cells, ["a", "b"], "left")
+        .join(sizes.withColumnRenamed("i", "a").withColumnRenamed("size", "size_a"), "a", "left")
+        .join(sizes.withColumnRenamed("i", "b").withColumnRenamed("size", "size_b"), "b", "left")
+    )
+    return out.select(
         F.element_at(id_arr, F.col("a") + 1).alias("request_a"),
         F.element_at(id_arr, F.col("b") + 1).alias("request_b"),
-        F.col("size_a").cast("bigint").alias("size_a"),
-        F.col("size_b").cast("bigint").alias("size_b"),
-        F.col("shared").cast("bigint").alias("shared"),
+        F.coalesce("size_a", F.lit(0)).cast("bigint").alias("size_a"),
+        F.coalesce("size_b", F.lit(0)).cast("bigint").alias("size_b"),
+        F.coalesce("shared", F.lit(0)).cast("bigint").alias("shared"),
     )
 
 

@@ -204,3 +204,28 @@ def test_stored_profiles_give_same_audiences(spark, scratch):
     got = jobs.segment_all_members(spark, folder, profiles=stored)
     want = jobs.segment_all_members(spark, folder)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_overlap_over_many_requests(spark):
+    """More saved requests than one scan block holds (requests made up for the test)."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    prof = jobs.profiles_from(spark, folder).cache()
+    specs = [("sex", str(v), "match") for v in (1, 2, -1)] + [("favGoods", str(g), "match") for g in range(1, 20)]
+    specs += [("channel", str(c), t) for c in range(1, 6) for t in ("match", "notMatch")]
+    specs += [("orderCount", str(n), "rangeGte") for n in range(1, 40)]
+    bodies = [
+        (1000 + i, json.dumps({"selectedTags": [{"name": n, "value": v, "type": t}]})) for i, (n, v, t) in enumerate(specs)
+    ]
+    assert len(bodies) > 64
+    requests = spark.createDataFrame(bodies, "request_id bigint, body string")
+    from memberlens.operators import segments
+
+    got = {(r.request_a, r.request_b): (r.size_a, r.size_b, r.shared) for r in segments.audience_overlap(prof, requests).collect()}
+    members = {
+        rid: {r.member_id for r in segments.segment(prof, body).collect()} for rid, body in bodies
+    }
+    want = {
+        (a, b): (len(members[a]), len(members[b]), len(members[a] & members[b]))
+        for a in members for b in members if a < b
+    }
+    assert got == want

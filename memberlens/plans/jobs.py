@@ -350,7 +350,7 @@ def daily_funnel(spark: SparkSession, source: str) -> DataFrame:
 def _log(spark: SparkSession, source: str) -> DataFrame:
     """The search log under ``source``: ``search_log.parquet`` there, else text files."""
     path = table_path(source, "search_log")
-    return read_search_log(spark, path if os.path.exists(path) else source)
+    return read_search_log(spark, path if sinks.path_exists(spark, path) else source)
 
 
 def hot_search_terms(spark: SparkSession, source: str) -> DataFrame:

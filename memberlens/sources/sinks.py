@@ -29,6 +29,24 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, "memberlens", *parts)
 
 
+def _status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jpath) if fs.exists(jpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark is configured for."""
+    return _status(spark, path) is not None
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file (not a folder), on any configured file system."""
+    status = _status(spark, path)
+    return status is not None and status.isFile()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` with a reliable checkpoint in the shared ``spark.checkpoint.dir``.
 

@@ -40,7 +40,7 @@ def member_bucket(col: str = "member_id") -> F.Column:
     return F.coalesce(F.pmod(F.xxhash64(F.col(col)), F.lit(MEMBER_BUCKETS)), F.lit(-1)).cast("int")
 
 
-def stream_path(source: str, name: str) -> str:
+def stream_path(spark: SparkSession, source: str, name: str) -> str:
     """Path a stream of table ``name`` is read from under ``source``.
 
     A table stored as a folder of files is watched as that folder.  A table stored as a
@@ -48,7 +48,7 @@ def stream_path(source: str, name: str) -> str:
     source watches folders.
     """
     path = table_path(source, name)
-    if os.path.isfile(path):
+    if sinks.is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -58,7 +58,7 @@ def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: in
     reader = spark.readStream.format("parquet").schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(stream_path(source, name))
+    return reader.load(stream_path(spark, source, name))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -85,10 +85,8 @@ def landed(spark: SparkSession, path: str, name: str, keys: list[str]) -> DataFr
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    """Whether ``path`` exists on the file system Spark uses for it."""
+    return sinks.path_exists(spark, path)
 
 
 def run(

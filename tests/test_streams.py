@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from memberlens.plans import jobs
 from memberlens.sources.tables import PROFILE_SOURCES, load_table

@@ -44,6 +44,17 @@ def one_row(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in stacked.columns])
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it is cheap on the small
+    dimension tables it is meant for; a larger table falls back to a shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def trimmed_lower(col: str) -> Column:
     """Text with leading and trailing white space removed, in lower case."""
     return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))

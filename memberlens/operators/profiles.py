@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from memberlens import config
+from memberlens.functions.frames import broadcast_if_small
 
 PROFILE_COLUMNS = (
     "member_id",
@@ -161,12 +162,14 @@ def coupon_dates(grants: DataFrame) -> DataFrame:
 def topup_amount(grants: DataFrame, coupons: DataFrame) -> DataFrame:
     """Sum of half the face value over each member's top-up grants of known, priced coupons.
 
-    ``coupons`` is a small dimension; Spark broadcasts it when its size estimate is below
-    ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffle join otherwise.
+    ``coupons`` is a small dimension, broadcast after a bounded row-count check; a large
+    coupon table would fall back to a shuffle join.
     """
-    prices = coupons.where(F.col("id").isNotNull() & F.col("coupon_price").isNotNull()).select(
-        F.col("id").alias("coupon_id"),
-        (F.col("coupon_price") * F.lit(0.5)).cast(T.DecimalType(18, 3)).alias("half_price"),
+    prices = broadcast_if_small(
+        coupons.where(F.col("id").isNotNull() & F.col("coupon_price").isNotNull()).select(
+            F.col("id").alias("coupon_id"),
+            (F.col("coupon_price") * F.lit(0.5)).cast(T.DecimalType(18, 3)).alias("half_price"),
+        )
     )
     return (
         grants.where((F.col("coupon_channel") == config.GRANT_TOPUP) & F.col("member_id").isNotNull())
@@ -209,14 +212,17 @@ def grant_features(grants: DataFrame, coupons: DataFrame) -> DataFrame:
     """``member_id, free_coupon_time, coupon_times, charge_money`` in one pass over grants.
 
     Grants are first reduced to ``(member, day, coupon, channel)`` counts, with the
-    top-up value of the known, priced coupons summed alongside (the coupon table is a
-    small dimension joined map-side when its size allows); the second aggregation per
+    top-up value of the known, priced coupons summed alongside.  The coupon table is a
+    small dimension: it is broadcast after a bounded row-count check, so a coupon held
+    by a large share of the grants never skews a join task; the second aggregation per
     member then builds the three features.  The collected day list is bounded by the
     number of distinct grant days and coupons, not by the number of grants.
     """
-    prices = coupons.where(F.col("id").isNotNull() & F.col("coupon_price").isNotNull()).select(
-        F.col("id").alias("coupon_id"),
-        (F.col("coupon_price") * F.lit(0.5)).cast(T.DecimalType(18, 3)).alias("half_price"),
+    prices = broadcast_if_small(
+        coupons.where(F.col("id").isNotNull() & F.col("coupon_price").isNotNull()).select(
+            F.col("id").alias("coupon_id"),
+            (F.col("coupon_price") * F.lit(0.5)).cast(T.DecimalType(18, 3)).alias("half_price"),
+        )
     )
     per_day = (
         grants.where(F.col("member_id").isNotNull())
@@ -262,7 +268,9 @@ def build_profiles(tables: dict[str, DataFrame]) -> DataFrame:
 
 def members_never_ordered(members: DataFrame, orders: DataFrame) -> DataFrame:
     """Members whose id appears in no order, for activation campaigns."""
-    ordered = orders.where(F.col("member_id").isNotNull()).select("member_id")
+    # One row per ordering member before the anti join, so a member with a very large
+    # share of the orders does not load one join task.
+    ordered = orders.where(F.col("member_id").isNotNull()).select("member_id").distinct()
     return (
         members.select(F.col("id").alias("member_id"), "phone", F.to_date("create_time").alias("reg_time"))
         .join(ordered, "member_id", "left_anti")

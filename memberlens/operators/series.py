@@ -412,18 +412,27 @@ def daily_order_totals(orders: DataFrame) -> DataFrame:
 def daily_gmv_by_channel(members: DataFrame, orders: DataFrame) -> DataFrame:
     """``day, channel, order_count, gmv, paid`` by the ordering member's sign-up channel.
 
-    Orders are deduplicated first and then joined to members on ``member_id``; an order
-    of an unknown member (or with no member) has a NULL channel.
+    Orders are deduplicated, then summed per (day, member) before the join to members,
+    so a member with a very large share of the orders contributes one row per day to
+    the join; an order of an unknown member (or with no member) has a NULL channel.
     """
-    deduped = distinct_orders(orders.where(F.col("create_time").isNotNull()))
+    per_member_day = (
+        distinct_orders(orders.where(F.col("create_time").isNotNull()))
+        .groupBy(_day().alias("day"), "member_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("origin_price").alias("gmv"),
+            F.sum("pay_price").alias("paid"),
+        )
+    )
     channels = members.select(F.col("id").alias("member_id"), F.col("member_channel").alias("channel"))
     return (
-        deduped.join(channels, "member_id", "left")
-        .groupBy(_day().alias("day"), "channel")
+        per_member_day.join(channels, "member_id", "left")
+        .groupBy("day", "channel")
         .agg(
-            F.count(F.lit(1)).alias("order_count"),
-            F.coalesce(F.sum("origin_price"), F.lit(0)).cast(MONEY_SUM).alias("gmv"),
-            F.coalesce(F.sum("pay_price"), F.lit(0)).cast(MONEY_SUM).alias("paid"),
+            F.sum("n").cast("bigint").alias("order_count"),
+            F.coalesce(F.sum("gmv"), F.lit(0)).cast(MONEY_SUM).alias("gmv"),
+            F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY_SUM).alias("paid"),
         )
     )
 

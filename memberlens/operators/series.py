@@ -486,3 +486,44 @@ SELECT c.cohort_week, CAST(date_diff('day', c.cohort_week, o.order_week) / 7 AS
 FROM c JOIN o ON o.member_id = c.member_id JOIN s ON s.cohort_week = c.cohort_week
 GROUP BY 1, 2, 3
 """
+
+
+def delivery_time_report(deliveries: DataFrame) -> DataFrame:
+    """Per day of pick-up: ``deliveries, completed, avg_minutes, over_30, over_45, over_60, clock_errors``.
+
+    ``completed`` counts deliveries with both times; durations are arrival minus pick-up
+    per delivery; ``clock_errors`` counts arrivals recorded before the pick-up (left out
+    of the average and the over-threshold counts).  One partial aggregation per day.
+    """
+    secs = F.timestamp_diff("SECOND", "pick_time", "arrive_time")
+    ok = F.col("arrive_time").isNotNull() & (F.col("arrive_time") >= F.col("pick_time"))
+    return (
+        deliveries.where(F.col("pick_time").isNotNull())
+        .select(F.to_date("pick_time").alias("day"), "pick_time", "arrive_time", secs.alias("secs"))
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_if(F.col("arrive_time").isNotNull()).alias("completed"),
+            (F.avg(F.when(ok, F.col("secs"))) / 60.0).alias("avg_minutes"),
+            F.count_if(ok & (F.col("secs") > 1800)).alias("over_30"),
+            F.count_if(ok & (F.col("secs") > 2700)).alias("over_45"),
+            F.count_if(ok & (F.col("secs") > 3600)).alias("over_60"),
+            F.count_if(F.col("arrive_time") < F.col("pick_time")).alias("clock_errors"),
+        )
+    )
+
+
+# DuckDB SQL: per pick-up day delivery counts, average minutes and slow deliveries.
+DELIVERY_TIME_REPORT_SQL = """
+WITH d AS (SELECT CAST(pick_time AS DATE) AS day, pick_time, arrive_time,
+                  date_diff('second', pick_time, arrive_time) AS secs,
+                  arrive_time IS NOT NULL AND arrive_time >= pick_time AS ok
+           FROM deliveries WHERE pick_time IS NOT NULL)
+SELECT day, count(*) AS deliveries, count(arrive_time) AS completed,
+       avg(CASE WHEN ok THEN secs END) / 60.0 AS avg_minutes,
+       count(*) FILTER (WHERE ok AND secs > 1800) AS over_30,
+       count(*) FILTER (WHERE ok AND secs > 2700) AS over_45,
+       count(*) FILTER (WHERE ok AND secs > 3600) AS over_60,
+       count(*) FILTER (WHERE arrive_time < pick_time) AS clock_errors
+FROM d GROUP BY day
+"""

@@ -302,6 +302,11 @@ def registration_cohort_orders(spark: SparkSession, source: str) -> DataFrame:
     return T.registration_cohort_orders(load_table(spark, "members", source), load_table(spark, "member_orders", source))
 
 
+def delivery_time_report(spark: SparkSession, source: str) -> DataFrame:
+    """Daily delivery counts, average minutes, slow deliveries and clock errors."""
+    return T.delivery_time_report(load_table(spark, "deliveries", source))
+
+
 # ---------------------------------------------------------------- funnel
 
 

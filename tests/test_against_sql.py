@@ -32,6 +32,7 @@ CASES = [
     (jobs.order_growth, series.ORDER_GROWTH_SQL),
     (jobs.daily_gmv_by_channel, series.DAILY_GMV_BY_CHANNEL_SQL),
     (jobs.registration_cohort_orders, series.REGISTRATION_COHORT_ORDERS_SQL),
+    (jobs.delivery_time_report, series.DELIVERY_TIME_REPORT_SQL),
     (jobs.conversion_funnel, funnel.CONVERSION_FUNNEL_SQL),
     (jobs.funnel_rates, funnel.FUNNEL_RATES_SQL),
     (jobs.funnel_member_flags, funnel.FUNNEL_MEMBER_FLAGS_SQL),

@@ -38,7 +38,7 @@ def main(argv=None) -> None:
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"memberlens-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"memberlens-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     fn = _job(args.job)
     params = inspect.signature(fn).parameters
     kwargs = {}

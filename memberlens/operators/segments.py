@@ -219,7 +219,8 @@ def audience_overlap(profiles: DataFrame, requests: DataFrame) -> DataFrame:
     spark = profiles.sparkSession
     n = len(compiled)
     if not n:
-        return spark.createDataFrame([], "request_a bigint, request_b bigint, size_a bigint, size_b bigint, shared bigint")
+        schema = "request_a bigint, request_b bigint, size_a bigint, size_b bigint, shared bigint"
+        return spark.createDataFrame([], schema)
     ids = [rid for rid, _ in compiled]
     conds = [segment_condition(tags) for _, tags in compiled]
     held = F.array_compact(F.array(*[F.when(c, F.lit(i)) for i, c in enumerate(conds)]))

@@ -65,7 +65,8 @@ def build_member_profiles(spark: SparkSession, source: str, target: str | None =
 
 def refresh_member_profiles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring a stored profile table up to date, rewriting only member buckets that changed."""
-    return store.refresh_profiles(spark, load_tables(spark, source, PROFILE_SOURCES), _target(spark, target, "profiles"))
+    tables = load_tables(spark, source, PROFILE_SOURCES)
+    return store.refresh_profiles(spark, tables, _target(spark, target, "profiles"))
 
 
 def order_features_line_grain(spark: SparkSession, source: str) -> DataFrame:
@@ -299,7 +300,8 @@ def daily_gmv_by_channel(spark: SparkSession, source: str) -> DataFrame:
 
 def registration_cohort_orders(spark: SparkSession, source: str) -> DataFrame:
     """Weekly sign-up cohorts and their ordering members per week since registration."""
-    return T.registration_cohort_orders(load_table(spark, "members", source), load_table(spark, "member_orders", source))
+    members, orders = load_table(spark, "members", source), load_table(spark, "member_orders", source)
+    return T.registration_cohort_orders(members, orders)
 
 
 def delivery_time_report(spark: SparkSession, source: str) -> DataFrame:
@@ -326,7 +328,8 @@ def funnel_rates(spark: SparkSession, source: str) -> DataFrame:
 
 def funnel_member_flags(spark: SparkSession, source: str) -> DataFrame:
     """Per-member membership of the order funnel stages."""
-    return FN.funnel_member_flags(load_table(spark, "member_orders", source), load_table(spark, "coupon_grants", source))
+    orders, grants = load_table(spark, "member_orders", source), load_table(spark, "coupon_grants", source)
+    return FN.funnel_member_flags(orders, grants)
 
 
 def funnel_by_channel(spark: SparkSession, source: str) -> DataFrame:

@@ -70,7 +70,8 @@ def stream_order_features(
 
     I.run(stream, handle, os.path.join(base, "checkpoint"))
     if not I.exists(spark, result):
-        return spark.createDataFrame([], "member_id bigint, order_count bigint, order_time date, order_money decimal(28,2)")
+        schema = "member_id bigint, order_count bigint, order_time date, order_money decimal(28,2)"
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(result).select("member_id", "order_count", "order_time", "order_money")
 
 
@@ -144,7 +145,10 @@ def stream_hot_terms(
         .start()
     )
     query.awaitTermination()
-    stored = spark.read.parquet(result) if I.exists(spark, result) else spark.createDataFrame([], "term string, hits bigint")
+    if I.exists(spark, result):
+        stored = spark.read.parquet(result)
+    else:
+        stored = spark.createDataFrame([], "term string, hits bigint")
     top = stored.orderBy(F.desc("hits"), "term").limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("hits"), "term")).cast("int").alias("rank"), "term", "hits"
@@ -244,7 +248,8 @@ def stream_conversion_funnel(
 
     I.run(stream, handle, os.path.join(base, "checkpoint"))
     if not I.exists(spark, flags_path):
-        empty = spark.createDataFrame([], "member_id bigint, s1 boolean, s2 boolean, s3 boolean, s4 boolean, s5 boolean, s6 boolean")
+        flags = ", ".join(f"s{step} boolean" for step, _ in FN.STAGES)
+        empty = spark.createDataFrame([], f"member_id bigint, {flags}")
         return FN.funnel_from_flags(empty)
     return FN.funnel_from_flags(spark.read.parquet(flags_path))
 

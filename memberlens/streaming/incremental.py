@@ -84,6 +84,21 @@ def landed(spark: SparkSession, path: str, name: str, keys: list[str]) -> DataFr
     return df.select(*SCHEMAS[name].fieldNames(), *keys)
 
 
+def landed_for(spark: SparkSession, path: str, name: str, key: str, values) -> DataFrame | None:
+    """Landed rows of table ``name`` whose partition ``key`` is one of ``values``.
+
+    Only the folders of those key values are listed and read, so the cost of a
+    micro-batch does not grow with the number of partitions landed before it.  Returns
+    None when none of them has landed yet.
+    """
+    paths = [os.path.join(path, f"{key}={v}") for v in values]
+    paths = [p for p in paths if exists(spark, p)]
+    if not paths:
+        return None
+    df = spark.read.option("basePath", path).parquet(*paths)
+    return df.select(*SCHEMAS[name].fieldNames(), key)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system Spark uses for it."""
     return sinks.path_exists(spark, path)

@@ -45,7 +45,7 @@ def stream_daily_orders(
         I.land(batch, batch_id, landed_path, ["day"])
         days = _keys(batch, "day")
         if days:
-            rows = I.landed(spark, landed_path, "member_orders", ["day"]).where(F.col("day").isin(days))
+            rows = I.landed_for(spark, landed_path, "member_orders", "day", days)
             I.overwrite_partitions(T.daily_order_totals(rows), result, ["day"])
 
     I.run(stream, handle, os.path.join(base, "checkpoint"))
@@ -64,7 +64,7 @@ def stream_order_features(
         I.land(batch, batch_id, landed_path, ["bucket"])
         buckets = _keys(batch.where(F.col("member_id").isNotNull()), "bucket")
         if buckets:
-            rows = I.landed(spark, landed_path, "member_orders", ["bucket"]).where(F.col("bucket").isin(buckets))
+            rows = I.landed_for(spark, landed_path, "member_orders", "bucket", buckets)
             stats = P.order_stats(rows).withColumn("bucket", I.member_bucket())
             I.overwrite_partitions(stats, result, ["bucket"])
 
@@ -84,7 +84,7 @@ def _behavior_days(spark, source, target, files_per_batch, name, compute):
         I.land(batch, batch_id, landed_path, ["day"])
         days = _keys(batch, "day")
         if days:
-            rows = I.landed(spark, landed_path, "behavior", ["day"]).where(F.col("day").isin(days))
+            rows = I.landed_for(spark, landed_path, "behavior", "day", days)
             I.overwrite_partitions(compute(rows), result, ["day"])
 
     I.run(stream, handle, os.path.join(base, "checkpoint"))
@@ -239,10 +239,10 @@ def stream_conversion_funnel(
             return
         tables = {}
         for name in _FUNNEL_SOURCES:
-            df = I.landed(spark, landed_path(name), name, ["bucket"])
+            df = I.landed_for(spark, landed_path(name), name, "bucket", sorted(touched))
             if df is None:
                 df = spark.createDataFrame([], SCHEMAS[name]).withColumn("bucket", F.lit(0))
-            tables[name] = df.where(F.col("bucket").isin(sorted(touched)))
+            tables[name] = df
         flags = FN.member_stage_flags(tables["behavior"], tables["member_orders"], tables["coupon_grants"])
         I.overwrite_partitions(flags.withColumn("bucket", I.member_bucket()), flags_path, ["bucket"])
 
@@ -287,8 +287,11 @@ def stream_member_profiles(
     def landed_path(name: str) -> str:
         return os.path.join(base, "landed", name)
 
-    def load(name: str) -> DataFrame:
-        df = I.landed(spark, landed_path(name), name, ["bucket"])
+    def load(name: str, buckets=None) -> DataFrame:
+        if buckets is None:
+            df = I.landed(spark, landed_path(name), name, ["bucket"])
+        else:
+            df = I.landed_for(spark, landed_path(name), name, "bucket", buckets)
         if df is None:
             df = spark.createDataFrame([], SCHEMAS[name]).withColumn("bucket", F.lit(0))
         return df
@@ -325,17 +328,19 @@ def stream_member_profiles(
         if not touched:
             return
         buckets = sorted(touched)
-        orders = load("member_orders").where(F.col("bucket").isin(buckets)).drop("bucket")
+        orders = load("member_orders", buckets).drop("bucket")
+        # Order lines are landed by order-id bucket: read only the buckets of these orders.
+        line_buckets = _keys(orders.select(I.member_bucket("order_id").alias("bucket")), "bucket")
         tables = {
-            "members": load("members").where(F.col("bucket").isin(buckets)).drop("bucket").dropDuplicates(["id"]),
+            "members": load("members", buckets).drop("bucket").dropDuplicates(["id"]),
             "member_orders": orders,
-            "order_items": load("order_items").drop("bucket").join(
+            "order_items": load("order_items", line_buckets).drop("bucket").join(
                 orders.select("order_id").distinct(), "order_id", "left_semi"
             ),
             "coupons": load("coupons").drop("bucket").dropDuplicates(["id"]),
-            "coupon_grants": load("coupon_grants").where(F.col("bucket").isin(buckets)).drop("bucket"),
-            "deliveries": load("deliveries").where(F.col("bucket").isin(buckets)).drop("bucket"),
-            "feedback": load("feedback").where(F.col("bucket").isin(buckets)).drop("bucket"),
+            "coupon_grants": load("coupon_grants", buckets).drop("bucket"),
+            "deliveries": load("deliveries", buckets).drop("bucket"),
+            "feedback": load("feedback", buckets).drop("bucket"),
         }
         rebuilt = P.build_profiles(tables).withColumn("bucket", I.member_bucket())
         I.overwrite_partitions(rebuilt, result, ["bucket"])

@@ -194,7 +194,7 @@ def audience_sizes(profiles: DataFrame, compiled) -> DataFrame:
 
 def request_validation(profiles: DataFrame, requests: DataFrame) -> DataFrame:
     """Per saved request: ``request_id, valid, tag_count, audience`` (NULL audience if invalid)."""
-    validated = validate_requests(requests).cache()
+    validated = validate_requests(requests)
     sizes = audience_sizes(profiles, compiled_requests(validated))
     return validated.join(sizes, "request_id", "left").select(
         "request_id", "valid", "tag_count", F.col("audience").cast("bigint").alias("audience")

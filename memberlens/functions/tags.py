@@ -152,6 +152,36 @@ class Tag:
             return (x >= F.lit(lo)) & (x <= F.lit(hi))
         return x.isNotNull()
 
+    def _sql_literal(self, v) -> str:
+        base = self.kind.rstrip("[]")
+        if base == "int":
+            return str(int(v))
+        if base == "long":
+            return f"{int(v)}L"
+        if base == "decimal":
+            return f"{v}BD"
+        if base == "date":
+            return f"DATE'{v.isoformat()}'"
+        return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    def _element_sql(self, x: str) -> str:
+        if self.type in ("match", "notMatch"):
+            return f"{x} = {self._sql_literal(self.value)}"
+        if self.type == "rangeGte":
+            return f"{x} >= {self._sql_literal(self.value)}"
+        if self.type == "rangeLte":
+            return f"{x} <= {self._sql_literal(self.value)}"
+        if self.type == "rangeBoth":
+            lo, hi = self.value
+            return f"({x} >= {self._sql_literal(lo)} AND {x} <= {self._sql_literal(hi)})"
+        return f"{x} IS NOT NULL"
+
+    def test_sql(self) -> str:
+        """The never-NULL test as Spark SQL text over the profile column."""
+        c = f"`{self.field}`"
+        raw = f"exists({c}, x -> {self._element_sql('x')})" if self.kind.endswith("[]") else self._element_sql(c)
+        return f"coalesce({raw}, false)"
+
     def raw_test(self, column: Column | None = None) -> Column:
         """The tag's test as a Column that may be NULL where the field is NULL.
 
@@ -163,11 +193,20 @@ class Tag:
         return self._element_test(c)
 
     def test(self, column: Column | None = None) -> Column:
-        """The tag's test as a never-NULL boolean Column (NULL fields fail)."""
+        """The tag's test as a never-NULL boolean Column (NULL fields fail).
+
+        On the profile column itself the Column is built from :meth:`test_sql` in one
+        call, which keeps building large tag catalogs cheap on the driver.
+        """
+        if column is None:
+            return F.expr(self.test_sql())
         return F.coalesce(self.raw_test(column), F.lit(False))
 
     def holds(self, column: Column | None = None) -> Column:
         """Whether a member carries the tag: the test, negated for ``notMatch``."""
+        if column is None:
+            sql = self.test_sql()
+            return F.expr(f"NOT {sql}" if self.type == "notMatch" else sql)
         return ~self.test(column) if self.type == "notMatch" else self.test(column)
 
     def key(self) -> tuple:

@@ -27,6 +27,7 @@ from memberlens.functions.tags import (
     segment_condition,
     segment_filter,
 )
+from memberlens.sources.sinks import cut_lineage
 
 VALIDATION_SCHEMA = T.StructType(
     [
@@ -113,6 +114,15 @@ def _chunks(items, size):
         yield items[i : i + size]
 
 
+def _for_scans(profiles: DataFrame, scans: int) -> DataFrame:
+    """``profiles`` ready to be scanned ``scans`` times.
+
+    When more than one scan is needed, the profiles are written once as a checkpoint in
+    the shared folder, so every scan reads that instead of recomputing the plan.
+    """
+    return cut_lineage(profiles) if scans > 1 else profiles
+
+
 def _match_array(chunk) -> Column:
     elems = []
     for rid, tags in chunk:
@@ -128,8 +138,10 @@ def _match_array(chunk) -> Column:
 def match_requests(profiles: DataFrame, compiled, extra: list[str] | None = None) -> DataFrame:
     """``request_id, member_id, matched_tags`` (plus ``extra`` profile columns) for every match."""
     extra = list(extra or [])
+    compiled = list(compiled)
+    profiles = _for_scans(profiles, -(-len(compiled) // REQUESTS_PER_SCAN))
     parts = []
-    for chunk in _chunks(list(compiled), REQUESTS_PER_SCAN):
+    for chunk in _chunks(compiled, REQUESTS_PER_SCAN):
         parts.append(
             profiles.select("member_id", *extra, F.explode(_match_array(chunk)).alias("m")).select(
                 "m.request_id", "member_id", "m.matched_tags", *extra
@@ -178,8 +190,10 @@ def export_audience(profiles: DataFrame, requests: DataFrame, limit: int = confi
 
 def audience_sizes(profiles: DataFrame, compiled) -> DataFrame:
     """``request_id, audience``: members matched per request, counted in one aggregate per scan."""
+    compiled = list(compiled)
+    profiles = _for_scans(profiles, -(-len(compiled) // REQUESTS_PER_SCAN))
     parts = []
-    for chunk in _chunks(list(compiled), REQUESTS_PER_SCAN):
+    for chunk in _chunks(compiled, REQUESTS_PER_SCAN):
         aggs = [F.count_if(segment_condition(tags)).alias(f"r{i}") for i, (_, tags) in enumerate(chunk)]
         counts = profiles.agg(*aggs)
         stack = ", ".join(f"cast({rid} as bigint), r{i}" for i, (rid, _) in enumerate(chunk))
@@ -222,6 +236,7 @@ def audience_overlap(profiles: DataFrame, requests: DataFrame) -> DataFrame:
         schema = "request_a bigint, request_b bigint, size_a bigint, size_b bigint, shared bigint"
         return spark.createDataFrame([], schema)
     ids = [rid for rid, _ in compiled]
+    profiles = _for_scans(profiles, -(-n // REQUESTS_PER_SCAN))
     conds = [segment_condition(tags) for _, tags in compiled]
     held = F.array_compact(F.array(*[F.when(c, F.lit(i)) for i, c in enumerate(conds)]))
     blocks = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 
@@ -31,13 +32,13 @@ def split_source(spark, odd_dir, tmp_path_factory):
 
 
 def _grow(root: str) -> None:
-    """Move the held-back files into the watched folders (new files arriving)."""
+    """Copy the held-back files into the watched folders (new files arriving)."""
     for name in SPLIT_TABLES:
         src = os.path.join(root, "later", f"{name}.parquet")
         dst = os.path.join(root, "first", f"{name}.parquet")
         for f in os.listdir(src):
             if f.endswith(".parquet"):
-                os.replace(os.path.join(src, f), os.path.join(dst, "late-" + f))
+                shutil.copyfile(os.path.join(src, f), os.path.join(dst, "late-" + f))
 
 
 CASES = [

@@ -2,8 +2,8 @@
 the member buckets whose profiles changed.
 
 The table is partitioned by ``bucket``, a stable hash bucket of ``member_id``.  A refresh
-builds profiles from the current source tables, compares them member by member with the
-stored ones, and overwrites just the buckets holding a new, changed or removed member.
+builds profiles from the current source tables, compares a digest of every bucket with
+the stored one, and overwrites just the buckets holding a new, changed or removed member.
 Rewritten buckets are computed from the sources only, never from the stored table, so
 the write does not read what it replaces; a refresh that stops part-way is completed by
 running it again, and a refresh with nothing to change writes nothing.
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.operators.profiles import PROFILE_COLUMNS, build_profiles
+from memberlens.sources.sinks import cut_lineage
 from memberlens.streaming.incremental import exists, member_bucket, overwrite_partitions
 
 
@@ -39,23 +40,41 @@ def read_stored(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*PROFILE_COLUMNS)
 
 
-def changed_buckets(current: DataFrame, stored: DataFrame) -> list[int]:
-    """Buckets holding a member whose profile is new, different or gone.
+def bucket_digests(profiles: DataFrame) -> DataFrame:
+    """``bucket, rows, h1, h2``: a digest of every member bucket's profiles.
 
-    Profiles are compared as JSON text of all sixteen columns (null fields are omitted by
-    name, so positions cannot be confused).  The result is a list of at most the number
-    of buckets.
+    Each profile is rendered as JSON text of all sixteen columns (null fields omitted by
+    name, so positions cannot be confused) and hashed twice with independent hash
+    functions; the sums are order-independent, so the digest is one partial aggregation
+    with a row per bucket, whatever the number of members.
     """
+    text = F.to_json(F.struct(*PROFILE_COLUMNS))
+    return (
+        profiles.select(member_bucket().alias("bucket"), text.alias("t"))
+        .groupBy("bucket")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.xxhash64("t").cast("decimal(38,0)")).alias("h1"),
+            F.sum(F.hash("t").cast("decimal(38,0)")).alias("h2"),
+        )
+    )
 
-    def keyed(df: DataFrame, side: str) -> DataFrame:
-        return df.select("member_id", F.to_json(F.struct(*PROFILE_COLUMNS)).alias(side))
 
+def changed_buckets(current: DataFrame, stored: DataFrame) -> list[int]:
+    """Buckets whose digest differs: a member in them is new, different or gone.
+
+    Compares one digest row per bucket instead of joining the two tables member by
+    member; the result is a list of at most the number of buckets.
+    """
     diff = (
-        keyed(current, "now")
-        .join(keyed(stored, "before"), "member_id", "full")
-        .where(~F.col("now").eqNullSafe(F.col("before")))
-        .select(member_bucket().alias("bucket"))
-        .distinct()
+        bucket_digests(current)
+        .join(bucket_digests(stored).withColumnsRenamed({"rows": "r0", "h1": "a0", "h2": "b0"}), "bucket", "full")
+        .where(
+            ~F.col("rows").eqNullSafe(F.col("r0"))
+            | ~F.col("h1").eqNullSafe(F.col("a0"))
+            | ~F.col("h2").eqNullSafe(F.col("b0"))
+        )
+        .select("bucket")
     )
     return sorted(r.bucket for r in diff.collect())
 
@@ -68,7 +87,8 @@ def refresh_profiles(spark: SparkSession, tables: dict[str, DataFrame], target:
     if not exists(spark, target):
         store_profiles(tables, target)
         return read_stored(spark, target)
-    current = build_profiles(tables)
+    # Built once and checkpointed: both the digest and the rewrite read it.
+    current = cut_lineage(build_profiles(tables))
     buckets = changed_buckets(current, read_stored(spark, target))
     if buckets:
         rewrite = _bucketed(current).where(F.col("bucket").isin(buckets)).persist()

@@ -192,8 +192,8 @@ _FUNNEL_SOURCES = ("behavior", "member_orders", "coupon_grants")
 
 
 def _tagged_union(spark: SparkSession, source: str, names, files_per_batch) -> DataFrame:
-    """One stream of the rows of several tables: a ``src`` tag, a member bucket and every
-    table's columns as a struct named after it (NULL for the other tables)."""
+    """One stream of the rows of several tables: a ``src`` tag and every table's columns as
+    a struct named after it (NULL for the other tables), so one checkpoint covers all."""
     streams = []
     for name in names:
         s = I.read_stream(spark, source, name, files_per_batch)

@@ -44,13 +44,23 @@ def one_row(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in stacked.columns])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (from file sizes and projections).
 
-    The check counts at most ``max_rows + 1`` rows, so it is cheap on the small
-    dimension tables it is meant for; a larger table falls back to a shuffle join.
+    This is the estimate Spark compares with ``spark.sql.autoBroadcastJoinThreshold``; it
+    needs no job.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = 32 * 1024 * 1024) -> DataFrame:
+    """``df`` marked for broadcast when its estimated size is at most ``max_bytes``.
+
+    Meant for small dimension tables; a larger table is left unmarked and joins by a
+    shuffle (adaptive execution can still split a skewed key there).
+    """
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -162,7 +162,7 @@ def coupon_dates(grants: DataFrame) -> DataFrame:
 def topup_amount(grants: DataFrame, coupons: DataFrame) -> DataFrame:
     """Sum of half the face value over each member's top-up grants of known, priced coupons.
 
-    ``coupons`` is a small dimension, broadcast after a bounded row-count check; a large
+    ``coupons`` is a small dimension, broadcast after a check of its estimated size; a large
     coupon table would fall back to a shuffle join.
     """
     prices = broadcast_if_small(
@@ -213,7 +213,7 @@ def grant_features(grants: DataFrame, coupons: DataFrame) -> DataFrame:
 
     Grants are first reduced to ``(member, day, coupon, channel)`` counts, with the
     top-up value of the known, priced coupons summed alongside.  The coupon table is a
-    small dimension: it is broadcast after a bounded row-count check, so a coupon held
+    small dimension: it is broadcast after a check of its estimated size, so a coupon held
     by a large share of the grants never skews a join task; the second aggregation per
     member then builds the three features.  The collected day list is bounded by the
     number of distinct grant days and coupons, not by the number of grants.

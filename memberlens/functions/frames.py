@@ -32,6 +32,23 @@ def date_lit(day, days_before: int = 0) -> Column:
     return F.lit(as_date(day) - _dt.timedelta(days=days_before))
 
 
+def hour_start(ts: Column) -> Column:
+    """The whole hour a ``timestamp_ntz`` falls in, as ``timestamp_ntz``.
+
+    Built from the wall-clock parts, so no session time zone is involved (``date_trunc``
+    would return a zoned timestamp).
+    """
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )
+
+
+def week_start(ts: Column) -> Column:
+    """The Monday of the week a time or date falls in, as a date (no time zone involved)."""
+    day = F.to_date(ts)
+    return F.date_sub(day, F.weekday(day))
+
+
 def one_row(*frames: DataFrame) -> DataFrame:
     """Put the columns of several one-row aggregates side by side, without a join.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens import config
-from memberlens.functions.frames import one_row, trimmed_lower
+from memberlens.functions.frames import hour_start, one_row, trimmed_lower
 
 STAGES = (
     (1, "present"),
@@ -168,7 +168,7 @@ def hourly_activity(behavior: DataFrame) -> DataFrame:
         behavior.where(F.col("ts").isNotNull())
         .select(
             "event_id",
-            F.date_trunc("hour", "ts").alias("hour_start"),
+            hour_start(F.col("ts")).alias("hour_start"),
             "member_id",
             (trimmed_lower("action") == "add_cart").alias("is_cart"),
         )

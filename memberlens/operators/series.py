@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from memberlens import config
-from memberlens.functions.frames import date_lit, day_start
+from memberlens.functions.frames import date_lit, day_start, week_start
 from memberlens.operators.profiles import MONEY_SUM, distinct_orders
 
 
@@ -444,12 +444,12 @@ def registration_cohort_orders(members: DataFrame, orders: DataFrame) -> DataFra
     the week of an order (negative for orders before registration).
     """
     cohort = members.where(F.col("create_time").isNotNull()).select(
-        F.col("id").alias("member_id"), F.date_trunc("week", "create_time").cast("date").alias("cohort_week")
+        F.col("id").alias("member_id"), week_start(F.col("create_time")).alias("cohort_week")
     )
     sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     order_weeks = (
         orders.where(F.col("member_id").isNotNull() & F.col("create_time").isNotNull())
-        .select("member_id", F.date_trunc("week", "create_time").cast("date").alias("order_week"))
+        .select("member_id", week_start(F.col("create_time")).alias("order_week"))
         .distinct()
     )
     active = (

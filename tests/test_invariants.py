@@ -83,3 +83,36 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, small_dir, scratch):
     )
     scan = seg._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in scan and "sex" in scan.split("PushedFilters")[1][:300]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.week_over_week,
+        jobs.growth_line_chart,
+        jobs.registration_cohort_orders,
+        jobs.normalize_dates,
+        jobs.parse_search_log,
+        jobs.calendar_features,
+        jobs.shift_dates,
+        jobs.daily_funnel,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir, scratch, job):
+    kwargs = {"target": scratch} if "target" in job.__code__.co_varnames else {}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        zoned = job(spark, small_dir, **kwargs)
+        zoned_rows, zoned_schema = spark_rows(zoned), zoned.schema
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        plain = job(spark, small_dir, **kwargs)
+        assert spark_rows(plain) == zoned_rows and plain.schema == zoned_schema
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_hour_start_is_wall_clock(spark, small_dir):
+    hourly = funnel.hourly_activity(load_table(spark, "behavior", small_dir))
+    assert hourly.schema["hour_start"].dataType.simpleString() == "timestamp_ntz"

@@ -33,6 +33,10 @@ from memberlens.sources.tables import SCHEMAS, table_path
 
 # Number of member buckets that member-keyed stored tables are partitioned into.
 MEMBER_BUCKETS = 64
+# Version of the landed and result layouts; raised whenever a stream job's stored state
+# or its meaning changes, so that a changed job starts from fresh state in a new folder
+# instead of resuming from state an earlier definition wrote.
+STATE_VERSION = 2
 
 
 def member_bucket(col: str = "member_id") -> F.Column:
@@ -126,11 +130,12 @@ def run(
 def job_dir(spark: SparkSession, target: str | None, name: str, source: str) -> str:
     """Folder of one stream job: result, landed tables and checkpoint live under it.
 
-    The default folder is keyed by the source path as well, so that streams over
-    different sources never share a checkpoint.
+    The default folder is keyed by the source path and the state version, so that
+    streams over different sources, or under different job definitions, never share a
+    checkpoint.
     """
     key = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
-    return target or sinks.shared_dir(spark, "streams", name, key)
+    return target or sinks.shared_dir(spark, "streams", f"v{STATE_VERSION}", name, key)
 
 
 def affected(batch: DataFrame, key: str) -> DataFrame:

@@ -116,3 +116,22 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir, scratc
 def test_hour_start_is_wall_clock(spark, small_dir):
     hourly = funnel.hourly_activity(load_table(spark, "behavior", small_dir))
     assert hourly.schema["hour_start"].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
+    from memberlens.operators import terms
+
+    log = spark.read.parquet(os.path.join(small_dir, "search_log.parquet"))
+    plan = terms.hot_terms_by_day(log)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_broadcast_only_after_the_size_check(spark, small_dir):
+    from memberlens.functions.frames import broadcast_if_small
+
+    coupons = load_table(spark, "coupons", small_dir)
+    orders = load_table(spark, "member_orders", small_dir)
+    small = broadcast_if_small(coupons)
+    large = broadcast_if_small(orders, max_bytes=1)
+    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()

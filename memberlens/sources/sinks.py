@@ -97,9 +97,14 @@ def write_profiles(df: DataFrame, target: str, fmt: str = "parquet", **options:
 
 
 def read_profiles(spark: SparkSession, target: str, fields: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Scan stored profiles, returning only ``fields`` when given."""
+    """Scan stored profiles, returning only ``fields`` when given.
+
+    The storage partition column (``bucket``) is not a profile field and is left out.
+    """
     df = read_table(spark, target, fmt)
-    return df.select(*fields) if fields else df
+    if fields:
+        return df.select(*fields)
+    return df.drop("bucket") if "bucket" in df.columns else df
 
 
 def to_json_records(df: DataFrame) -> DataFrame:

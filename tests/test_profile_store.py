@@ -42,3 +42,14 @@ def test_refresh_matches_full_build(spark, scratch):
     again = profile_store.refresh_profiles(spark, current, target)
     assert _files(target) == after
     assert spark_rows(again) == spark_rows(got)
+
+
+def test_read_profiles_returns_profile_fields(spark, small_dir, scratch):
+    from memberlens.operators.profiles import PROFILE_COLUMNS
+    from memberlens.plans import jobs
+    from memberlens.sources import sinks
+
+    target = os.path.join(scratch, "stored")
+    jobs.build_member_profiles(spark, small_dir, target=target)
+    assert tuple(sinks.read_profiles(spark, target).columns) == PROFILE_COLUMNS
+    assert sinks.read_profiles(spark, target, ["member_id", "phone"]).columns == ["member_id", "phone"]

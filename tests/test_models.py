@@ -53,3 +53,9 @@ def test_rfm_scores_follow_quantiles(spark, small_dir):
     assert all(a.m_score <= b.m_score for a, b in zip(by_spend, by_spend[1:]))
     by_recency = sorted(rows, key=lambda r: r.recency_days)
     assert all(a.r_score >= b.r_score for a, b in zip(by_recency, by_recency[1:]))
+
+
+def test_clusters_are_reproducible(spark, small_dir):
+    first = {r.member_id: r.cluster for r in jobs.member_clusters(spark, small_dir, k=4).collect()}
+    again = {r.member_id: r.cluster for r in jobs.member_clusters(spark, small_dir, k=4).collect()}
+    assert first == again

@@ -112,19 +112,28 @@ def run(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
+    interval: str | None = None,
+    output_mode: str = "append",
 ) -> None:
-    """Process everything available in ``stream`` with ``handle``, then stop.
-
-    Progress is kept in ``checkpoint``; running again resumes after the last batch that
-    completed, and re-runs a batch that was interrupted.
+    """Process everything available in ``stream`` with ``handle``.
+
+    Without ``interval`` the query stops once the available data is processed.  With an
+    ``interval`` such as ``"1 minute"`` it processes what is available, then keeps
+    running in the background with that processing-time trigger (see
+    ``spark.streams.active``; stop it with ``query.stop()``).  Progress is kept in
+    ``checkpoint``; running again resumes after the last batch that completed, and
+    re-runs a batch that was interrupted.
     """
-    query = (
-        stream.writeStream.foreachBatch(handle)
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    if interval is None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
+    query = writer.trigger(processingTime=interval).start()
+    query.processAllAvailable()
 
 
 def job_dir(spark: SparkSession, target: str | None, name: str, source: str) -> str:

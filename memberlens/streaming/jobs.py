@@ -4,7 +4,10 @@ Every job takes ``(spark, source)`` where ``source`` holds the source tables (ea
 folder of Parquet files that grows, or one file), processes everything available,
 stops, and returns the stored result.  ``target`` is the job's folder (default: under
 the cluster's shared ``spark.checkpoint.dir``); running the job again resumes from its
-checkpoint.  ``files_per_batch`` caps the files read per micro-batch.
+checkpoint.  ``files_per_batch`` caps the files read per micro-batch.  With ``interval`` (for example
+``"1 minute"``) a job processes what is available and then keeps running in the
+background on that trigger; the returned table then reads the stored result as it is
+when an action runs.
 """
 
 from __future__ import annotations
@@ -32,7 +35,11 @@ def _keys(batch: DataFrame, key: str) -> list:
 
 
 def stream_daily_orders(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Per-day distinct orders, GMV and paid amount, updated in place by day as orders arrive."""
     base = I.job_dir(spark, target, "daily_orders", source)
@@ -48,12 +55,16 @@ def stream_daily_orders(
             rows = I.landed_for(spark, landed_path, "member_orders", "day", days)
             I.overwrite_partitions(T.daily_order_totals(rows), result, ["day"])
 
-    I.run(stream, handle, os.path.join(base, "checkpoint"))
+    I.run(stream, handle, os.path.join(base, "checkpoint"), interval)
     return spark.read.parquet(result).select("day", "order_count", "gmv", "paid")
 
 
 def stream_order_features(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Per-member order count, last order day and spend, upserted by member as orders arrive."""
     base = I.job_dir(spark, target, "order_features", source)
@@ -68,14 +79,14 @@ def stream_order_features(
             stats = P.order_stats(rows).withColumn("bucket", I.member_bucket())
             I.overwrite_partitions(stats, result, ["bucket"])
 
-    I.run(stream, handle, os.path.join(base, "checkpoint"))
+    I.run(stream, handle, os.path.join(base, "checkpoint"), interval)
     if not I.exists(spark, result):
         schema = "member_id bigint, order_count bigint, order_time date, order_money decimal(28,2)"
         return spark.createDataFrame([], schema)
     return spark.read.parquet(result).select("member_id", "order_count", "order_time", "order_money")
 
 
-def _behavior_days(spark, source, target, files_per_batch, name, compute):
+def _behavior_days(spark, source, target, files_per_batch, name, compute, interval=None):
     base = I.job_dir(spark, target, name, source)
     landed_path, result = os.path.join(base, "landed", "behavior"), os.path.join(base, "result")
     stream = I.read_stream(spark, source, "behavior", files_per_batch).withColumn("day", F.to_date("ts"))
@@ -87,12 +98,16 @@ def _behavior_days(spark, source, target, files_per_batch, name, compute):
             rows = I.landed_for(spark, landed_path, "behavior", "day", days)
             I.overwrite_partitions(compute(rows), result, ["day"])
 
-    I.run(stream, handle, os.path.join(base, "checkpoint"))
+    I.run(stream, handle, os.path.join(base, "checkpoint"), interval)
     return spark.read.parquet(result)
 
 
 def stream_behavior_dedupe(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Land app events exactly once in a stored table, dropping redelivered copies.
 
@@ -104,24 +119,33 @@ def stream_behavior_dedupe(
     def compute(rows: DataFrame) -> DataFrame:
         return rows.dropDuplicates(["event_id"]).select("event_id", "member_id", "action", "ts", "day")
 
-    out = _behavior_days(spark, source, target, files_per_batch, "behavior_dedupe", compute)
+    out = _behavior_days(spark, source, target, files_per_batch, "behavior_dedupe", compute, interval)
     return out.select("event_id", "member_id", "action", "ts")
 
 
 def stream_hourly_activity(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Hourly distinct events, active members and cart-adding members from the behavior stream."""
 
     def compute(rows: DataFrame) -> DataFrame:
         return FN.hourly_activity(rows).withColumn("day", F.to_date("hour_start"))
 
-    out = _behavior_days(spark, source, target, files_per_batch, "hourly_activity", compute)
+    out = _behavior_days(spark, source, target, files_per_batch, "hourly_activity", compute, interval)
     return out.select("hour_start", "events", "active_members", "add_cart_members")
 
 
 def stream_hot_terms(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None, k: int = 10
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    k: int = 10,
+    interval: str | None = None,
 ) -> DataFrame:
     """The k hottest search terms, kept current as log lines arrive.
 
@@ -137,14 +161,7 @@ def stream_hot_terms(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result)
 
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", os.path.join(base, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    I.run(counts, handle, os.path.join(base, "checkpoint"), interval, output_mode="complete")
     if I.exists(spark, result):
         stored = spark.read.parquet(result)
     else:
@@ -161,6 +178,7 @@ def stream_coupon_reminders(
     as_of=AS_OF,
     target: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Coupon expiry reminder counts per kind and issue day, kept current as grants arrive.
 
@@ -175,14 +193,7 @@ def stream_coupon_reminders(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result)
 
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", os.path.join(base, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    I.run(counts, handle, os.path.join(base, "checkpoint"), interval, output_mode="complete")
     if not I.exists(spark, result):
         return spark.createDataFrame([], "kind string, day date, grant_count bigint")
     return spark.read.parquet(result).select("kind", "day", "grant_count")
@@ -211,7 +222,11 @@ def _tagged_union(spark: SparkSession, source: str, names, files_per_batch) -> D
 
 
 def stream_conversion_funnel(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """The six-stage funnel, kept current as behavior events, orders and grants arrive.
 
@@ -246,7 +261,7 @@ def stream_conversion_funnel(
         flags = FN.member_stage_flags(tables["behavior"], tables["member_orders"], tables["coupon_grants"])
         I.overwrite_partitions(flags.withColumn("bucket", I.member_bucket()), flags_path, ["bucket"])
 
-    I.run(stream, handle, os.path.join(base, "checkpoint"))
+    I.run(stream, handle, os.path.join(base, "checkpoint"), interval)
     if not I.exists(spark, flags_path):
         flags = ", ".join(f"s{step} boolean" for step, _ in FN.STAGES)
         empty = spark.createDataFrame([], f"member_id bigint, {flags}")
@@ -268,7 +283,11 @@ _PROFILE_KEYS = {
 
 
 def stream_member_profiles(
-    spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the stored profile table current while all seven source tables arrive as streams.
 
@@ -345,7 +364,7 @@ def stream_member_profiles(
         rebuilt = P.build_profiles(tables).withColumn("bucket", I.member_bucket())
         I.overwrite_partitions(rebuilt, result, ["bucket"])
 
-    I.run(stream, handle, os.path.join(base, "checkpoint"))
+    I.run(stream, handle, os.path.join(base, "checkpoint"), interval)
     if not I.exists(spark, result):
         return spark.createDataFrame([], "member_id bigint").select(*[F.lit(None).alias(c) for c in P.PROFILE_COLUMNS])
     return spark.read.parquet(result).select(*P.PROFILE_COLUMNS)

@@ -73,3 +73,25 @@ def test_streams_resume_after_restart(spark, split_source, scratch):
         assert spark_rows(got) == spark_rows(batch_job(spark, source, **kwargs)), stream_job.__name__
         again = stream_job(spark, source, target=targets[stream_job.__name__], files_per_batch=1)
         assert spark_rows(again) == spark_rows(got)
+
+
+def test_stream_keeps_running_with_an_interval(spark, small_dir, scratch):
+    """With an interval the job catches up, keeps running, and picks up new files."""
+    source = os.path.join(scratch, "src")
+    orders = load_table(spark, "member_orders", small_dir)
+    first, later = orders.randomSplit([0.6, 0.4], seed=3)
+    first.repartition(2).write.parquet(os.path.join(source, "member_orders.parquet"))
+    target = os.path.join(scratch, "daily")
+    got = streams.stream_daily_orders(spark, source, target=target, interval="1 second")
+    running = [q for q in spark.streams.active if q.isActive]
+    try:
+        assert len(running) == 1
+        assert spark_rows(got) == spark_rows(jobs.T.daily_order_totals(first))
+        later.repartition(1).write.mode("append").parquet(os.path.join(source, "member_orders.parquet"))
+        running[0].processAllAvailable()
+        assert spark_rows(spark.read.parquet(os.path.join(target, "daily")).select(
+            "day", "order_count", "gmv", "paid"
+        )) == spark_rows(jobs.T.daily_order_totals(orders))
+    finally:
+        for q in running:
+            q.stop()

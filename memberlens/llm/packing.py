@@ -89,7 +89,10 @@ class WordTokens(dict):
         self.update((w, array("I", e.ids).tobytes()) for w, e in zip(rest, found, strict=True))
 
 
-word_tokens = lru_cache(maxsize=2)(WordTokens)
+@lru_cache(maxsize=2)
+def word_tokens(model: str) -> WordTokens:
+    """The worker's own word table for a tokenizer."""
+    return WordTokens(model)
 
 
 def _pieces(model: str, capacity: int) -> Callable:

@@ -139,7 +139,10 @@ class Encoder:
         return len(ids), int(ends[-1]) if len(ids) else 0, sha256(decimal).hexdigest(), sha256(decoded).hexdigest()
 
 
-encoder = lru_cache(maxsize=2)(Encoder)
+@lru_cache(maxsize=2)
+def encoder(model: bytes) -> Encoder:
+    """The worker's own encoder for a model."""
+    return Encoder(model)
 
 
 def _encoded(model: bytes, digests: bool) -> Callable:

@@ -16,6 +16,7 @@ from memberlens.sources.sinks import cut_lineage
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: The score may not rise with symbols, repeated lines or repeated words.
 DIRECTIONS = [0, 0, -1, -1, -1]
+COUNTED = ", ".join(f"{c} long" for c in ["doc_id", *COUNTS, "text_key"])
 LABELLED_ROWS = 20_000
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 KEEP_SCORE = 0.5
@@ -66,7 +67,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch.column(1)):
             columns = [pa.array(c.astype(np.int64)) for c in text_counts(part).T]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, part.n), *columns], ["doc_id", *COUNTS])
+            own = [batch.column(i).slice(part.first, part.n) for i in (0, 2)]
+            yield pa.RecordBatch.from_arrays([own[0], *columns, own[1]], ["doc_id", *COUNTS, "text_key"])
 
 
 def features(counts: np.ndarray) -> np.ndarray:
@@ -76,9 +78,9 @@ def features(counts: np.ndarray) -> np.ndarray:
 
 
 def document_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and the ``COUNTS`` of every whole text; a null text has no words."""
-    schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(_counted, schema)
+    """doc_id, the ``COUNTS`` of every whole text, and text_key (its hash); a null text has no words."""
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
+    return texts.mapInArrow(_counted, COUNTED)
 
 
 def fit_quality(counts: DataFrame, labels: DataFrame, sample: int = LABELLED_ROWS) -> Trees | None:
@@ -107,12 +109,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """Decide for every document whether it is worth keeping.
 
     ``labels`` has doc_id and quality (0 or 1) for some documents.  Returns one row per input row:
-    doc_id, the ``COUNTS``, base_failed (under 50 words, or over half of them in repeated three-word
+    doc_id, the ``COUNTS``, text_key (the text's hash), base_failed (under 50 words, or over half of them in repeated three-word
     windows), kept and score.  A document is kept if it passes those limits and the trees give good
     quality a probability of at least one half.  Without labels of both kinds, the limits alone
     decide.  A null or empty text has no words and fails.  Rows without an id and repeated rows are
     judged like any other.  Other columns are ignored.
     """
     counts = cut_lineage(document_counts(docs, id_col, text_col))
-    schema = counts.schema.simpleString()[7:-1] + ",base_failed:boolean,kept:boolean,score:double"
-    return counts.mapInArrow(_judged(fit_quality(counts, labels)), schema.replace(":", " "))
+    schema = f"{COUNTED}, base_failed boolean, kept boolean, score double"
+    return counts.mapInArrow(_judged(fit_quality(counts, labels)), schema)

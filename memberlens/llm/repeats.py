@@ -11,7 +11,7 @@ and its number of windows.  Places of one text sort by their first unit.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,11 +52,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df
 
 
-def tagged(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, tag, text): the tag tells apart different texts under one id."""
+def tagged(docs: DataFrame, id_col: str, text_col: str, carry: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, tag, text, carried): the tag tells apart different texts under one id."""
     text = F.col(text_col)
     tag = F.coalesce(F.xxhash64(text), F.lit(0)).bitwiseAND((1 << TAG_BITS) - 1)
-    return docs.select(F.col(id_col).alias("doc_id"), tag.alias("tag"), text.alias("text"))
+    return docs.select(F.col(id_col).alias("doc_id"), tag.alias("tag"), text.alias("text"), carried(carry))
+
+
+def carried(columns: Sequence[str]) -> Column:
+    """Other columns of the input in one struct, so that no name can clash with a result's."""
+    return F.struct(*[F.col(c) for c in columns] or [F.lit(None).cast("int").alias("nothing")]).alias("carried")
 
 
 def tag_of(place: str) -> Column:
@@ -104,7 +109,7 @@ def repeated_blocks(texts: DataFrame, units: Units, within: bool) -> tuple[DataF
     with a smaller id.  The second has (doc_id, place, common): the first document with this very
     block, whose anchor occurs elsewhere in other surroundings, ``common`` times in all.
     """
-    blocks = texts.where("doc_id is not null and text is not null").mapInArrow(
+    blocks = texts.where("doc_id is not null and text is not null").drop("carried").mapInArrow(
         _blocks(units), "anchor long, block long, doc_id long, place long"
     )
     anchors = blocks.groupBy("anchor").agg(F.count("*").alias("common"), *([] if within else [F.min("doc_id").alias("a"), F.max("doc_id").alias("b")]))
@@ -120,7 +125,7 @@ def with_places(texts: DataFrame, places: DataFrame, how: str, *also: str) -> Da
     entry = F.struct("place", *also)
     lists = places.withColumn("tag", tag_of("place")).groupBy("doc_id", "tag").agg(F.collect_list(entry).alias("found"))
     lists = lists.select("doc_id", "tag", *[F.col(f"found.{c}").alias(c) for c in ("place", *also)])
-    return texts.join(lists, ["doc_id", "tag"], how).select("doc_id", "tag", "text", "place", *also)
+    return texts.join(lists, ["doc_id", "tag"], how).select("doc_id", "tag", "text", "place", *also, "carried")
 
 
 def repeated_windows(windows: DataFrame, within: bool) -> DataFrame:

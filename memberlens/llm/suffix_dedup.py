@@ -9,7 +9,8 @@ between.  Suffixes that share a leaf at the full window length are copies of one
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -165,7 +166,8 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _later_copies(pa.Table.from_batches(held))
 
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without_copies(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "carried"]
     for batch in batches:
         lists, rows = batch.column(3), []
         for part in slices(batch.column(2)):
@@ -175,26 +177,35 @@ def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     rows.append((len(text), 0, 0, text.tobytes()))
                     continue
                 gone = covered(found.to_numpy(), len(text), WINDOW_BYTES)
-                rows.append((len(text), int(gone.sum()), runs(gone), text[~gone].tobytes()))
+                kept = text[~gone].tobytes()
+                kept = kept.decode("utf-8", "ignore").encode() if whole_characters else kept
+                rows.append((len(text), int(gone.sum()), runs(gone), kept))
         columns = list(zip(*rows, strict=True)) or [(), (), (), ()]
         arrays = [pa.array(x, pa.int64()) for x in columns[:3]] + [pa.array(columns[3], pa.binary())]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), *arrays, batch.column(4)], names)
 
 
-def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_strings(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    carry: Sequence[str] = (),
+    whole_characters: bool = False,
+) -> DataFrame:
     """Remove every byte inside a string of 100 bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before in the same one; occurrences may
     overlap.  Returns one row per input row: doc_id, n_bytes, n_removed, n_spans (removed stretches)
-    and kept (the bytes left, as binary, because a cut may fall inside a character).  All strings are
+    and kept (the bytes left, as binary, because a cut may fall inside a
+    character; ``whole_characters`` drops what is left of such a character).  All strings are
     judged on the input.  A null text counts as empty.  A row without an id is neither searched nor a
     source.  Rows that share an id count as one document, and repeated rows leave each other alone.
-    Other columns are ignored.
+    Only the columns named in ``carry`` are kept, unchanged, in the struct ``carried``.
 
     An anchor that occurs over ``COMMON_ANCHOR`` times could overfill a task.  The windows of
     its blocks are dealt out by their own content instead, and the first of each is found by aggregation.
     """
-    texts = tagged(docs, id_col, text_col)
+    texts = tagged(docs, id_col, text_col, carry)
     inside, rest = repeated_blocks(texts, UNITS, within=True)
     blocks = with_places(texts, rest.where(F.col("common") <= COMMON_ANCHOR), "inner").mapInArrow(
         _block_bytes, "anchor long, doc_id long, place long, block binary"
@@ -202,6 +213,9 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     few = blocks.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_groups, "doc_id long, place long")
     many = repeated_windows(windows_of(texts, rest.where(F.col("common") > COMMON_ANCHOR), UNITS), within=True)
     spans = stored(inside.union(few).union(many))
-    return with_places(texts, spans, "left").mapInArrow(
-        _without_copies, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    kind = texts.schema["carried"].dataType.simpleString()
+    found = with_places(texts, spans, "left").mapInArrow(
+        partial(_without_copies, whole_characters=whole_characters),
+        f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, carried {kind}",
     )
+    return found if carry else found.drop("carried")

@@ -21,12 +21,13 @@ from memberlens.llm.repeats import (
     repeated_blocks,
     repeated_windows,
     runs,
-    stored,
+    sweep,
     tagged,
     windows_of,
     with_places,
 )
 from memberlens.llm.textscan import slices
+from memberlens.sources.sinks import cut_lineage
 
 WINDOW_WORDS = 50
 UNITS = Units(words=True, window=WINDOW_WORDS, gram=12)
@@ -65,7 +66,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = tagged(docs, id_col, text_col)
     inside, boundary = repeated_blocks(texts, UNITS, within=False)
     windows = windows_of(texts, boundary, UNITS)
-    spans = stored(inside.union(repeated_windows(windows, within=False)))
-    return with_places(texts, spans, "left").mapInArrow(
+    spans = cut_lineage(inside.union(repeated_windows(windows, within=False)))
+    return with_places(texts, sweep(spans), "left").mapInArrow(
         _without_factors, "doc_id long, n_words long, n_removed long, n_spans long, text string"
     )

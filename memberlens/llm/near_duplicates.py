@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.llm.components import connected_components
+from memberlens.llm.repeats import sweep
 from memberlens.llm.textscan import Rolling, mix, slices
 from memberlens.sources.sinks import cut_lineage
 
@@ -133,6 +134,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = members.groupBy("band").agg(F.min("doc_id").alias("center"), F.count("*").alias("n")).where("n > 1")
     members = cut_lineage(members.join(shared, "band"))
     sets = cut_lineage(texts.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(_sets, "doc_id long, shingles array<long>"))
+    sweep(sets)
 
     centers = members.where("doc_id = center").select("band", F.col("bits").alias("center_bits"))
     near = members.where("doc_id <> center").join(centers, "band").where(_alike("bits", "center_bits"))

@@ -11,6 +11,7 @@ and its number of windows.  Places of one text sort by their first unit.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -42,12 +43,13 @@ class Units:
         return Rolling(part.rolling().ranges(start, end)), first, (start, end)
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed in the shared folder; shuffle files that nothing needs any more can then go.
+def sweep(df: DataFrame) -> DataFrame:
+    """Let Spark delete the shuffle files that only finished steps needed; returns ``df``, a stored result.
 
-    Spark deletes shuffle files when the driver's JVM collects what refers to them, so this asks it to.
+    They go when the driver's JVM collects the plans that refer to them, which it would do late by
+    itself.  Call this once no variable holds such a plan.
     """
-    df = cut_lineage(df)
+    gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
     return df
 
@@ -113,10 +115,13 @@ def repeated_blocks(texts: DataFrame, units: Units, within: bool) -> tuple[DataF
         _blocks(units), "anchor long, block long, doc_id long, place long"
     )
     anchors = blocks.groupBy("anchor").agg(F.count("*").alias("common"), *([] if within else [F.min("doc_id").alias("a"), F.max("doc_id").alias("b")]))
-    anchors = stored(anchors.where("common > 1" if within else "a < b").select("anchor", "common"))
-    found = stored(blocks.join(anchors, "anchor").select("block", "doc_id", "place", "common"))
-    first = found.groupBy("block").agg(F.min("doc_id").alias("first"))
-    status = stored(found.join(first, "block").select("doc_id", "place", "common", (F.col("doc_id") > F.col("first")).alias("later")))
+    anchors = cut_lineage(anchors.where("common > 1" if within else "a < b").select("anchor", "common"))
+    found = cut_lineage(blocks.join(sweep(anchors), "anchor").select("block", "doc_id", "place", "common"))
+    first = sweep(found).groupBy("block").agg(F.min("doc_id").alias("first"))
+    status = found.join(first, "block").select("doc_id", "place", "common", (F.col("doc_id") > F.col("first")).alias("later"))
+    status = cut_lineage(status)
+    del found, first, anchors
+    sweep(status)
     return status.where("later").select("doc_id", "place"), status.where("not later").select("doc_id", "place", "common")
 
 

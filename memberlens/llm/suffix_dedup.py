@@ -24,13 +24,14 @@ from memberlens.llm.repeats import (
     repeated_blocks,
     repeated_windows,
     runs,
-    stored,
+    sweep,
     tagged,
     unpack,
     windows_of,
     with_places,
 )
 from memberlens.llm.textscan import sliding_argmin, slices
+from memberlens.sources.sinks import cut_lineage
 
 WINDOW_BYTES = 100
 UNITS = Units(words=False, window=WINDOW_BYTES, gram=28)
@@ -212,9 +213,9 @@ def remove_repeated_strings(
     )
     few = blocks.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted_groups, "doc_id long, place long")
     many = repeated_windows(windows_of(texts, rest.where(F.col("common") > COMMON_ANCHOR), UNITS), within=True)
-    spans = stored(inside.union(few).union(many))
+    spans = cut_lineage(inside.union(few).union(many))
     kind = texts.schema["carried"].dataType.simpleString()
-    found = with_places(texts, spans, "left").mapInArrow(
+    found = with_places(texts, sweep(spans), "left").mapInArrow(
         partial(_without_copies, whole_characters=whole_characters),
         f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, carried {kind}",
     )

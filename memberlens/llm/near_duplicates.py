@@ -5,8 +5,9 @@
 2. Each class has ``BANDS * ROWS`` minima under universal hash functions.  Classes that agree on
    all rows of a band share a bucket.  Every member is compared with the bucket's smallest id.
    Members that are still in another component than the rest are then compared with the whole bucket.
-3. One bit of each minimum, packed into a signature, drops most unlike pairs inside the join;
-   the full sets of the rest decide.
+3. A signature drops nearly all unlike pairs inside the join; the full sets of the rest decide.  It
+   has one bit of each minimum, and the parities of the shingles that fall into each of ``PARITIES``
+   cells.  Two sets differ in at least as many shingles as in parities, so these drop no true pair.
 
 Two texts of similarity 0.85 miss each other in all bands with a probability below one in a million.
 """
@@ -29,7 +30,8 @@ from memberlens.sources.sinks import cut_lineage
 SHINGLE_WORDS = 5
 BANDS, ROWS = 26, 5
 SIMILARITY_PERCENT = 85
-SIGNATURE_WORDS = -(-BANDS * ROWS // 64)
+MINIMUM_WORDS = -(-BANDS * ROWS // 64)
+PARITIES = 512
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -74,8 +76,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             minima = _minima(shingles)
             rows = mix(minima.astype(np.uint64)).reshape(BANDS, ROWS)
             bands.append(mix((rows * weights).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-            packed = np.zeros(SIGNATURE_WORDS * 64, bool)
+            packed = np.zeros(MINIMUM_WORDS * 64 + PARITIES, bool)
             packed[: BANDS * ROWS] = rows.ravel() & np.uint64(1)
+            packed[-PARITIES:] = np.bincount((spread % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
             bits.append(np.packbits(packed).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [
@@ -95,20 +98,33 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc_id", "shingles"])
 
 
-def _alike(a: str, b: str) -> Column:
-    """Whether two signatures differ in no more bits than texts at the threshold may (five deviations)."""
+def _alike() -> Column:
+    """Whether the signatures of u and v allow a link.
+
+    The minima may differ in no more bits than at the threshold, with a margin of five deviations.
+    """
     k, odds = BANDS * ROWS, (1 - SIMILARITY_PERCENT / 100) / 2
-    most = k * odds + 5 * (k * odds * (1 - odds)) ** 0.5
-    bits = [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SIGNATURE_WORDS)]
-    return reduce(lambda x, y: x + y, bits) <= F.lit(int(most))
+    most = int(k * odds + 5 * (k * odds * (1 - odds)) ** 0.5)
+    bits = [F.bit_count(F.col("u_bits")[i].bitwiseXOR(F.col("v_bits")[i])) for i in range(MINIMUM_WORDS + PARITIES // 64)]
+    minima, parities = (reduce(lambda x, y: x + y, b) for b in (bits[:MINIMUM_WORDS], bits[MINIMUM_WORDS:]))
+    differing = (100 - SIMILARITY_PERCENT) * (F.col("u_size") + F.col("v_size"))
+    return (minima <= most) & ((100 + SIMILARITY_PERCENT) * parities <= differing)
+
+
+def _named(signatures: DataFrame, end: str) -> DataFrame:
+    return signatures.select(*[F.col(c).alias(f"{end}_{n}" if n else end) for c, n in (("doc_id", ""), ("n_shingles", "size"), ("bits", "bits"))])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (u, v) whose full shingle sets are similar enough."""
-    one = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
+    pairs = cut_lineage(pairs)
+    ids = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
+    sets = cut_lineage(texts.join(ids, "doc_id").mapInArrow(_sets, "doc_id long, shingles array<long>"))
+    one = sweep(sets).select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
     two = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"))
     both = pairs.join(one, "u").join(two, "v").withColumn("common", F.size(F.array_intersect("a", "b")))
-    return both.where(100 * F.col("common") >= SIMILARITY_PERCENT * (F.size("a") + F.size("b") - F.col("common"))).select("u", "v")
+    alike = 100 * F.col("common") >= SIMILARITY_PERCENT * (F.size("a") + F.size("b") - F.col("common"))
+    return cut_lineage(both.where(alike).select("u", "v"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,39 +143,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = (
         signed.where("set_key is not null and doc_id is not null")
         .groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "bands", "bits")).alias("first"))
+        .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "bits")).alias("first"))
         .select("set_key", "first.*")
     )
-    members = classes.select("doc_id", "bits", F.explode("bands").alias("band"))
+    classes = cut_lineage(classes)
+    members = classes.select("doc_id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("doc_id").alias("center"), F.count("*").alias("n")).where("n > 1")
     members = cut_lineage(members.join(shared, "band"))
-    sets = cut_lineage(texts.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(_sets, "doc_id long, shingles array<long>"))
-    sweep(sets)
-
-    centers = members.where("doc_id = center").select("band", F.col("bits").alias("center_bits"))
-    near = members.where("doc_id <> center").join(centers, "band").where(_alike("bits", "center_bits"))
-    links = cut_lineage(_confirmed(near.select(F.col("doc_id").alias("u"), F.col("center").alias("v")).distinct(), sets))
+    near = members.where("doc_id <> center").select(F.col("doc_id").alias("u"), F.col("center").alias("v")).distinct()
+    near = near.join(_named(classes, "u"), "u").join(_named(classes, "v"), "v").where(_alike()).select("u", "v")
+    links = _confirmed(near, texts)
 
     # A member that is linked with its bucket's center, if only through others, needs no more checks there.
     grouped = connected_components(links)
     placed = members.where("n > 2").join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", "center", "bits", F.coalesce("component", "doc_id").alias("component")
+        "band", "doc_id", "center", F.coalesce("component", "doc_id").alias("component")
     )
     main = placed.where("doc_id = center").select("band", F.col("component").alias("main"))
-    rest = placed.where("doc_id <> center").join(main, "band")
-    apart = rest.where("component <> main").select(
-        "band", F.col("doc_id").alias("u"), F.col("bits").alias("u_bits"), F.col("component").alias("u_component")
-    )
-    more = (
-        apart.join(rest, "band")
-        .where((F.col("component") != F.col("u_component")) & _alike("bits", "u_bits"))
-        .where((F.col("component") == F.col("main")) | (F.col("u") < F.col("doc_id")))
-        .select("u", F.col("doc_id").alias("v"))
-        .distinct()
-    )
-    more = cut_lineage(_confirmed(more, sets))
-    if not more.isEmpty():
-        grouped = connected_components(links.union(more))
+    placed = cut_lineage(placed.where("doc_id <> center").join(main, "band"))
+    apart = placed.where("component <> main").select("band", F.col("doc_id").alias("u"), F.col("component").alias("u_component"))
+    rest = placed.select("band", F.col("doc_id").alias("v"), "component", "main").join(apart.select("band").distinct(), "band", "left_semi")
+    apart, rest = apart.join(_named(classes, "u"), "u"), rest.join(_named(classes, "v"), "v")
+    other = (F.col("component") != F.col("u_component")) & ((F.col("component") == F.col("main")) | (F.col("u") < F.col("v")))
+    more = cut_lineage(apart.join(rest, "band").where(other & _alike()).select("u", "v").distinct())
+    if not sweep(more).isEmpty():
+        grouped = connected_components(links.union(_confirmed(more, texts)))
 
     place = classes.select("set_key", F.col("doc_id").alias("node")).join(grouped, "node", "left")
     place = place.select("set_key", F.coalesce("component", "node").alias("component"))

@@ -101,11 +101,6 @@ def parse_styled(text: Column, styles=STYLES, style: Column | None = None) -> Co
     return F.when(s < 60, ts)
 
 
-def parse_exact(text: Column, style: str) -> Column:
-    """Parse ``text`` in exactly one named style (NULL if it does not read so)."""
-    return parse_styled(text, tuple(s for s in STYLES if s[0] == style))
-
-
 def weekday_number(ts: Column) -> Column:
     """Weekday 1 (Monday) to 7 (Sunday)."""
     return F.weekday(ts) + 1

@@ -49,6 +49,11 @@ def week_start(ts: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def seconds_between(start: str, end: str) -> Column:
+    """Seconds from one wall-clock time column to another (no time zone involved)."""
+    return (F.col(end) - F.col(start)).cast("interval second").cast("bigint")
+
+
 def one_row(*frames: DataFrame) -> DataFrame:
     """Put the columns of several one-row aggregates side by side, without a join.
 
@@ -61,27 +66,6 @@ def one_row(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in stacked.columns])
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (from file sizes and projections).
-
-    This is the estimate Spark compares with ``spark.sql.autoBroadcastJoinThreshold``; it
-    needs no job.
-    """
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size if isinstance(size, int) else int(size.toString())
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = 32 * 1024 * 1024) -> DataFrame:
-    """``df`` marked for broadcast when its estimated size is at most ``max_bytes``.
-
-    Meant for small dimension tables; a larger table is left unmarked and joins by a
-    shuffle (adaptive execution can still split a skewed key there).
-    """
-    if estimated_bytes(df) <= max_bytes:
-        return F.broadcast(df)
-    return df
-
-
 def trimmed_lower(col: str) -> Column:
     """Text with leading and trailing white space removed, in lower case."""
     return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))

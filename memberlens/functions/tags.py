@@ -57,6 +57,8 @@ for _column, (_camel, _kind) in FIELDS.items():
     FIELD_NAMES[_camel] = _column
 
 _INT_RE = re.compile(r"-?[0-9]+")
+# Most digits before and after the point that a money value may have to be compared exactly.
+MONEY_DIGITS, MONEY_DECIMALS = 26, 10
 _DEC_RE = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 _DATE_RE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 _INT_BOUNDS = {"int": 2**31, "long": 2**63}
@@ -84,7 +86,10 @@ def convert_value(kind: str, text: Any):
         return value
     if base == "decimal":
         if not _DEC_RE.fullmatch(text):
-            raise ValueError(f"not a number: {text!r}")
+            raise ValueError(f"not a number: {text[:60]!r}")
+        whole, _, part = text.lstrip("+-").partition(".")
+        if len(whole.lstrip("0")) > MONEY_DIGITS or len(part) > MONEY_DECIMALS:
+            raise ValueError(f"number out of range: {text[:60]!r}")
         return _decimal.Decimal(text)
     if base == "date":
         if not _DATE_RE.fullmatch(text):
@@ -196,15 +201,16 @@ class Tag:
         """The tag's test as a never-NULL boolean Column (NULL fields fail).
 
         On the profile column itself the Column is built from :meth:`test_sql` in one
-        call, which keeps building large tag catalogs cheap on the driver.
+        call, which keeps building large tag catalogs cheap on the driver.  Text values are
+        always passed as typed literals, because Spark would expand ``${...}`` inside SQL text.
         """
-        if column is None:
+        if column is None and self.kind.rstrip("[]") != "string":
             return F.expr(self.test_sql())
         return F.coalesce(self.raw_test(column), F.lit(False))
 
     def holds(self, column: Column | None = None) -> Column:
         """Whether a member carries the tag: the test, negated for ``notMatch``."""
-        if column is None:
+        if column is None and self.kind.rstrip("[]") != "string":
             sql = self.test_sql()
             return F.expr(f"NOT {sql}" if self.type == "notMatch" else sql)
         return ~self.test(column) if self.type == "notMatch" else self.test(column)
@@ -253,8 +259,10 @@ def parse_request(body: Any) -> RequestCheck:
         return RequestCheck(False, None, "empty body")
     try:
         doc = json.loads(body)
+    except RecursionError:
+        return RequestCheck(False, None, "malformed JSON: nested too deeply")
     except ValueError as exc:
-        return RequestCheck(False, None, f"malformed JSON: {exc.msg}")
+        return RequestCheck(False, None, f"malformed JSON: {getattr(exc, 'msg', 'number out of range')}")
     if not isinstance(doc, dict):
         return RequestCheck(False, None, "body is not a JSON object")
     selected = doc.get("selectedTags")

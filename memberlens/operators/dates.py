@@ -30,7 +30,7 @@ def normalize_dates(
         "style",
         (F.col("style").isNotNull() & F.col("ts").isNotNull()).alias("is_date"),
         "ts",
-        F.date_format("ts", out_style).alias("text"),
+        (F.substring(F.col("ts").cast("string"), 1, 19) if out_style == OUT_STYLE else F.date_format("ts", out_style)).alias("text"),
     )
 
 
@@ -54,8 +54,8 @@ def calendar_features(df: DataFrame, col: str, key: str = "id", since="2019-11-3
         F.hour(t).alias("hour"),
         F.minute(t).alias("minute"),
         F.second(t).alias("second"),
-        F.date_format(t, "yyyy-MM-dd").alias("date_text"),
-        F.date_format(t, "HH:mm:ss").alias("time_text"),
+        F.substring(t.cast("string"), 1, 10).alias("date_text"),
+        F.substring(t.cast("string"), 12, 8).alias("time_text"),
         D.weekday_number(t).alias("weekday"),
         D.weekday_name(t, D.WEEKDAY_CN).alias("weekday_cn"),
         D.weekday_name(t, D.WEEKDAY_EN).alias("weekday_en"),

@@ -28,9 +28,9 @@ from memberlens.sources.sinks import cut_lineage
 FEATURES = (
     "orders",
     "log_spend",
-    "recency_days",
+    "log_recency",
     "has_ordered",
-    "tenure_days",
+    "log_tenure",
     "coupons",
     "has_free_coupon",
     "log_topup",
@@ -66,16 +66,13 @@ def tables_before(tables: dict[str, DataFrame], cutoff) -> dict[str, DataFrame]:
 def member_features(profiles: DataFrame, as_of) -> DataFrame:
     """``member_id`` plus the numeric model features of ``FEATURES`` for every profile."""
     day = date_lit(as_of)
-    cap = 3650
     return profiles.select(
         "member_id",
         F.coalesce(F.col("order_count"), F.lit(0)).cast("double").alias("orders"),
         F.log1p(F.coalesce(F.col("order_money"), F.lit(0)).cast("double")).alias("log_spend"),
-        F.least(F.coalesce(F.datediff(day, "order_time"), F.lit(cap)), F.lit(cap)).cast("double").alias("recency_days"),
+        F.log1p(F.greatest(F.datediff(day, "order_time"), F.lit(0)).cast("double")).alias("log_recency"),
         F.col("order_count").isNotNull().cast("double").alias("has_ordered"),
-        F.greatest(F.least(F.coalesce(F.datediff(day, "reg_time"), F.lit(0)), F.lit(cap)), F.lit(0))
-        .cast("double")
-        .alias("tenure_days"),
+        F.log1p(F.greatest(F.datediff(day, "reg_time"), F.lit(0)).cast("double")).alias("log_tenure"),
         F.coalesce(F.size("coupon_times"), F.lit(0)).cast("double").alias("coupons"),
         F.col("free_coupon_time").isNotNull().cast("double").alias("has_free_coupon"),
         F.log1p(F.coalesce(F.col("charge_money"), F.lit(0)).cast("double")).alias("log_topup"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from memberlens import config
-from memberlens.functions.frames import broadcast_if_small
+from memberlens.functions.frames import seconds_between
 
 PROFILE_COLUMNS = (
     "member_id",
@@ -129,57 +129,6 @@ def order_features_line_grain(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def free_coupon_date(grants: DataFrame) -> DataFrame:
-    """Earliest day each member got the first-order-free coupon, on any channel."""
-    return (
-        grants.where((F.col("coupon_id") == config.FREE_COUPON_ID) & F.col("member_id").isNotNull())
-        .groupBy("member_id")
-        .agg(F.min(F.to_date("create_time")).alias("free_coupon_time"))
-    )
-
-
-def coupon_dates(grants: DataFrame) -> DataFrame:
-    """Ascending grant days of every other coupon, one entry per grant (repeats kept)."""
-    per_day = (
-        grants.where(
-            F.col("coupon_id").isNotNull()
-            & (F.col("coupon_id") != config.FREE_COUPON_ID)
-            & F.col("member_id").isNotNull()
-        )
-        .groupBy("member_id", F.to_date("create_time").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_day.groupBy("member_id").agg(
-        F.flatten(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct("day", "n"))),
-                lambda x: F.array_repeat(x["day"], x["n"].cast("int")),
-            )
-        ).alias("coupon_times")
-    )
-
-
-def topup_amount(grants: DataFrame, coupons: DataFrame) -> DataFrame:
-    """Sum of half the face value over each member's top-up grants of known, priced coupons.
-
-    ``coupons`` is a small dimension, broadcast after a check of its estimated size; a large
-    coupon table would fall back to a shuffle join.
-    """
-    prices = broadcast_if_small(
-        coupons.where(F.col("id").isNotNull() & F.col("coupon_price").isNotNull()).select(
-            F.col("id").alias("coupon_id"),
-            (F.col("coupon_price") * F.lit(0.5)).cast(T.DecimalType(18, 3)).alias("half_price"),
-        )
-    )
-    return (
-        grants.where((F.col("coupon_channel") == config.GRANT_TOPUP) & F.col("member_id").isNotNull())
-        .select("member_id", "coupon_id")
-        .join(prices, "coupon_id")
-        .groupBy("member_id")
-        .agg(F.sum("half_price").cast(TOPUP_SUM).alias("charge_money"))
-    )
-
-
 def delivery_duration(deliveries: DataFrame) -> DataFrame:
     """Seconds from the latest pick-up to the latest arrival, over deliveries with both times.
 
@@ -194,7 +143,7 @@ def delivery_duration(deliveries: DataFrame) -> DataFrame:
         .agg(F.max("pick_time").alias("last_pick"), F.max("arrive_time").alias("last_arrive"))
         .select(
             "member_id",
-            F.timestamp_diff("SECOND", "last_pick", "last_arrive").cast("bigint").alias("over_time"),
+            seconds_between("last_pick", "last_arrive").alias("over_time"),
         )
     )
 
@@ -213,16 +162,13 @@ def grant_features(grants: DataFrame, coupons: DataFrame) -> DataFrame:
 
     Grants are first reduced to ``(member, day, coupon, channel)`` counts, with the
     top-up value of the known, priced coupons summed alongside.  The coupon table is a
-    small dimension: it is broadcast after a check of its estimated size, so a coupon held
-    by a large share of the grants never skews a join task; the second aggregation per
+    small dimension, which Spark broadcasts by its own size check; the second aggregation per
     member then builds the three features.  The collected day list is bounded by the
     number of distinct grant days and coupons, not by the number of grants.
     """
-    prices = broadcast_if_small(
-        coupons.where(F.col("id").isNotNull() & F.col("coupon_price").isNotNull()).select(
-            F.col("id").alias("coupon_id"),
-            (F.col("coupon_price") * F.lit(0.5)).cast(T.DecimalType(18, 3)).alias("half_price"),
-        )
+    prices = coupons.where(F.col("id").isNotNull() & F.col("coupon_price").isNotNull()).select(
+        F.col("id").alias("coupon_id"),
+        (F.col("coupon_price") * F.lit(0.5)).cast(T.DecimalType(18, 3)).alias("half_price"),
     )
     per_day = (
         grants.where(F.col("member_id").isNotNull())

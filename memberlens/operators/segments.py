@@ -2,10 +2,9 @@
 
 A saved request is a small definition, like the text of a query.  Requests are checked
 in a Spark job (:func:`validate_requests`); only the converted tags of the valid ones are
-read back to build Column predicates, and their number is checked against
-``max_requests`` so that a runaway request table cannot swamp the driver.  All requests
-of a chunk are then evaluated in **one** scan of the profiles: each profile row yields an
-array of the requests it matches, which is exploded.  There is no join between requests
+read back to build Column predicates.  All requests are then evaluated in **one** scan of
+the profiles, however many they are: each profile row yields an array of the requests it
+matches, which is exploded.  There is no join between requests
 and members and no per-request scan.
 """
 
@@ -27,7 +26,6 @@ from memberlens.functions.tags import (
     segment_condition,
     segment_filter,
 )
-from memberlens.sources.sinks import cut_lineage
 
 VALIDATION_SCHEMA = T.StructType(
     [
@@ -39,9 +37,6 @@ VALIDATION_SCHEMA = T.StructType(
     ]
 )
 
-# Requests evaluated together in one profile scan.
-REQUESTS_PER_SCAN = 64
-
 
 def _as_tags(tags) -> list:
     """Tags given as a list of :class:`Tag`, or as a request body (JSON text)."""
@@ -100,32 +95,15 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "body").mapInPandas(_check_batches, VALIDATION_SCHEMA)
 
 
-def compiled_requests(validated: DataFrame, max_requests: int = 100_000) -> list[tuple[int, list[Tag]]]:
+def compiled_requests(validated: DataFrame) -> list[tuple[int, list[Tag]]]:
     """Read the converted tags of the valid requests, in request id order."""
-    valid = validated.where("valid").select("request_id", "tags")
-    rows = valid.orderBy("request_id").limit(max_requests + 1).collect()
-    if len(rows) > max_requests:
-        raise ValueError(f"more than {max_requests} valid audience requests")
+    rows = validated.where("valid").select("request_id", "tags").orderBy("request_id").collect()
     return [(r["request_id"], [Tag.from_json(d) for d in json.loads(r["tags"])]) for r in rows]
 
 
-def _chunks(items, size):
-    for i in range(0, len(items), size):
-        yield items[i : i + size]
-
-
-def _for_scans(profiles: DataFrame, scans: int) -> DataFrame:
-    """``profiles`` ready to be scanned ``scans`` times.
-
-    When more than one scan is needed, the profiles are written once as a checkpoint in
-    the shared folder, so every scan reads that instead of recomputing the plan.
-    """
-    return cut_lineage(profiles) if scans > 1 else profiles
-
-
-def _match_array(chunk) -> Column:
+def _match_array(compiled) -> Column:
     elems = []
-    for rid, tags in chunk:
+    for rid, tags in compiled:
         elems.append(
             F.when(
                 segment_condition(tags),
@@ -139,25 +117,15 @@ def match_requests(profiles: DataFrame, compiled, extra: list[str] | None = None
     """``request_id, member_id, matched_tags`` (plus ``extra`` profile columns) for every match."""
     extra = list(extra or [])
     compiled = list(compiled)
-    profiles = _for_scans(profiles, -(-len(compiled) // REQUESTS_PER_SCAN))
-    parts = []
-    for chunk in _chunks(compiled, REQUESTS_PER_SCAN):
-        parts.append(
-            profiles.select("member_id", *extra, F.explode(_match_array(chunk)).alias("m")).select(
-                "m.request_id", "member_id", "m.matched_tags", *extra
-            )
-        )
-    if not parts:
+    if not compiled:
         schema = "request_id bigint, member_id bigint, matched_tags int"
-        spark = profiles.sparkSession
-        empty = spark.createDataFrame([], schema)
+        empty = profiles.sparkSession.createDataFrame([], schema)
         for c in extra:
             empty = empty.withColumn(c, F.lit(None).cast(profiles.schema[c].dataType))
         return empty
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return profiles.select("member_id", *extra, F.explode(_match_array(compiled)).alias("m")).select(
+        "m.request_id", "member_id", "m.matched_tags", *extra
+    )
 
 
 def segment_all_members(profiles: DataFrame, requests: DataFrame) -> DataFrame:
@@ -189,21 +157,13 @@ def export_audience(profiles: DataFrame, requests: DataFrame, limit: int = confi
 
 
 def audience_sizes(profiles: DataFrame, compiled) -> DataFrame:
-    """``request_id, audience``: members matched per request, counted in one aggregate per scan."""
+    """``request_id, audience``: members matched per request, counted in one aggregate."""
     compiled = list(compiled)
-    profiles = _for_scans(profiles, -(-len(compiled) // REQUESTS_PER_SCAN))
-    parts = []
-    for chunk in _chunks(compiled, REQUESTS_PER_SCAN):
-        aggs = [F.count_if(segment_condition(tags)).alias(f"r{i}") for i, (_, tags) in enumerate(chunk)]
-        counts = profiles.agg(*aggs)
-        stack = ", ".join(f"cast({rid} as bigint), r{i}" for i, (rid, _) in enumerate(chunk))
-        parts.append(counts.selectExpr(f"stack({len(chunk)}, {stack}) as (request_id, audience)"))
-    if not parts:
+    if not compiled:
         return profiles.sparkSession.createDataFrame([], "request_id bigint, audience bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = profiles.agg(*[F.count_if(segment_condition(tags)).alias(f"r{i}") for i, (_, tags) in enumerate(compiled)])
+    stack = ", ".join(f"cast({rid} as bigint), r{i}" for i, (rid, _) in enumerate(compiled))
+    return counts.selectExpr(f"stack({len(compiled)}, {stack}) as (request_id, audience)")
 
 
 def request_validation(profiles: DataFrame, requests: DataFrame) -> DataFrame:
@@ -225,9 +185,7 @@ def audience_overlap(profiles: DataFrame, requests: DataFrame) -> DataFrame:
 
     Each member carries a 0/1 vector of the requests it matches.  Exploding the member
     once per request ``a`` it matches and summing the vector gives row ``a`` of the overlap
-    matrix, without emitting member pairs or request pairs per member.  The matrix is
-    built in column blocks of ``REQUESTS_PER_SCAN`` requests (one profile scan each), so
-    the number of sums per aggregate stays fixed however many requests are saved.
+    matrix, without emitting member pairs or request pairs per member.
     """
     compiled = compiled_requests(validate_requests(requests))
     spark = profiles.sparkSession
@@ -236,23 +194,16 @@ def audience_overlap(profiles: DataFrame, requests: DataFrame) -> DataFrame:
         schema = "request_a bigint, request_b bigint, size_a bigint, size_b bigint, shared bigint"
         return spark.createDataFrame([], schema)
     ids = [rid for rid, _ in compiled]
-    profiles = _for_scans(profiles, -(-n // REQUESTS_PER_SCAN))
     conds = [segment_condition(tags) for _, tags in compiled]
     held = F.array_compact(F.array(*[F.when(c, F.lit(i)) for i, c in enumerate(conds)]))
-    blocks = []
-    for start in range(0, n, REQUESTS_PER_SCAN):
-        cols = list(range(start, min(n, start + REQUESTS_PER_SCAN)))
-        flags = profiles.select(held.alias("held"), *[conds[b].cast("int").alias(f"f{b}") for b in cols])
-        sums = (
-            flags.select(F.explode("held").alias("a"), *[f"f{b}" for b in cols])
-            .groupBy("a")
-            .agg(*[F.sum(f"f{b}").alias(f"s{b}") for b in cols])
-        )
-        pieces = ", ".join(f"{b}, s{b}" for b in cols)
-        blocks.append(sums.selectExpr("a", f"stack({len(cols)}, {pieces}) as (b, shared)"))
-    cells = blocks[0]
-    for blk in blocks[1:]:
-        cells = cells.unionByName(blk)
+    flags = profiles.select(held.alias("held"), *[c.cast("int").alias(f"f{b}") for b, c in enumerate(conds)])
+    sums = (
+        flags.select(F.explode("held").alias("a"), *[f"f{b}" for b in range(n)])
+        .groupBy("a")
+        .agg(*[F.sum(f"f{b}").alias(f"s{b}") for b in range(n)])
+    )
+    pieces = ", ".join(f"{b}, s{b}" for b in range(n))
+    cells = sums.selectExpr("a", f"stack({n}, {pieces}) as (b, shared)")
     cells = cells.select(F.col("a").cast("int"), F.col("b").cast("int"), F.col("shared").cast("bigint"))
     # Every ordered pair of request indexes, so that empty audiences still get their pairs.
     index = spark.range(n).select(F.col("id").cast("int").alias("i"))

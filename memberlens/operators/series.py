@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from memberlens import config
-from memberlens.functions.frames import date_lit, day_start, week_start
+from memberlens.functions.frames import date_lit, day_start, seconds_between, week_start
 from memberlens.operators.profiles import MONEY_SUM, distinct_orders
 
 
@@ -495,7 +495,7 @@ def delivery_time_report(deliveries: DataFrame) -> DataFrame:
     per delivery; ``clock_errors`` counts arrivals recorded before the pick-up (left out
     of the average and the over-threshold counts).  One partial aggregation per day.
     """
-    secs = F.timestamp_diff("SECOND", "pick_time", "arrive_time")
+    secs = seconds_between("pick_time", "arrive_time")
     ok = F.col("arrive_time").isNotNull() & (F.col("arrive_time") >= F.col("pick_time"))
     return (
         deliveries.where(F.col("pick_time").isNotNull())

@@ -11,6 +11,7 @@ Run one from the command line with ``python -m memberlens.plans.cli``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,9 @@ from memberlens.sources.tables import PROFILE_SOURCES, load_table, load_tables,
 AS_OF = config.SHOP_DAY
 
 
-def _target(spark: SparkSession, target: str | None, name: str) -> str:
-    return target or sinks.shared_dir(spark, name)
+def _target(spark: SparkSession, target: str | None, name: str, source: str) -> str:
+    """``target``, or a default folder of the job's own for each source."""
+    return target or sinks.shared_dir(spark, name, hashlib.sha1(source.encode()).hexdigest()[:12])
 
 
 def profiles_from(spark: SparkSession, source: str, profiles: str | None = None) -> DataFrame:
@@ -58,7 +60,7 @@ def repeat_buyers_following_account(spark: SparkSession, source: str) -> DataFra
 
 def build_member_profiles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build one profile per member and store it keyed by member id, replacing earlier runs."""
-    path = _target(spark, target, "profiles")
+    path = _target(spark, target, "profiles", source)
     store.store_profiles(load_tables(spark, source, PROFILE_SOURCES), path)
     return store.read_stored(spark, path)
 
@@ -66,7 +68,7 @@ def build_member_profiles(spark: SparkSession, source: str, target: str | None =
 def refresh_member_profiles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Bring a stored profile table up to date, rewriting only member buckets that changed."""
     tables = load_tables(spark, source, PROFILE_SOURCES)
-    return store.refresh_profiles(spark, tables, _target(spark, target, "profiles"))
+    return store.refresh_profiles(spark, tables, _target(spark, target, "profiles", source))
 
 
 def order_features_line_grain(spark: SparkSession, source: str) -> DataFrame:
@@ -88,7 +90,7 @@ def churn_risk_members(spark: SparkSession, source: str, as_of=AS_OF) -> DataFra
 
 def clean_member_orders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the order table with one row per order id, replacing the previous run."""
-    path = _target(spark, target, "member_orders_clean")
+    path = _target(spark, target, "member_orders_clean", source)
     sinks.write_table(P.distinct_orders(load_table(spark, "member_orders", source)), path, sort_by=["order_id"])
     return sinks.read_table(spark, path)
 
@@ -100,7 +102,7 @@ def profile_search_documents(
     profiles = profiles_from(spark, source, profiles)
     doc = F.to_json(F.struct(*[F.col(c).alias(FIELDS[c][0]) for c in P.PROFILE_COLUMNS]))
     docs = profiles.select(F.col("member_id").alias("doc_id"), doc.alias("doc"))
-    path = _target(spark, target, "profile_documents")
+    path = _target(spark, target, "profile_documents", source)
     sinks.write_table(docs, path, sort_by=["doc_id"])
     return sinks.read_table(spark, path)
 
@@ -173,15 +175,19 @@ def export_audience(
     """Export the best 1,000 members of every valid request as download files.
 
     Stores the ranked rows under ``<target>/ranked``, one CRLF text file per request under
-    ``<target>/files/request_id=<id>/`` and the rejected requests with their reason under
+    ``<target>/files/request_id=<id>/`` (an empty one if nobody matches) and the rejected requests with their reason under
     ``<target>/rejected``; returns the ranked rows.
     """
-    base = _target(spark, target, "audience_export")
+    base = _target(spark, target, "audience_export", source)
     requests = _requests(spark, source)
     ranked = S.export_audience(profiles_from(spark, source, profiles), requests)
     sinks.write_table(ranked, os.path.join(base, "ranked"))
     stored = sinks.read_table(spark, os.path.join(base, "ranked"))
-    sinks.write_audience_files(stored, os.path.join(base, "files"))
+    files = os.path.join(base, "files")
+    sinks.write_audience_files(stored, files)
+    valid = S.validate_requests(requests).where("valid").select("request_id").distinct()
+    nobody = valid.join(stored.select("request_id"), "request_id", "left_anti").collect()
+    sinks.write_empty_files(spark, [f"{files}/request_id={r.request_id}/part-empty.txt" for r in nobody])
     sinks.write_table(S.rejected_requests(requests), os.path.join(base, "rejected"))
     return stored
 
@@ -215,7 +221,7 @@ def member_overview_report(spark: SparkSession, source: str, target: str | None
         load_table(spark, "member_orders", source),
         load_table(spark, "coupon_grants", source),
     )
-    path = _target(spark, target, "member_overview")
+    path = _target(spark, target, "member_overview", source)
     sinks.write_json_records(report.coalesce(1), path)
     return report
 
@@ -259,7 +265,7 @@ def coupon_expiry_reminders(
 ) -> DataFrame:
     """Recent grants per issue day, free coupons and others apart; stored as JSON per kind."""
     reminders = T.coupon_expiry_reminders(load_table(spark, "coupon_grants", source), as_of)
-    path = _target(spark, target, "coupon_reminders")
+    path = _target(spark, target, "coupon_reminders", source)
     reminders.write.mode("overwrite").partitionBy("kind").json(path)
     return reminders
 
@@ -384,7 +390,7 @@ def approx_hot_terms(spark: SparkSession, source: str) -> DataFrame:
 def parse_search_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Typed search-log rows; lines too short to carry a term go to ``<target>/quarantine``."""
     log = _log(spark, source)
-    sinks.write_table(H.short_lines(log), os.path.join(_target(spark, target, "search_log"), "quarantine"))
+    sinks.write_table(H.short_lines(log), os.path.join(_target(spark, target, "search_log", source), "quarantine"))
     return H.parse_search_log(log)
 
 

@@ -86,16 +86,6 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
-def write_profiles(df: DataFrame, target: str, fmt: str = "parquet", **options: str) -> None:
-    """Store member profiles keyed by ``member_id``, replacing earlier runs.
-
-    For a search-index format (for example ``fmt="es"`` with its connector installed),
-    pass ``**{"es.mapping.id": "member_id"}`` so that documents are keyed by member and
-    a rerun replaces them instead of adding copies.
-    """
-    write_table(df, target, fmt=fmt, sort_by=["member_id"], **options)
-
-
 def read_profiles(spark: SparkSession, target: str, fields: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Scan stored profiles, returning only ``fields`` when given.
 
@@ -136,3 +126,10 @@ def write_audience_files(lines: DataFrame, path: str) -> None:
         .partitionBy("request_id")
         .text(path)
     )
+
+
+def write_empty_files(spark: SparkSession, paths: list[str]) -> None:
+    """Create an empty file at each of ``paths``, on any configured file system."""
+    for path in paths:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target).close()

@@ -27,6 +27,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from memberlens.sources import sinks
 from memberlens.sources.tables import SCHEMAS, table_path
@@ -80,12 +81,22 @@ def land(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> None:
     overwrite_partitions(batch.withColumn("batch", F.lit(batch_id)), path, [*keys, "batch"])
 
 
+def _landed_schema(name: str, keys: list[str]) -> StructType:
+    """Columns of landed rows; declared, because a table may have landed without any row yet."""
+    kinds = {"day": DateType(), "bucket": IntegerType()}
+    return StructType([*SCHEMAS[name].fields, *[StructField(k, kinds[k]) for k in keys]])
+
+
+def no_rows(spark: SparkSession, name: str, key: str) -> DataFrame:
+    """Table ``name`` with its key column, before any row has landed."""
+    return spark.createDataFrame([], _landed_schema(name, [key]))
+
+
 def landed(spark: SparkSession, path: str, name: str, keys: list[str]) -> DataFrame | None:
     """All landed rows of table ``name`` with their key columns, or None if none landed yet."""
     if not exists(spark, path):
         return None
-    df = spark.read.parquet(path)
-    return df.select(*SCHEMAS[name].fieldNames(), *keys)
+    return spark.read.schema(_landed_schema(name, keys)).parquet(path)
 
 
 def landed_for(spark: SparkSession, path: str, name: str, key: str, values) -> DataFrame | None:
@@ -99,8 +110,7 @@ def landed_for(spark: SparkSession, path: str, name: str, key: str, values) -> D
     paths = [p for p in paths if exists(spark, p)]
     if not paths:
         return None
-    df = spark.read.option("basePath", path).parquet(*paths)
-    return df.select(*SCHEMAS[name].fieldNames(), key)
+    return spark.read.schema(_landed_schema(name, [key])).option("basePath", path).parquet(*paths)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

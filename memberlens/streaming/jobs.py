@@ -56,6 +56,8 @@ def stream_daily_orders(
             I.overwrite_partitions(T.daily_order_totals(rows), result, ["day"])
 
     I.run(stream, handle, os.path.join(base, "checkpoint"), interval)
+    if not I.exists(spark, result):
+        return T.daily_order_totals(I.no_rows(spark, "member_orders", "day")).select("day", "order_count", "gmv", "paid")
     return spark.read.parquet(result).select("day", "order_count", "gmv", "paid")
 
 
@@ -99,7 +101,7 @@ def _behavior_days(spark, source, target, files_per_batch, name, compute, interv
             I.overwrite_partitions(compute(rows), result, ["day"])
 
     I.run(stream, handle, os.path.join(base, "checkpoint"), interval)
-    return spark.read.parquet(result)
+    return spark.read.parquet(result) if I.exists(spark, result) else compute(I.no_rows(spark, "behavior", "day"))
 
 
 def stream_behavior_dedupe(

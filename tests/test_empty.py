@@ -61,3 +61,25 @@ def test_runs_on_empty_tables(spark, empty_dir, job):
         assert len(rows) == 7 and all(r.row_count == 0 for r in rows)
     else:
         assert rows == []
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["stream_daily_orders", "stream_behavior_dedupe", "stream_hourly_activity", "stream_order_features", "stream_member_profiles"],
+)
+def test_streams_without_any_row(spark, empty_dir, scratch, job):
+    from memberlens.streaming import jobs as streams
+
+    assert getattr(streams, job)(spark, empty_dir, target=scratch).count() == 0
+
+
+def test_profiles_stream_before_the_first_order(spark, empty_dir, small_dir, scratch):
+    from memberlens.sources.tables import load_table
+    from memberlens.streaming import jobs as streams
+
+    source = os.path.join(scratch, "source")
+    for name, schema in SCHEMAS.items():
+        rows = load_table(spark, name, small_dir) if name in ("members", "feedback") else spark.createDataFrame([], schema)
+        rows.write.parquet(os.path.join(source, f"{name}.parquet"))
+    found = streams.stream_member_profiles(spark, source, target=os.path.join(scratch, "out"))
+    assert found.count() == jobs.profiles_from(spark, source).count() > 0

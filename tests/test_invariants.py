@@ -126,12 +126,20 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
     assert plan.count("WindowGroupLimit") >= 2
 
 
-def test_broadcast_only_after_the_size_check(spark, small_dir):
-    from memberlens.functions.frames import broadcast_if_small
-
-    coupons = load_table(spark, "coupons", small_dir)
-    orders = load_table(spark, "member_orders", small_dir)
-    small = broadcast_if_small(coupons)
-    large = broadcast_if_small(orders, max_bytes=1)
-    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()
+def test_times_inside_a_clock_change_keep_their_wall_clock(spark):
+    from memberlens.operators import dates, profiles, series
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [(1, "2019-03-10 02:30:00", "2019-03-10 03:30:00")]
+        trips = spark.createDataFrame(rows, "member_id long, p string, a string").selectExpr(
+            "member_id", "cast(p as timestamp_ntz) pick_time", "cast(a as timestamp_ntz) arrive_time"
+        )
+        assert profiles.delivery_duration(trips).first().over_time == 3600
+        assert series.delivery_time_report(trips).first().avg_minutes == 60
+        raw = spark.createDataFrame([(1, "2019-03-10 02:30:00")], "id long, raw string")
+        assert dates.normalize_dates(raw, "raw").first().text == "2019-03-10 02:30:00"
+        assert dates.calendar_features(trips, "pick_time", key="member_id").first().time_text == "02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -229,3 +229,18 @@ def test_overlap_over_many_requests(spark):
         for a in members for b in members if a < b
     }
     assert got == want
+
+
+def test_hostile_request_bodies_are_rejected_with_a_reason(spark):
+    """The bodies are made up for the test."""
+    from memberlens.functions.tags import parse_request, segment_condition
+
+    def tag(name, value):
+        return '{"selectedTags": [{"name": "%s", "value": %s, "type": "match"}]}' % (name, value)
+
+    bodies = ["[" * 100_000, '{"selectedTags": ' + "9" * 5000 + "}", tag("orderMoney", '"' + "9" * 40 + '"'), tag("phone", '"${spark.app.id}"')]
+    checks = [parse_request(b) for b in bodies]
+    assert [c.valid for c in checks] == [False, False, False, True]
+    assert all(c.reason for c in checks[:3])
+    people = spark.createDataFrame([("${spark.app.id}",), (spark.conf.get("spark.app.id"),)], "phone string")
+    assert [r.phone for r in people.where(segment_condition(checks[3].tags)).collect()] == ["${spark.app.id}"]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlens.llm.textscan import Rolling, Slice, slices
+from memberlens.llm.textscan import WORD_SLICE_BYTES, Rolling, Slice, slices
 
 UNKNOWN = "und"
 SAMPLE_ROWS, SAMPLE_BYTES = 1_000, 20_000
@@ -182,7 +182,7 @@ def _labelled(model: LanguageModel | None) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), WORD_SLICE_BYTES):
                 words = read_words(part)
                 k, n = len(names) - 1, len(words.owner)
                 best, score, offsets = np.full(part.n, k), np.zeros(part.n), np.zeros(part.n + 1, np.int32)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlens.llm.textscan import Rolling, Slice, slices
+from memberlens.llm.textscan import WORD_SLICE_BYTES, Rolling, Slice, slices
 
 NONE, UNKNOWN = "none", "unknown"
 GRAM_BITS = 16
@@ -173,7 +173,7 @@ def _scanned(model: LicenceModel) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), WORD_SLICE_BYTES):
                 found: list[list[dict]] = [[] for _ in range(part.n)]
                 read = read_paragraphs(part)
                 if len(read.owner):

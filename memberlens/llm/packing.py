@@ -23,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from memberlens.llm.textscan import slices
+from memberlens.llm.textscan import WORD_SLICE_BYTES, slices
 from memberlens.sources.sinks import cut_lineage
 
 CAPACITY = 2048
 END_ID = 0
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 150_000
 RANKED_ROWS = 100_000
 
 
@@ -100,7 +100,7 @@ def _pieces(model: str, capacity: int) -> Callable:
         names = ["doc_id", "piece", "start", "length", "ids_crc32"]
         known = word_tokens(model)
         for batch in batches:
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), WORD_SLICE_BYTES):
                 texts = [part.text(i).split() for i in range(part.n)]
                 known.learn(set().union(*texts))
                 rows = []

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlens.llm.textscan import slices
+from memberlens.llm.textscan import WORD_SLICE_BYTES, slices
 
 SPACE = "▁"
 CACHED_UNITS = 1_000_000
@@ -149,7 +149,7 @@ def _encoded(model: bytes, digests: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model)
         for batch in batches:
-            for part in slices(batch.column(1)):
+            for part in slices(batch.column(1), WORD_SLICE_BYTES):
                 ids = batch.column(0).slice(part.first, part.n)
                 texts = own.encode([part.text(i) for i in range(part.n)])
                 if digests:

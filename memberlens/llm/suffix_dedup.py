@@ -36,7 +36,7 @@ from memberlens.sources.sinks import cut_lineage
 WINDOW_BYTES = 100
 UNITS = Units(words=False, window=WINDOW_BYTES, gram=28)
 SHALLOW = 2
-BATCH_BLOCKS = 20_000
+BATCH_BLOCKS = 5_000
 COMMON_ANCHOR = 20_000
 
 
@@ -155,9 +155,9 @@ def _later_copies(table: pa.Table) -> pa.RecordBatch:
 def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of a partition that is ordered by anchor, some whole groups at a time."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in (b.slice(i, BATCH_BLOCKS) for b in batches for i in range(0, len(b), BATCH_BLOCKS)):
         anchors = batch.column(0).to_numpy()
-        cut = int(np.searchsorted(anchors, anchors[-1])) if len(anchors) else 0  # the last group may go on
+        cut = int(np.searchsorted(anchors, anchors[-1]))  # the last group may go on
         rest = batch
         if cut and sum(len(b) for b in held) + cut >= BATCH_BLOCKS:
             yield _later_copies(pa.Table.from_batches([*held, batch.slice(0, cut)]))

@@ -12,7 +12,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 18
+#: For work that handles each distinct word of a slice once.
+WORD_SLICE_BYTES = 2 << 20
 U = np.uint64
 _MULT, _MOD = 0x9E3779B97F4A7C15 | 1, 1 << 64
 _INVERSE = pow(_MULT, -1, _MOD)

@@ -158,12 +158,12 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in (b.slice(i, BATCH_BLOCKS) for b in batches for i in range(0, len(b), BATCH_BLOCKS)):
         anchors = batch.column(0).to_numpy()
         cut = int(np.searchsorted(anchors, anchors[-1]))  # the last group may go on
-        rest = batch
-        if cut and sum(len(b) for b in held) + cut >= BATCH_BLOCKS:
+        ended = cut > 0 or (len(held) > 0 and held[-1].column(0)[-1].as_py() != anchors[0])
+        if ended and sum(len(b) for b in held) + cut >= BATCH_BLOCKS:
             yield _later_copies(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-            held, rest = [], batch.slice(cut)
-        held.append(rest)
-    if sum(len(b) for b in held):
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
         yield _later_copies(pa.Table.from_batches(held))
 
 

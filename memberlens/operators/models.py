@@ -123,9 +123,10 @@ def repeat_purchase_propensity(tables: dict[str, DataFrame], as_of, horizon_days
     """
     model = fit_propensity(cut_lineage(propensity_training_set(tables, as_of, horizon_days)))
     current = member_features(build_profiles(tables), as_of)
-    scored = model.transform(current).select(
+    # Stored once: the decile edges and the result both read it.
+    scored = cut_lineage(model.transform(current).select(
         "member_id", vector_to_array("probability")[1].alias("score")
-    )
+    ))
     # Decile edges come from an approximate-quantile sketch of the scores; bucketing is
     # then a per-row comparison, so no step orders all members in one task.
     deciles = QuantileDiscretizer(inputCol="score", outputCol="bucket", numBuckets=10, relativeError=0.001)
@@ -167,6 +168,7 @@ def rfm_segments(profiles: DataFrame, as_of, bins: int = 5) -> DataFrame:
         F.col("order_count").cast("double").alias("orders"),
         F.coalesce(F.col("order_money"), F.lit(0)).cast("double").alias("spend"),
     )
+    buyers = cut_lineage(buyers)  # the quantile edges and the scores both read it
     model = Pipeline(
         stages=[
             QuantileDiscretizer(

@@ -7,8 +7,8 @@ Aggregations run partially on the map side first, so a very active member (the s
 kiosk account holds a large share of some tables) is combined within each task before
 anything is shuffled, and no list is built from raw rows of one member:
 
-* goods are reduced to distinct ``(member_id, commodity_id)`` pairs before collecting,
-  so the list is bounded by the product range;
+* goods are collected as sets, first per order and then per member, so a list is bounded
+  by the product range;
 * coupon days are reduced to ``(member_id, day, grants)`` before collecting, so the
   collected list is bounded by the number of distinct days, and repeats are restored
   with ``array_repeat`` afterwards.
@@ -66,16 +66,6 @@ def member_attributes(members: DataFrame) -> DataFrame:
     )
 
 
-def goods_bought(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Distinct ``(member_id, commodity_id)`` pairs over all orders and their lines.
-
-    ``orders`` must hold one row per order id (see :func:`distinct_orders`).
-    """
-    order_members = orders.where(F.col("member_id").isNotNull()).select("order_id", "member_id")
-    lines = items.where(F.col("commodity_id").isNotNull()).select("order_id", "commodity_id").distinct()
-    return lines.join(order_members, "order_id").select("member_id", "commodity_id").distinct()
-
-
 def order_features(orders: DataFrame, items: DataFrame, grain: str = "order") -> DataFrame:
     """Order count, last order day, spend (``pay_price``) and the set of goods ever bought.
 
@@ -88,25 +78,23 @@ def order_features(orders: DataFrame, items: DataFrame, grain: str = "order") ->
         return order_features_line_grain(orders, items)
     if grain != "order":
         raise ValueError(f"unknown grain {grain!r}")
-    # One deduplication feeds both the counts and the goods, so the order table is
-    # scanned and shuffled by order id once.
     deduped = distinct_orders(orders.where(F.col("member_id").isNotNull()).select(
         "order_id", "member_id", "pay_price", "create_time"
     ))
-    per_member = deduped.groupBy("member_id").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.max(F.to_date("create_time")).alias("order_time"),
-        F.sum("pay_price").cast(MONEY_SUM).alias("order_money"),
+    goods = items.where(F.col("commodity_id").isNotNull()).groupBy("order_id").agg(
+        F.collect_set("commodity_id").alias("goods")
     )
-    goods = goods_bought(deduped, items).groupBy("member_id").agg(
-        F.sort_array(F.collect_list("commodity_id")).alias("fav_goods")
+    # One row per order and product, so both tables are scanned once; only an order's first
+    # row counts for the order itself.
+    lines = deduped.join(goods, "order_id", "left").select(
+        "member_id", "pay_price", "create_time", F.posexplode_outer("goods").alias("at", "commodity_id")
     )
-    return per_member.join(goods, "member_id", "left").select(
-        "member_id",
-        "order_count",
-        "order_time",
-        "order_money",
-        F.coalesce("fav_goods", F.array().cast(T.ArrayType(T.LongType()))).alias("fav_goods"),
+    first = F.coalesce("at", F.lit(0)) == 0
+    return lines.groupBy("member_id").agg(
+        F.count(F.when(first, 1)).alias("order_count"),
+        F.max(F.to_date("create_time")).alias("order_time"),
+        F.sum(F.when(first, F.col("pay_price"))).cast(MONEY_SUM).alias("order_money"),
+        F.sort_array(F.collect_set("commodity_id")).alias("fav_goods"),
     )
 
 

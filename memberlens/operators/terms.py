@@ -10,16 +10,13 @@ very hot term inside every task before the shuffle.
 from __future__ import annotations
 
 import re
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.functions import dates as D
 
 
-
 def _fields():
     """The tab-separated fields of a log line, trailing empty fields kept."""
     return F.split(F.col("value"), "\t")
@@ -90,39 +87,19 @@ def hot_terms_by_day(log: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-task Misra-Gries summary: at most ``capacity`` counters, each an underestimate
-    of its term's hits by at most (lines seen in the task) / (capacity + 1)."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        for pdf in batches:
-            for term, n in pdf["term"].value_counts(sort=False).items():
-                counters[term] = counters.get(term, 0) + int(n)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {t: c - cut for t, c in counters.items() if c > cut}
-        yield pd.DataFrame({"term": list(counters), "hits": list(counters.values())}, dtype=object).astype(
-            {"hits": "int64"}
-        )
-
-    return summarize
-
-
-def approx_hot_terms(log: DataFrame, k: int = 10, capacity: int = 4000) -> DataFrame:
+def approx_hot_terms(log: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
     """``rank, term, hits``: the k most searched terms, estimated with bounded memory per task.
 
-    Every task folds its lines into a Misra-Gries summary of at most ``capacity``
-    counters; the summaries are added up per term.  Summing mergeable summaries keeps
-    the guarantee: each estimate is at most the true hits and at least the true hits
-    minus N / (capacity + 1), where N is the number of counted lines.  With the default
-    capacity that error is below 0.025% of N, so the k best estimates contain every term
-    clearly above the true k-th term and none clearly below it.
+    Every task folds its lines into a frequent-items sketch of at most ``tracked`` terms, and
+    the sketches are merged.  With up to three quarters as many different terms the hits are exact;
+    beyond that, an estimate is off by at most about 3.5 / ``tracked`` of all counted lines.
     """
-    summaries = search_terms(log).mapInPandas(_misra_gries(capacity), "term string, hits bigint")
-    top = summaries.groupBy("term").agg(F.sum("hits").alias("hits")).orderBy(F.desc("hits"), "term").limit(k)
-    w = Window.orderBy(F.desc("hits"), "term")
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "term", F.col("hits").cast("bigint"))
+    found = search_terms(log).agg(F.expr(f"approx_top_k(term, {min(10 * k, tracked)}, {tracked})").alias("found"))
+    top = found.select(F.inline("found")).orderBy(F.desc("count"), "item").limit(k)
+    w = Window.orderBy(F.desc("count"), "item")
+    return top.select(
+        F.row_number().over(w).cast("int").alias("rank"), F.col("item").alias("term"), F.col("count").alias("hits")
+    )
 
 
 _FIELDS_SQL = "SELECT string_split(value, chr(9)) AS f FROM search_log"

@@ -24,6 +24,8 @@ from memberlens.sources.sinks import shared_dir
 from memberlens.sources.tables import table_path
 
 CARRIED = ("doc_id", "lang", "source")
+#: Documents that share this much of their word shingles count as one.
+SIMILARITY_PERCENT = 80
 
 
 def _key() -> Column:
@@ -50,7 +52,7 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, source: str) -> Da
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates, and one of each repeated row."""
     keyed = docs.withColumn("key", _key())
-    kept = near_duplicates(keyed, id_col="key").where("kept").select(F.col("doc_id").alias("key"))
+    kept = near_duplicates(keyed, id_col="key", similarity_percent=SIMILARITY_PERCENT).where("kept").select(F.col("doc_id").alias("key"))
     return keyed.join(kept, "key", "left_semi").dropDuplicates(["key", "text"]).select(docs.columns)
 
 

@@ -2,20 +2,23 @@
 
 1. Every text becomes the set of its distinct word shingles (as 64-bit hashes).  Texts with the
    same set form a class, which its smallest id represents from there on.
-2. Each class has ``BANDS * ROWS`` minima under universal hash functions.  Classes that agree on
+2. Each class has minima under universal hash functions, in bands of ``ROWS``.  Classes that agree on
    all rows of a band share a bucket.  Every member is compared with the bucket's smallest id.
    Members that are still in another component than the rest are then compared with the whole bucket.
 3. A signature drops nearly all unlike pairs inside the join; the full sets of the rest decide.  It
    has one bit of each minimum, and the parities of the shingles that fall into each of ``PARITIES``
    cells.  Two sets differ in at least as many shingles as in parities, so these drop no true pair.
 
-Two texts of similarity 0.85 miss each other in all bands with a probability below one in a million.
+The number of bands and the limit on differing bits follow from the similarity asked for.  Two texts
+of just that similarity miss each other in all bands with a probability of at most ``MISSED``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +31,33 @@ from memberlens.llm.textscan import Rolling, mix, slices
 from memberlens.sources.sinks import cut_lineage
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 26, 5
-SIMILARITY_PERCENT = 85
-MINIMUM_WORDS = -(-BANDS * ROWS // 64)
+ROWS = 5
+MISSED = 2.5e-7
 PARITIES = 512
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_random = np.random.default_rng(11)
-_FACTORS = _random.integers(0, 1 << 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_OFFSETS = _random.integers(0, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint32)
+
+@dataclass(frozen=True)
+class Limits:
+    """What signatures for a similarity (in percent) need: bands, and the most bits of minima that may differ."""
+
+    percent: int
+    bands: int
+    most_bits: int
+
+    @property
+    def minimum_words(self) -> int:
+        return -(-self.bands * ROWS // 64)
+
+
+def limits(percent: int) -> Limits:
+    """Bands that lose at most ``MISSED`` of the pairs of this similarity, and bits with a margin of five deviations."""
+    if not 0 < percent < 100:
+        raise ValueError(f"a similarity of {percent}% is not between 0 and 100")
+    bands = ceil(log(MISSED) / log(1 - (percent / 100) ** ROWS))
+    k, odds = bands * ROWS, (1 - percent / 100) / 2  # equal minima have equal bits, others half of the time
+    return Limits(percent, bands, int(k * odds + 5 * (k * odds * (1 - odds)) ** 0.5))
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -54,42 +74,49 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
                 yield words.ranges(np.array([a]), np.array([b])) if b > a else np.empty(0, np.uint64)
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
+def _minima(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    out = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
+    out = np.full(len(factors), 0xFFFFFFFF, np.uint32)
     for i in range(0, len(low), 2048):
-        out = np.minimum(out, (_FACTORS * low[i : i + 2048] + _OFFSETS).min(axis=1))
+        out = np.minimum(out, (factors * low[i : i + 2048] + offsets).min(axis=1))
     return out
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signed(limit: Limits) -> Callable:
+    n = limit.bands * ROWS
+    rng = np.random.default_rng(11)
+    factors = rng.integers(0, 1 << 31, (n, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    offsets = rng.integers(0, 1 << 32, (n, 1), dtype=np.uint32)
     weights = np.random.default_rng(12).integers(1, 1 << 63, ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    for batch in batches:
-        sizes, keys, bands, bits = [], [], [], []
-        for shingles in shingle_sets(batch.column(1)):
-            sizes.append(len(shingles))
-            if not len(shingles):
-                keys.append(None), bands.append(None), bits.append(None)
-                continue
-            spread = mix(shingles)
-            keys.append(f"{int(spread.sum()):016x}{int(np.bitwise_xor.reduce(mix(spread))):016x}")
-            minima = _minima(shingles)
-            rows = mix(minima.astype(np.uint64)).reshape(BANDS, ROWS)
-            bands.append(mix((rows * weights).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-            packed = np.zeros(MINIMUM_WORDS * 64 + PARITIES, bool)
-            packed[: BANDS * ROWS] = rows.ravel() & np.uint64(1)
-            packed[-PARITIES:] = np.bincount((spread % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
-            bits.append(np.packbits(packed).view(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0),
-                pa.array(sizes, pa.int64()),
-                pa.array(keys, pa.string()),
-                pa.array(bands, pa.list_(pa.int64())),
-                pa.array(bits, pa.list_(pa.int64())),
-            ],
-            ["doc_id", "n_shingles", "set_key", "bands", "bits"],
-        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, keys, bands, bits = [], [], [], []
+            for shingles in shingle_sets(batch.column(1)):
+                sizes.append(len(shingles))
+                if not len(shingles):
+                    keys.append(None), bands.append(None), bits.append(None)
+                    continue
+                spread = mix(shingles)
+                keys.append(f"{int(spread.sum()):016x}{int(np.bitwise_xor.reduce(mix(spread))):016x}")
+                rows = mix(_minima(shingles, factors, offsets).astype(np.uint64)).reshape(limit.bands, ROWS)
+                bands.append(mix((rows * weights).sum(axis=1) + np.arange(limit.bands, dtype=np.uint64)).view(np.int64))
+                packed = np.zeros(limit.minimum_words * 64 + PARITIES, bool)
+                packed[:n] = rows.ravel() & np.uint64(1)
+                packed[-PARITIES:] = np.bincount((spread % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+                bits.append(np.packbits(packed).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(keys, pa.string()),
+                    pa.array(bands, pa.list_(pa.int64())),
+                    pa.array(bits, pa.list_(pa.int64())),
+                ],
+                ["doc_id", "n_shingles", "set_key", "bands", "bits"],
+            )
+
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,24 +125,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc_id", "shingles"])
 
 
-def _alike() -> Column:
-    """Whether the signatures of u and v allow a link.
-
-    The minima may differ in no more bits than at the threshold, with a margin of five deviations.
-    """
-    k, odds = BANDS * ROWS, (1 - SIMILARITY_PERCENT / 100) / 2
-    most = int(k * odds + 5 * (k * odds * (1 - odds)) ** 0.5)
-    bits = [F.bit_count(F.col("u_bits")[i].bitwiseXOR(F.col("v_bits")[i])) for i in range(MINIMUM_WORDS + PARITIES // 64)]
-    minima, parities = (reduce(lambda x, y: x + y, b) for b in (bits[:MINIMUM_WORDS], bits[MINIMUM_WORDS:]))
-    differing = (100 - SIMILARITY_PERCENT) * (F.col("u_size") + F.col("v_size"))
-    return (minima <= most) & ((100 + SIMILARITY_PERCENT) * parities <= differing)
+def _alike(limit: Limits) -> Column:
+    """Whether the signatures of u and v allow a link."""
+    words = limit.minimum_words
+    bits = [F.bit_count(F.col("u_bits")[i].bitwiseXOR(F.col("v_bits")[i])) for i in range(words + PARITIES // 64)]
+    minima, parities = (reduce(lambda x, y: x + y, b) for b in (bits[:words], bits[words:]))
+    differing = (100 - limit.percent) * (F.col("u_size") + F.col("v_size"))
+    return (minima <= limit.most_bits) & ((100 + limit.percent) * parities <= differing)
 
 
 def _named(signatures: DataFrame, end: str) -> DataFrame:
     return signatures.select(*[F.col(c).alias(f"{end}_{n}" if n else end) for c, n in (("doc_id", ""), ("n_shingles", "size"), ("bits", "bits"))])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) whose full shingle sets are similar enough."""
     pairs = cut_lineage(pairs)
     ids = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
@@ -123,12 +146,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     one = sweep(sets).select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
     two = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"))
     both = pairs.join(one, "u").join(two, "v").withColumn("common", F.size(F.array_intersect("a", "b")))
-    alike = 100 * F.col("common") >= SIMILARITY_PERCENT * (F.size("a") + F.size("b") - F.col("common"))
+    alike = 100 * F.col("common") >= percent * (F.size("a") + F.size("b") - F.col("common"))
     return cut_lineage(both.where(alike).select("u", "v"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group documents whose word-shingle sets have a similarity of 0.85 or more.
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity_percent: int = 85) -> DataFrame:
+    """Group documents whose word-shingle sets have a similarity of ``similarity_percent`` or more.
 
     Returns one row per input row: doc_id, n_shingles, component_id (the smallest id that a chain
     of such links reaches) and kept (whether the row's id is that one).  Texts that are null or
@@ -136,9 +159,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     an id takes the component of its text if another row has the same set, else null, and is never
     kept.  Repeated rows give repeated results.  Other columns are ignored.
     """
+    limit = limits(similarity_percent)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     signed = cut_lineage(
-        texts.mapInArrow(_signed, "doc_id long, n_shingles long, set_key string, bands array<long>, bits array<long>")
+        texts.mapInArrow(_signed(limit), "doc_id long, n_shingles long, set_key string, bands array<long>, bits array<long>")
     )
     classes = (
         signed.where("set_key is not null and doc_id is not null")
@@ -151,8 +175,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = members.groupBy("band").agg(F.min("doc_id").alias("center"), F.count("*").alias("n")).where("n > 1")
     members = cut_lineage(members.join(shared, "band"))
     near = members.where("doc_id <> center").select(F.col("doc_id").alias("u"), F.col("center").alias("v")).distinct()
-    near = near.join(_named(classes, "u"), "u").join(_named(classes, "v"), "v").where(_alike()).select("u", "v")
-    links = _confirmed(near, texts)
+    near = near.join(_named(classes, "u"), "u").join(_named(classes, "v"), "v").where(_alike(limit)).select("u", "v")
+    links = _confirmed(near, texts, similarity_percent)
 
     # A member that is linked with its bucket's center, if only through others, needs no more checks there.
     grouped = connected_components(links)
@@ -165,9 +189,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rest = placed.select("band", F.col("doc_id").alias("v"), "component", "main").join(apart.select("band").distinct(), "band", "left_semi")
     apart, rest = apart.join(_named(classes, "u"), "u"), rest.join(_named(classes, "v"), "v")
     other = (F.col("component") != F.col("u_component")) & ((F.col("component") == F.col("main")) | (F.col("u") < F.col("v")))
-    more = cut_lineage(apart.join(rest, "band").where(other & _alike()).select("u", "v").distinct())
+    more = cut_lineage(apart.join(rest, "band").where(other & _alike(limit)).select("u", "v").distinct())
     if not sweep(more).isEmpty():
-        grouped = connected_components(links.union(_confirmed(more, texts)))
+        grouped = connected_components(links.union(_confirmed(more, texts, similarity_percent)))
 
     place = classes.select("set_key", F.col("doc_id").alias("node")).join(grouped, "node", "left")
     place = place.select("set_key", F.coalesce("component", "node").alias("component"))

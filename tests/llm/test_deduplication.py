@@ -10,7 +10,7 @@ import pytest
 from memberlens.llm import suffix_dedup
 from memberlens.llm.components import connected_components
 from memberlens.llm.factor_dedup import remove_repeated_passages
-from memberlens.llm.near_duplicates import near_duplicates
+from memberlens.llm.near_duplicates import MISSED, ROWS, limits, near_duplicates
 from memberlens.llm.suffix_dedup import equal_suffixes, remove_repeated_strings
 from tests.llm.corpora import corpus, frame
 
@@ -50,6 +50,21 @@ def test_near_duplicates_equal_a_search_over_all_pairs(spark, seed):
     assert found == expected_groups(rows)
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 95])
+def test_near_duplicate_bands_lose_almost_no_pair(percent):
+    found, s = limits(percent), percent / 100
+    assert (1 - s**ROWS) ** found.bands <= MISSED
+
+
+def test_near_duplicates_at_a_lower_similarity(spark):
+    w = [f"w{i}" for i in range(104)]
+    near = [*w[:50], "changed", *w[51:70], "changed", *w[71:]]  # 90 of 110 shingles in common
+    far = [f"v{i}" for i in range(104)]
+    docs = frame(spark, [(1, " ".join(w)), (2, " ".join(near)), (3, " ".join(far))])
+    for percent, kept in ((85, {1, 2, 3}), (80, {1, 3})):
+        assert {r.doc_id for r in near_duplicates(docs, similarity_percent=percent).collect() if r.kept} == kept
+
+
 def test_near_duplicates_of_rows_without_ids_and_repeated_rows(spark):
     text = "a b c d e f g"
     found = near_duplicates(frame(spark, [(4, text), (4, text), (None, text), (None, "alone"), (9, text)])).collect()

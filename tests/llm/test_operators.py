@@ -212,5 +212,12 @@ def test_pipeline_keeps_clean_documents_and_passes_its_columns_on(spark, small_d
     assert corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).select(F.sum("length")).first()[0] > 20 * 90
 
 
+def test_pipeline_keeps_one_of_two_documents_that_share_four_fifths(spark, small_dir):
+    w = [f"w{i}" for i in range(104)]
+    near = [*w[:50], "changed", *w[51:70], "changed", *w[71:]]  # 90 of 110 shingles in common
+    docs = frame(spark, [(1, " ".join(w)), (2, " ".join(near))])
+    assert [r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, small_dir).collect()] == [1]
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert WORDS == os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

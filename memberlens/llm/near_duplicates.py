@@ -10,7 +10,8 @@
    cells.  Two sets differ in at least as many shingles as in parities, so these drop no true pair.
 
 The number of bands and the limit on differing bits follow from the similarity asked for.  Two texts
-of just that similarity miss each other in all bands with a probability of at most ``MISSED``.
+of just that similarity miss each other in all bands, or differ in too many bits, with a probability of
+at most ``MISSED`` each, so fewer than one such pair in a million is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from math import ceil, log
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -52,12 +53,15 @@ class Limits:
 
 
 def limits(percent: int) -> Limits:
-    """Bands that lose at most ``MISSED`` of the pairs of this similarity, and bits with a margin of five deviations."""
+    """The smallest limits that lose at most ``MISSED`` of the pairs of this similarity each."""
     if not 0 < percent < 100:
         raise ValueError(f"a similarity of {percent}% is not between 0 and 100")
     bands = ceil(log(MISSED) / log(1 - (percent / 100) ** ROWS))
     k, odds = bands * ROWS, (1 - percent / 100) / 2  # equal minima have equal bits, others half of the time
-    return Limits(percent, bands, int(k * odds + 5 * (k * odds * (1 - odds)) ** 0.5))
+    most, tail = k, 0.0
+    while (tail := tail + comb(k, most) * odds**most * (1 - odds) ** (k - most)) <= MISSED:
+        most -= 1
+    return Limits(percent, bands, most)
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:

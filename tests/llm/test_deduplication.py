@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from math import comb
 
 import numpy as np
 import pytest
@@ -51,9 +52,11 @@ def test_near_duplicates_equal_a_search_over_all_pairs(spark, seed):
 
 
 @pytest.mark.parametrize("percent", [70, 80, 85, 95])
-def test_near_duplicate_bands_lose_almost_no_pair(percent):
+def test_near_duplicate_limits_lose_almost_no_pair(percent):
     found, s = limits(percent), percent / 100
+    n, odds = found.bands * ROWS, (1 - s) / 2
     assert (1 - s**ROWS) ** found.bands <= MISSED
+    assert sum(comb(n, k) * odds**k * (1 - odds) ** (n - k) for k in range(found.most_bits + 1, n + 1)) <= MISSED
 
 
 def test_near_duplicates_at_a_lower_similarity(spark):

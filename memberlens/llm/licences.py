@@ -1,9 +1,10 @@
-"""Licence notices in documents: a trained classifier of paragraphs, confirmed by known notices.
+"""Licence notices in documents: a trained classifier of word windows, confirmed by known notices.
 
-Each paragraph is a bag of hashed one- and two-word grams.  A logistic regression gives it a licence
-family or none.  Its probabilities are calibrated by a temperature on paragraphs that it has not
-seen.  A paragraph that is a licence notice, but of no family with enough confidence and likeness to
-a known notice, is ``unknown``.
+Overlapping windows of several sizes cover each paragraph, so a notice fills most of some window wherever
+it stands.  A window is a bag of hashed one- and two-word grams.  A logistic regression gives it a licence
+family or none.  Its probabilities are calibrated by a temperature on windows that it has not seen.  A
+window that is a licence notice, but of no family with enough confidence and likeness to a known notice,
+is ``unknown``.  Of overlapping windows, the surest and most alike counts.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlens.llm.textscan import WORD_SLICE_BYTES, Rolling, Slice, slices
+from memberlens.llm.textscan import Rolling, Slice, slices
 
 NONE, UNKNOWN = "none", "unknown"
 GRAM_BITS = 16
+NO_GRAM = 1 << GRAM_BITS
+#: Words in a window, and from one window's start to the next.
+WINDOWS = ((6, 2), (9, 2), (13, 3), (19, 4), (28, 6))
 BACKGROUND_ROWS, BACKGROUND_BYTES = 400, 20_000
 MIN_PROBABILITY, MIN_LIKENESS, MIN_UNKNOWN_LIKENESS = 0.6, 0.5, 0.3
 
@@ -76,12 +80,32 @@ for _b in range(256):
 
 @dataclass
 class Paragraphs:
-    """The lines of a slice that hold a word: their texts, line numbers and grams."""
+    """The lines of a slice that hold a word: their texts, line numbers, word bounds and grams.
+
+    ``pairs`` has the gram of each word and the next one, or ``NO_GRAM`` at a paragraph's end.
+    """
 
     owner: np.ndarray
     line: np.ndarray
-    grams: np.ndarray
-    of_gram: np.ndarray
+    bounds: np.ndarray
+    words: np.ndarray
+    pairs: np.ndarray
+
+    def grams(self, start: int, end: int) -> np.ndarray:
+        """The distinct grams of a window."""
+        return np.unique(np.r_[self.words[start:end], self.pairs[start : end - 1]])
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First word, end and paragraph of all windows; a paragraph's last ones may be shorter."""
+        place = np.repeat(np.arange(len(self.owner)), np.diff(self.bounds))
+        word = np.arange(len(place))
+        behind, last = word - self.bounds[place], self.bounds[place + 1]
+        found = []
+        for size, step in WINDOWS:
+            at = np.flatnonzero((behind % step == 0) & ((behind == 0) | (word + size - step < last)))
+            found.append((at, np.minimum(at + size, last[at]), place[at]))
+        start, end, place = (np.concatenate(x) for x in zip(*found, strict=True))
+        return start, end, place
 
 
 def read_paragraphs(part: Slice) -> Paragraphs:
@@ -89,30 +113,36 @@ def read_paragraphs(part: Slice) -> Paragraphs:
     low, _, owner = part.lines()
     start, end, _ = part.words()
     line = np.searchsorted(low, start, side="right") - 1
-    filled, place = np.unique(line, return_inverse=True)
+    filled, bounds = np.unique(line, return_index=True)
+    bounds = np.append(bounds, len(start))
     words = part.rolling().ranges(start, end)
-    pairs = Rolling(words).windows(2)
-    at = np.flatnonzero(place[1:] == place[:-1])
+    pairs = np.full(len(words), NO_GRAM)
+    pairs[:-1] = Rolling(words).windows(2) >> np.uint64(64 - GRAM_BITS)
+    pairs[bounds[1:] - 1] = NO_GRAM
     first = np.searchsorted(owner, owner[filled])
-    return Paragraphs(owner[filled], filled - first, np.r_[words, pairs[at]] >> np.uint64(64 - GRAM_BITS), np.r_[place, place[at]])
+    return Paragraphs(owner[filled], filled - first, bounds, (words >> np.uint64(64 - GRAM_BITS)).astype(np.int64), pairs)
 
 
 @dataclass
 class LicenceModel:
+    """Weights per gram (the last row is for ``NO_GRAM``) and family, and each gram's share of each known notice."""
+
     names: list[str]
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
-    notices: list[tuple[int, np.ndarray]]
+    family: np.ndarray
+    known: np.ndarray
 
-    def scores(self, p: Paragraphs) -> np.ndarray:
-        n = len(p.owner)
-        size = np.sqrt(np.maximum(np.bincount(p.of_gram, minlength=n), 1))[:, None]
-        return np.column_stack([np.bincount(p.of_gram, w[p.grams], n) for w in self.weights]) / size + self.bias
+    def scores(self, p: Paragraphs, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        total = np.zeros((len(p.words) + 1, len(self.names)))
+        np.cumsum(self.weights[p.words] + self.weights[p.pairs], axis=0, out=total[1:])
+        own = total[end] - total[start] - self.weights[p.pairs[end - 1]]
+        return own / np.sqrt(2 * (end - start) - 1)[:, None] + self.bias
 
-    def likeness(self, grams: np.ndarray, family: int | None = None) -> float:
-        """The largest share of a known notice (of the family, if given) that the paragraph contains."""
-        return float(max(np.isin(g, grams).mean() for k, g in self.notices if family in (k, None)))
+    def likeness(self, grams: np.ndarray) -> np.ndarray:
+        """The share of each known notice that a window with these grams contains."""
+        return self.known[grams].sum(axis=0)
 
 
 def _probabilities(scores: np.ndarray, temperature: float = 1.0) -> np.ndarray:
@@ -125,12 +155,15 @@ def _as_paragraphs(lines: list[str]) -> Paragraphs:
 
 
 def fit_licence_model(background: list[str], rounds: int = 120, seed: int = 3) -> LicenceModel:
-    """Fit on variations of the known notices, against ordinary paragraphs of the corpus."""
+    """Fit on variations of the known notices, against windows of ordinary paragraphs of the corpus."""
     rng = np.random.default_rng(seed)
     names = [NONE, UNKNOWN, *NOTICES]
     known = [(names.index(k), t) for k, ts in NOTICES.items() for t in ts] + [(1, t) for t in OTHER_NOTICES]
     shown = _as_paragraphs([t for _, t in known])
-    notices = [(k, np.unique(shown.grams[shown.of_gram == i])) for i, (k, _) in enumerate(known)]
+    shares = np.zeros((NO_GRAM, len(known)))
+    for i, (a, b) in enumerate(zip(shown.bounds[:-1], shown.bounds[1:], strict=True)):
+        grams = shown.grams(a, b)
+        shares[grams, i] = 1 / len(grams)
     plain = [w for t in background for w in t.split()] or ["the"]
     lines, truth = [], []
     for k, text in known:
@@ -144,52 +177,74 @@ def fit_licence_model(background: list[str], rounds: int = 120, seed: int = 3) -
     for text in background:
         for line in text.split("\n"):
             if line.strip() and not likely & set(line.lower().split()):
-                lines.append(line)
-                truth.append(0)
+                words = line.split()
+                while words:
+                    size = int(rng.integers(3, WINDOWS[-1][0] + 1))
+                    lines.append(" ".join(words[:size]))
+                    truth.append(0)
+                    words = words[size:]
     keep = [i for i, t in enumerate(lines) if any(c.isalnum() for c in t)]
     read, truth = _as_paragraphs([lines[i] for i in keep]), np.array([truth[i] for i in keep])
     held = rng.random(len(truth)) < 0.2
-    size = np.sqrt(np.bincount(read.of_gram, minlength=len(truth)))
+    start, end = read.bounds[:-1], read.bounds[1:]
+    size, place = np.sqrt(2 * (end - start) - 1), np.repeat(np.arange(len(truth)), end - start)
     share = np.where(np.bincount(truth, minlength=len(names))[truth] > 0, 1 / np.bincount(truth, minlength=len(names))[truth], 0)
     share = np.where(held, 0, share / share.sum())
-    model = LicenceModel(names, np.zeros((len(names), 1 << GRAM_BITS)), np.zeros(len(names)), 1.0, notices)
+    model = LicenceModel(names, np.zeros((NO_GRAM + 1, len(names))), np.zeros(len(names)), 1.0, np.array([k for k, _ in known]), shares)
     past, past_bias = np.full_like(model.weights, 1e-8), np.full_like(model.bias, 1e-8)
     for _ in range(rounds):
-        error = (np.eye(len(names))[truth] - _probabilities(model.scores(read))) * share[:, None]
-        spread = error / size[:, None]
-        gradient = np.stack([np.bincount(read.grams, e[read.of_gram], 1 << GRAM_BITS) for e in spread.T]) - 1e-6 * model.weights
+        error = (np.eye(len(names))[truth] - _probabilities(model.scores(read, start, end))) * share[:, None]
+        spread = (error / size[:, None])[place]
+        gradient = np.column_stack([np.bincount(read.words, e, NO_GRAM + 1) + np.bincount(read.pairs, e, NO_GRAM + 1) for e in spread.T])
+        gradient -= 1e-6 * model.weights
+        gradient[NO_GRAM] = 0
         past += gradient**2
         past_bias += error.sum(axis=0) ** 2
         model.weights += 0.3 * gradient / np.sqrt(past)
         model.bias += 0.3 * error.sum(axis=0) / np.sqrt(past_bias)
-    scores, right = model.scores(read)[held], truth[held]
+    scores, right = model.scores(read, start, end)[held], truth[held]
     loss = {t: -np.log(_probabilities(scores, t)[np.arange(len(right)), right] + 1e-12).mean() for t in np.geomspace(0.25, 8, 21)}
     model.temperature = min(loss, key=loss.get)
     return model
 
 
+def _notices(model: LicenceModel, read: Paragraphs) -> Iterator[tuple[int, dict]]:
+    """The notices of a slice, each with its text: of windows that overlap, the surest and most alike."""
+    start, end, place = read.windows()
+    scores = model.scores(read, start, end)
+    # The others together can only outweigh "none" if the best of them is this close to it.
+    near = np.flatnonzero(scores[:, 1:].max(axis=1) > scores[:, 0] - model.temperature * np.log(len(model.names)))
+    chance = _probabilities(scores[near], model.temperature)
+    near, chance = near[chance[:, 0] < 0.5], chance[chance[:, 0] < 0.5]
+    found = []
+    for i, p in zip(near.tolist(), chance, strict=True):
+        alike = model.likeness(read.grams(start[i], end[i]))
+        family = int(p[2:].argmax()) + 2
+        name, score, like = model.names[family], p[family], alike[model.family == family].max()
+        if score < MIN_PROBABILITY or like < MIN_LIKENESS:
+            name, score, like = UNKNOWN, 1 - p[0], alike.max()
+            if like < MIN_UNKNOWN_LIKENESS:
+                continue
+        found.append((int(place[i]), name == UNKNOWN, -float(score * like), int(start[i]), int(end[i]), name, float(score), float(like)))
+    taken: dict[int, list[tuple[int, int, str]]] = {}
+    for at, _, _, a, b, name, score, like in sorted(found):
+        others = taken.setdefault(at, [])
+        if all(name != n and (b <= c or d <= a) for c, d, n in others):
+            others.append((a, b, name))
+            yield int(read.owner[at]), {"line": int(read.line[at]), "licence": name, "score": score, "likeness": like}
+
+
 def _scanned(model: LicenceModel) -> Callable:
     kind = pa.list_(pa.struct([("line", pa.int32()), ("licence", pa.string()), ("score", pa.float64()), ("likeness", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(1), WORD_SLICE_BYTES):
+            for part in slices(batch.column(1)):
                 found: list[list[dict]] = [[] for _ in range(part.n)]
                 read = read_paragraphs(part)
                 if len(read.owner):
-                    chance = _probabilities(model.scores(read), model.temperature)
-                    hits = np.flatnonzero(chance[:, 0] < 0.5)
-                    order = np.argsort(read.of_gram, kind="stable")
-                    bounds = np.searchsorted(read.of_gram[order], np.arange(len(read.owner) + 1))
-                    for i in hits.tolist():
-                        grams = read.grams[order[bounds[i] : bounds[i + 1]]]
-                        family = int(chance[i, 2:].argmax()) + 2
-                        name, score, like = model.names[family], chance[i, family], model.likeness(grams, family)
-                        if score < MIN_PROBABILITY or like < MIN_LIKENESS:
-                            name, score, like = UNKNOWN, 1 - chance[i, 0], model.likeness(grams)
-                            if like < MIN_UNKNOWN_LIKENESS:
-                                continue
-                        found[read.owner[i]].append({"line": int(read.line[i]), "licence": name, "score": float(score), "likeness": like})
+                    for i, notice in _notices(model, read):
+                        found[i].append(notice)
                 best = [max(f, key=lambda x: (x["licence"] != UNKNOWN, x["score"], -x["line"])) if f else None for f in found]
                 columns = [
                     pa.array([b and b["licence"] for b in best], pa.string()),
@@ -205,7 +260,8 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Find the licence notices among the paragraphs (lines) of every document.
 
     Returns one row per input row: doc_id, licence (of the surest notice; null if there is none), score
-    (its calibrated probability) and notices (line from 0, licence, score and likeness of each notice).
+    (its calibrated probability) and notices (line from 0, licence, score and likeness of each notice; a
+    licence counts once a line).
     The classifier's ordinary paragraphs come from at most ``BACKGROUND_ROWS`` documents of at most
     ``BACKGROUND_BYTES`` bytes, taken in the order of a hash.  A null or empty text has no notices.  Rows
     without an id and repeated rows are scanned like any other.  Other columns are ignored.

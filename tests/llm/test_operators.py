@@ -167,6 +167,25 @@ def test_licence_notices_are_named(spark):
     assert found[1].notices[0].line == 30
 
 
+def test_licence_notices_inside_long_paragraphs(spark):
+    rng = random.Random(2)
+    vocabulary = [f"{a}{b}" for a in ("ro", "ta", "mi", "ke", "su", "lan") for b in ("ver", "dor", "nim", "pel", "the", "s", "of")] + ["the", "of", "and", "to"]
+    notices = [("Released under the MIT License.", "mit"), ("Licensed under CC BY-SA 4.0.", "cc-by-sa"), ("All rights reserved.", "reserved")]
+    rows, truth = [], {}
+    for before in (0, 5, 20, 40, 150):
+        for after in (0, 3, 60):
+            for notice, name in notices:
+                truth[len(rows)] = [name]
+                rows.append((len(rows), " ".join([*rng.choices(vocabulary, k=before), notice, *rng.choices(vocabulary, k=after)])))
+    truth[len(rows)] = ["cc-by-sa", "mit"]
+    rows.append((len(rows), " ".join([notices[0][0], *rng.choices(vocabulary, k=50), notices[1][0]])))
+    for _ in range(40):
+        truth[len(rows)] = []
+        rows.append((len(rows), " ".join(rng.choices(vocabulary, k=200))))
+    found = {r.doc_id: sorted(n.licence for n in r.notices) for r in find_licences(frame(spark, rows)).collect()}
+    assert found == truth
+
+
 def test_neighbours_find_nine_in_ten(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(3000, 24))

@@ -1,10 +1,8 @@
-"""Removal of passages that an earlier document has, by parsing documents into factors.
+"""Removal of passages that an earlier document has, found by hashed blocks and windows.
 
-This is a relative Lempel-Ziv parse at the scale of a corpus.  Every document is cut into blocks
-at content-defined anchors, and the blocks of all documents are indexed as reference.  From left to
-right, a document's factor goes on for as long as its blocks are found in an earlier document.
-Where a factor starts or breaks off, the windows across that boundary are looked up one by one.
-A factor of at least ``WINDOW_WORDS`` words is a duplicate span.  Shorter ones are no copies.
+Every document is cut into blocks at content-defined anchors.  A block that equals one of an earlier
+document is a copy as a whole.  Of the other blocks whose anchor occurs elsewhere, the windows of
+``WINDOW_WORDS`` words are looked up one by one.  The words that these blocks and windows cover are removed.
 """
 
 from __future__ import annotations

@@ -12,13 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.llm.textscan import WORD_SLICE_BYTES, Rolling, Slice, slices
 
 UNKNOWN = "und"
-SAMPLE_ROWS, SAMPLE_BYTES = 1_000, 20_000
+SAMPLE_ROWS, SAMPLE_BYTES = 250, 20_000
 CHAIN_WORDS = 256
 LEXICON = 4_000
 GRAM_BITS, EDGE_BITS = 15, 14
@@ -223,16 +223,18 @@ def identify_languages(
 ) -> DataFrame:
     """Label every word of every document with a language, after learning from ``labelled``.
 
-    The model is fitted on at most ``SAMPLE_ROWS`` labelled documents of at most ``SAMPLE_BYTES`` bytes,
-    taken in the order of a hash.  Returns one row per input row: doc_id, lang_pred (the language with
+    The model is fitted on at most ``SAMPLE_ROWS`` different texts of each language, of at most
+    ``SAMPLE_BYTES`` bytes, taken in the order of a hash.  Returns one row per input row: doc_id, lang_pred (the language with
     the largest share of the words), score (that share, 0 to 1) and stretches (first word, end and
     language of each run of words).  The language is ``und`` for a null text, a text without letters, or
     if nothing was labelled.  Rows without an id and repeated rows are labelled like any other.  Other
     columns are ignored.
     """
     sample = labelled.where((F.octet_length(text_col) <= SAMPLE_BYTES) & F.col(lang_col).isNotNull() & (F.trim(text_col) != ""))
-    sample = sample.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col, text_col).alias("h"))
-    rows = sample.orderBy("h", "text", "lang").limit(SAMPLE_ROWS).collect()
+    sample = sample.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("h"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    chosen = sample.select("lang", "h").distinct().withColumn("place", place).where(F.col("place") <= SAMPLE_ROWS).drop("place")
+    rows = sample.join(F.broadcast(chosen), ["lang", "h"]).groupBy("h", "lang").agg(F.min("text").alias("text")).orderBy("h", "lang").collect()
     model = fit_language_model([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
         _labelled(model), "doc_id long, lang_pred string, score double, stretches array<struct<first:int,end:int,lang:string>>"

@@ -151,6 +151,15 @@ def test_code_switched_text_is_labelled_in_stretches(spark):
     assert [found[i].lang_pred for i in (1, 2, 3, None)] == ["aa", "und", "und", "aa"]
 
 
+def test_rare_language_is_learned_beside_many_copies(spark):
+    rng = random.Random(3)
+    text = {n: [" ".join("".join(rng.choices(a, k=5)) for _ in range(60)) for _ in range(8)] for n, a in (("aa", "abcde"), ("zz", "vwxyz"))}
+    known = [(i, text["aa"][i % 8], "aa") for i in range(6000)] + [(9000 + i, t, "zz") for i, t in enumerate(text["zz"][:2])]
+    docs = spark.createDataFrame([(1, text["zz"][7]), (2, text["aa"][7])], "doc_id long, text string")
+    found = identify_languages(docs, spark.createDataFrame(known, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "zz", 2: "aa"}
+
+
 def test_licence_notices_are_named(spark):
     plain = "\n".join("some plain words of an ordinary text stand here".split()[k % 5 :][0] * 3 + " and more" for k in range(30))
     notices = {

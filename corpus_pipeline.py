@@ -20,7 +20,7 @@ from memberlens.llm.packing import pack_documents
 from memberlens.llm.quality import judge_quality
 from memberlens.llm.queries import tokenizer_file
 from memberlens.llm.suffix_dedup import remove_repeated_strings
-from memberlens.sources.sinks import shared_dir
+from memberlens.sources.sinks import cut_lineage, shared_dir
 from memberlens.sources.tables import table_path
 
 CARRIED = ("doc_id", "lang", "source")
@@ -32,6 +32,18 @@ def _key() -> Column:
     return F.coalesce("doc_id", F.xxhash64("text"))
 
 
+def _with_own_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a ``key``: their id, or one made from id and text where different texts share an id."""
+    keyed = docs.withColumn("key", _key())
+    text = F.xxhash64("text")
+    shared = keyed.groupBy("key").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low < high")
+    shared = cut_lineage(shared.select("key", F.lit(True).alias("shared")))
+    if shared.isEmpty():
+        return keyed
+    own = F.xxhash64("key", "text").bitwiseAND((1 << 62) - 1).bitwiseOR(F.lit(1 << 62))  # behind the usual ids
+    return keyed.join(shared, "key", "left").withColumn("key", F.when(F.col("shared"), own).otherwise(F.col("key"))).drop("shared")
+
+
 def _document(text: Column) -> list[Column]:
     return [F.col("carried.doc_id"), text.alias("text"), F.col("carried.lang"), F.col("carried.source"), F.length(text).cast("long").alias("n_chars")]
 
@@ -51,7 +63,7 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, source: str) -> Da
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates, and one of each repeated row."""
-    keyed = docs.withColumn("key", _key())
+    keyed = _with_own_keys(docs)
     kept = near_duplicates(keyed, id_col="key", similarity_percent=SIMILARITY_PERCENT).where("kept").select(F.col("doc_id").alias("key"))
     return keyed.join(kept, "key", "left_semi").dropDuplicates(["key", "text"]).select(docs.columns)
 

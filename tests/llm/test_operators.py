@@ -247,5 +247,12 @@ def test_pipeline_keeps_one_of_two_documents_that_share_four_fifths(spark, small
     assert [r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, small_dir).collect()] == [1]
 
 
+def test_pipeline_tells_texts_under_one_id_apart(spark, small_dir):
+    copied, alone = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    docs = frame(spark, [(1, copied), (5, f"{copied} tail"), (5, alone)])
+    found = corpus_pipeline.without_near_duplicates(spark, docs, small_dir).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [(1, copied), (5, alone)]
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert WORDS == os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

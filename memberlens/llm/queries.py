@@ -15,12 +15,14 @@ from memberlens.llm.factor_dedup import remove_repeated_passages
 from memberlens.llm.language import identify_languages
 from memberlens.llm.licences import find_licences
 from memberlens.llm.line_dedup import remove_boilerplate_lines
+from memberlens.llm.manifest import build_manifest, folded, row_hash
 from memberlens.llm.near_duplicates import near_duplicates
 from memberlens.llm.neighbours import nearest_neighbours
 from memberlens.llm.packing import pack_documents
 from memberlens.llm.pieces import encoding_digests
 from memberlens.llm.quality import judge_quality
 from memberlens.llm.suffix_dedup import remove_repeated_strings
+from memberlens.llm.token_counts import count_tokens
 from memberlens.sources.tables import table_path
 
 
@@ -85,3 +87,25 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
 def boilerplate_removed(spark: SparkSession, source: str) -> DataFrame:
     """Each document without the lines that ten or more sites carry."""
     return remove_boilerplate_lines(_table(spark, source, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """A hash tree over all documents, and whether each document as found still belongs to its root.
+
+    The check must notice changes, so a seventh of the documents is checked with one character too many in
+    ``n_chars``; those are reported as not verified.
+    """
+    docs = _table(spark, source, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    altered = row_hash(*[f + 1 if i == 3 else f for i, f in enumerate(fields)])
+    found = build_manifest(docs.withColumn("altered", F.when(changed, altered)), row_hash(*fields), carry=("altered",))
+    found = found.withColumn("folded_root", folded(F.coalesce("altered", "leaf"), F.col("path")))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """The length of each document in tokens of a byte-level vocabulary."""
+    return count_tokens(_table(spark, source, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))

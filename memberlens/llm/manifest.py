@@ -52,13 +52,13 @@ def numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
 
 
 def _climb(nodes: DataFrame, fanout: int, levels: int) -> DataFrame:
-    """Add to ``nodes`` (group, at, size, node) the ``path`` of siblings up to the top of their block, and the ``top``.
+    """Add to ``nodes`` (group, at, size, node) the ``path`` of siblings up to the top of their ``block``, and that ``top``.
 
     ``path`` has a struct (left, right) of concatenated sibling hashes for each level.  ``top`` is set on the
     first row of each block.
     """
-    order = Window.partitionBy("group", F.floor(F.col("at") / fanout**levels)).orderBy("at")
-    held, siblings = nodes.withColumn("top", F.col("node")), []
+    order = Window.partitionBy("group", "block").orderBy("at")  # one column for all levels, so that rows are moved once
+    held, siblings = nodes.withColumn("block", F.floor(F.col("at") / fanout**levels)).withColumn("top", F.col("node")), []
     for level in range(levels):
         step = fanout**level
         slot = F.floor(F.col("at") / step) % fanout
@@ -84,17 +84,16 @@ def hash_trees(nodes: DataFrame, fanout: int = FANOUT, levels: int = BLOCK_LEVEL
     """
     block = fanout**levels
     climbed = _climb(nodes, fanout, levels)
-    above = F.floor(F.col("at") / block)
     tops = climbed.where(F.col("at") % block == 0).select(
-        "group", above.alias("at"), F.ceil(F.col("size") / block).alias("size"), F.col("top").alias("node")
+        "group", F.col("block").alias("at"), F.ceil(F.col("size") / block).alias("size"), F.col("top").alias("node")
     )
     tops = cut_lineage(tops)
     if tops.where("size > 1").isEmpty():
-        return climbed.drop("top"), tops.select("group", F.col("node").alias("root"))
+        return climbed.drop("block", "top"), tops.select("group", F.col("node").alias("root"))
     upper, roots = hash_trees(tops, fanout, levels)
-    rest = upper.select("group", F.col("at").alias("above"), F.col("path").alias("rest"))
-    found = climbed.withColumn("above", above).join(rest, ["group", "above"])
-    return found.withColumn("path", F.concat("path", "rest")).drop("rest", "above", "top"), roots
+    rest = upper.select("group", F.col("at").alias("block"), F.col("path").alias("rest"))
+    found = climbed.join(rest, ["group", "block"])
+    return found.withColumn("path", F.concat("path", "rest")).drop("rest", "block", "top"), roots
 
 
 def folded(leaf: Column, path: Column) -> Column:

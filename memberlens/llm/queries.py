@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from memberlens.llm.alignment import align_tokenizers
 from memberlens.llm.factor_dedup import remove_repeated_passages
 from memberlens.llm.language import identify_languages
 from memberlens.llm.licences import find_licences
@@ -109,3 +110,9 @@ def dataset_manifest(spark: SparkSession, source: str) -> DataFrame:
 def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """The length of each document in tokens of a byte-level vocabulary."""
     return count_tokens(_table(spark, source, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+
+
+def aligned_tokenizers(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document, and how usual its links are in the corpus."""
+    files = [tokenizer_file(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokenizers(_table(spark, source, "documents"), *files)[0]

@@ -96,6 +96,8 @@ def convert_value(kind: str, text: Any):
             raise ValueError(f"not a yyyy-MM-dd date: {text!r}")
         return _dt.date.fromisoformat(text)
     if base == "string":
+        if any("\ud800" <= c <= "\udfff" for c in text):
+            raise ValueError("text holds half a character pair")
         return text
     raise ValueError(f"unknown kind {kind!r}")
 
@@ -164,7 +166,7 @@ class Tag:
         if base == "long":
             return f"{int(v)}L"
         if base == "decimal":
-            return f"{v}BD"
+            return f"{v:f}BD"
         if base == "date":
             return f"DATE'{v.isoformat()}'"
         return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -220,11 +222,14 @@ class Tag:
         return (self.field, self.type, self.value)
 
     def to_json(self) -> dict:
+        def text(v) -> str:  # money without an exponent, as it is read back
+            return f"{v:f}" if isinstance(v, _decimal.Decimal) else str(v)
+
         v = self.value
         if self.type == "rangeBoth":
-            v = [str(b) for b in v]
+            v = [text(b) for b in v]
         elif v is not None:
-            v = str(v)
+            v = text(v)
         return {"field": self.field, "type": self.type, "value": v}
 
     @staticmethod
@@ -248,6 +253,10 @@ class RequestCheck:
     tags: tuple[Tag, ...] = ()
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def parse_request(body: Any) -> RequestCheck:
     """Check a request body ``{"selectedTags": [{"name", "value", "type"}, ...]}``.
 
@@ -258,7 +267,7 @@ def parse_request(body: Any) -> RequestCheck:
     if not isinstance(body, str) or not body.strip():
         return RequestCheck(False, None, "empty body")
     try:
-        doc = json.loads(body)
+        doc = json.loads(body, parse_constant=_no_constant)
     except RecursionError:
         return RequestCheck(False, None, "malformed JSON: nested too deeply")
     except ValueError as exc:

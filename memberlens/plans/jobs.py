@@ -23,12 +23,14 @@ from memberlens.operators import audit as A
 from memberlens.operators import catalog as C
 from memberlens.operators import dates as D
 from memberlens.operators import funnel as FN
+from memberlens.operators import identities
 from memberlens.operators import members as M
 from memberlens.operators import models
 from memberlens.operators import profiles as P
 from memberlens.operators import segments as S
 from memberlens.operators import series as T
 from memberlens.operators import terms as H
+from memberlens.operators import timeline
 from memberlens.plans import profile_store as store
 from memberlens.sources import sinks
 from memberlens.sources.tables import PROFILE_SOURCES, load_table, load_tables, read_search_log, table_path
@@ -211,6 +213,30 @@ def member_clusters(
     return models.member_clusters(profiles_from(spark, source, profiles), as_of, k)
 
 
+def resolve_member_identities(spark: SparkSession, source: str) -> DataFrame:
+    """The person behind every member account, found through shared phones and open ids."""
+    return identities.resolve_identities(load_table(spark, "members", source))
+
+
+# ---------------------------------------------------------------- what follows in time
+
+
+def app_visits(spark: SparkSession, source: str, gap_minutes: int = timeline.VISIT_GAP_MINUTES) -> DataFrame:
+    """App events split into visits, and whether each led to a click, a filled cart or an order."""
+    return timeline.app_visits(load_table(spark, "behavior", source), load_table(spark, "member_orders", source), gap_minutes)
+
+
+def search_conversion(spark: SparkSession, source: str) -> DataFrame:
+    """How often members order within a day of searching for each term."""
+    return timeline.search_conversion(H.parse_search_log(_log(spark, source)), load_table(spark, "member_orders", source))
+
+
+def coupon_redemption_rate(spark: SparkSession, source: str) -> DataFrame:
+    """Share of each coupon's grants that were used within the coupon's life."""
+    names = ("coupon_grants", "coupon_uses", "member_orders", "coupons")
+    return timeline.coupon_redemption(*load_tables(spark, source, names).values())
+
+
 # ---------------------------------------------------------------- member reports
 
 

@@ -53,6 +53,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("coupon_channel", T.IntegerType()),
         ("create_time", _NTZ),
     ),
+    "coupon_uses": _schema(("order_id", T.LongType()), ("coupon_id", T.LongType())),
     "deliveries": _schema(
         ("member_id", T.LongType()), ("pick_time", _NTZ), ("arrive_time", _NTZ)
     ),

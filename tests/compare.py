@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = (
-    "members", "member_orders", "order_items", "coupons", "coupon_grants", "deliveries", "feedback",
+    "members", "member_orders", "order_items", "coupons", "coupon_grants", "coupon_uses", "deliveries", "feedback",
     "behavior", "search_log", "raw_dates", "audience_requests",
 )
 

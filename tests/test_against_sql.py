@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from memberlens.operators import audit, catalog, dates, funnel, members, profiles, series, terms
+from memberlens.operators import audit, catalog, dates, funnel, members, profiles, series, terms, timeline
 from memberlens.plans import jobs
 from tests.compare import assert_same, duck
 
@@ -46,6 +46,9 @@ CASES = [
     (jobs.raw_date_style_counts, dates.DATE_STYLE_COUNTS_SQL),
     (jobs.calendar_features, dates.CALENDAR_FEATURES_SQL),
     (jobs.shift_dates, dates.SHIFT_ONE_MONTH_SQL),
+    (jobs.app_visits, timeline.APP_VISITS_SQL),
+    (jobs.search_conversion, timeline.SEARCH_CONVERSION_SQL),
+    (jobs.coupon_redemption_rate, timeline.COUPON_REDEMPTION_SQL),
     (jobs.source_row_audit, audit.SOURCE_ROW_AUDIT_SQL),
 ]
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlens import config
@@ -91,9 +91,9 @@ def default_catalog(as_of) -> list[CatalogTag]:
     return out
 
 
-def assign_tags(profiles: DataFrame, catalog: list[CatalogTag]) -> DataFrame:
-    """``member_id, tag_group, tag``: one row per member and catalog tag it carries."""
-    held = F.array_compact(
+def _held(catalog: list[CatalogTag]) -> Column:
+    """The catalog tags that a profile carries, as an array of ``tag_group, tag``."""
+    return F.array_compact(
         F.array(
             *[
                 F.when(c.tag.holds(), F.struct(F.lit(c.group).alias("tag_group"), F.lit(c.text).alias("tag")))
@@ -101,7 +101,31 @@ def assign_tags(profiles: DataFrame, catalog: list[CatalogTag]) -> DataFrame:
             ]
         )
     )
-    return profiles.select("member_id", F.explode(held).alias("t")).select("member_id", "t.tag_group", "t.tag")
+
+
+def assign_tags(profiles: DataFrame, catalog: list[CatalogTag]) -> DataFrame:
+    """``member_id, tag_group, tag``: one row per member and catalog tag it carries."""
+    held = profiles.select("member_id", F.explode(_held(catalog)).alias("t"))
+    return held.select("member_id", "t.tag_group", "t.tag")
+
+
+def tag_changes(before: DataFrame, after: DataFrame, catalog_before: list[CatalogTag], catalog_after: list[CatalogTag]) -> DataFrame:
+    """``member_id, tag_group, tag, change``: tags that a member holds in only one of two sets of profiles.
+
+    ``change`` is ``gained`` for a tag held only ``after`` and ``lost`` for one held only ``before``.  Tags are the same if their texts
+    are.  The tags of a member are compared as two arrays, so members are joined once and unchanged tags are never rows.
+    """
+    old = before.select("member_id", _held(catalog_before).alias("old"))
+    new = after.select("member_id", _held(catalog_after).alias("new"))
+    both = new.join(old, "member_id", "full")
+    none = F.array().cast(old.schema["old"].dataType)
+    had, has = F.coalesce("old", none), F.coalesce("new", none)
+
+    def only(these: Column, those: Column, change: str) -> Column:
+        return F.transform(F.array_except(these, those), lambda t: F.struct(t["tag_group"], t["tag"], F.lit(change).alias("change")))
+
+    changed = F.concat(only(has, had, "gained"), only(had, has, "lost"))
+    return both.select("member_id", F.explode(changed).alias("t")).select("member_id", "t.tag_group", "t.tag", "t.change")
 
 
 def _stack_counts(counts: DataFrame, catalog: list[CatalogTag], keys: list[str]) -> DataFrame:

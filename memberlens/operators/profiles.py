@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from memberlens import config
-from memberlens.functions.frames import seconds_between
+from memberlens.functions.frames import day_start, seconds_between
 
 PROFILE_COLUMNS = (
     "member_id",
@@ -200,6 +200,21 @@ def build_profiles(tables: dict[str, DataFrame]) -> DataFrame:
     return profile.select(*PROFILE_COLUMNS)
 
 
+def tables_at(tables: dict[str, DataFrame], day) -> dict[str, DataFrame]:
+    """The profile sources as they stood at the start of ``day``.
+
+    Rows count from the time they were made, deliveries from their arrival.  Members without a registration time
+    were always there; order lines follow their orders, and coupons are definitions.
+    """
+    bound, made = day_start(day), F.col("create_time")
+    held = dict(tables)
+    held["members"] = tables["members"].where(made.isNull() | (made < bound))
+    for name in ("member_orders", "coupon_grants", "feedback"):
+        held[name] = tables[name].where(made < bound)
+    held["deliveries"] = tables["deliveries"].where(F.col("arrive_time") < bound)
+    return held
+
+
 def members_never_ordered(members: DataFrame, orders: DataFrame) -> DataFrame:
     """Members whose id appears in no order, for activation campaigns."""
     # One row per ordering member before the anti join, so a member with a very large

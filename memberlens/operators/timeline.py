@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from memberlens import config
 from memberlens.functions.frames import trimmed_lower
+from memberlens.sources.sinks import cut_lineage
 
 VISIT_GAP_MINUTES = 30
 CONVERSION_HOURS = 24
@@ -105,7 +106,8 @@ def search_conversion(searches: DataFrame, orders: DataFrame, within_hours: int
     ``searches`` are parsed log lines; those without a term, a time or a member are left out.  A search converts if
     its member has a completed order at or after it and at most ``within_hours`` later.
     """
-    asked = searches.where((F.col("term") != "") & _all_known(["search_time", "member_id"])).select("term", "member_id", "search_time")
+    asked = searches.where((F.col("term") != "") & _all_known(["search_time", "member_id"]))
+    asked = cut_lineage(asked.select("term", "member_id", "search_time"))  # so that lines are parsed once
     marks = completed_orders(orders).withColumnRenamed("create_time", "search_time")
     found = with_next(asked, marks, ["member_id"], "search_time", "order_time")
     in_time = F.col("order_time") <= F.col("search_time") + _minutes(60 * within_hours)

@@ -13,26 +13,31 @@ from __future__ import annotations
 
 import hashlib
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens import config
+from memberlens.functions.frames import as_date
 from memberlens.functions.tags import FIELDS
 from memberlens.operators import audit as A
 from memberlens.operators import catalog as C
+from memberlens.operators import dashboard
 from memberlens.operators import dates as D
 from memberlens.operators import funnel as FN
 from memberlens.operators import identities
 from memberlens.operators import members as M
 from memberlens.operators import models
 from memberlens.operators import profiles as P
+from memberlens.operators import recommend
 from memberlens.operators import segments as S
 from memberlens.operators import series as T
 from memberlens.operators import terms as H
 from memberlens.operators import timeline
 from memberlens.plans import profile_store as store
 from memberlens.sources import sinks
+from memberlens.streaming.incremental import overwrite_partitions
 from memberlens.sources.tables import PROFILE_SOURCES, load_table, load_tables, read_search_log, table_path
 
 AS_OF = config.SHOP_DAY
@@ -136,6 +141,13 @@ def tag_cooccurrence(spark: SparkSession, source: str, as_of=AS_OF, profiles: st
     return C.tag_cooccurrence(profiles_from(spark, source, profiles), C.default_catalog(as_of))
 
 
+def tag_changes(spark: SparkSession, source: str, as_of=AS_OF, days: int = 7) -> DataFrame:
+    """Catalog tags that each member gained or lost within the last ``days`` days."""
+    tables, earlier = load_tables(spark, source, PROFILE_SOURCES), as_date(as_of) - timedelta(days=days)
+    before, after = (P.build_profiles(P.tables_at(tables, day)) for day in (earlier, as_of))
+    return C.tag_changes(before, after, C.default_catalog(earlier), C.default_catalog(as_of))
+
+
 def _requests(spark: SparkSession, source: str) -> DataFrame:
     return load_table(spark, "audience_requests", source)
 
@@ -201,6 +213,11 @@ def repeat_purchase_propensity(
     return models.repeat_purchase_propensity(load_tables(spark, source, PROFILE_SOURCES), as_of, horizon_days)
 
 
+def recommend_goods(spark: SparkSession, source: str) -> DataFrame:
+    """The five goods that each buyer has not bought yet and is most likely to want."""
+    return recommend.recommend_goods(*load_tables(spark, source, ("members", "member_orders", "order_items")).values())
+
+
 def rfm_segments(spark: SparkSession, source: str, as_of=AS_OF, profiles: str | None = None) -> DataFrame:
     """Recency, frequency and monetary quintile scores of every member who ordered."""
     return models.rfm_segments(profiles_from(spark, source, profiles), as_of)
@@ -252,6 +269,24 @@ def member_overview_report(spark: SparkSession, source: str, target: str | None
     return report
 
 
+def dashboard_feed(spark: SparkSession, source: str, as_of=AS_OF, target: str | None = None) -> DataFrame:
+    """The figures behind every chart of the dashboard, stored by ``as_of``; a rerun replaces that day only."""
+    tables = load_tables(spark, source, (*PROFILE_SOURCES, "behavior"))
+    members, orders, grants = tables["members"], tables["member_orders"], tables["coupon_grants"]
+    figures = dashboard.dashboard_figures(
+        growth=T.growth_series(members, orders, as_of),
+        shares=M.distribution_shares(members),
+        overview=M.member_overview(members, orders, grants),
+        weeks=T.week_over_week(members, orders, as_of),
+        expiry=T.expiry_buckets(grants, as_of),
+        funnel=FN.conversion_funnel(tables["behavior"], orders, grants),
+        tags=C.tag_counts(P.build_profiles(tables), C.default_catalog(as_of)),
+    )
+    path, day = _target(spark, target, "dashboard", source), as_date(as_of)
+    overwrite_partitions(figures.coalesce(1).withColumn("as_of", F.lit(day)), path, ["as_of"])
+    return sinks.read_table(spark, path).where(F.col("as_of") == F.lit(day)).drop("as_of")
+
+
 def distribution_shares(spark: SparkSession, source: str) -> DataFrame:
     """Member counts and percentage shares by sex and by sign-up channel."""
     return M.distribution_shares(load_table(spark, "members", source))

@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -60,8 +61,7 @@ def duck_rows(con, sql: str) -> list:
 
 def assert_same(df, con, sql: str) -> None:
     got, want = spark_rows(df), duck_rows(con, sql)
-    missing = [r for r in want if r not in got]
-    extra = [r for r in got if r not in want]
+    missing, extra = list((Counter(want) - Counter(got)).elements()), list((Counter(got) - Counter(want)).elements())
     assert len(got) == len(want) and not missing and not extra, (
         f"{len(got)} rows vs {len(want)}; missing {missing[:5]}; extra {extra[:5]}"
     )

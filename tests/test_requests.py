@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 import re
 from decimal import Decimal
 
@@ -244,3 +245,24 @@ def test_hostile_request_bodies_are_rejected_with_a_reason(spark):
     assert all(c.reason for c in checks[:3])
     people = spark.createDataFrame([("${spark.app.id}",), (spark.conf.get("spark.app.id"),)], "phone string")
     assert [r.phone for r in people.where(segment_condition(checks[3].tags)).collect()] == ["${spark.app.id}"]
+
+
+def test_accepted_values_survive_storage_and_run(spark):
+    """Made-up values, valid and not: whatever is accepted can be stored, read back and run."""
+    from memberlens.functions.tags import FIELDS, TAG_TYPES
+    from memberlens.operators.segments import segment_all_members, validate_requests
+
+    rng = random.Random(4)
+    values = ["0.0000001", "-0.0000000001", "1e-7", "\ud800", "a\udc00b", "😀", "${x}", "'", "\\", "", "2019-02-30", "2019-11-01", 1e-7, 1e400, 0.1]
+    values += [7, -1, 2**63, True, None, "9" * 26, "9" * 27, "0.1-0.2", "2019-11-01-2019-11-30", "5-1", [1], {"a": 1}, "NaN", "\x00"]
+    bodies = ['{"selectedTags": [], "x": NaN}', '{"selectedTags": [{"name": "orderMoney", "type": "match", "value": Infinity}]}']
+    for field, (camel, _) in FIELDS.items():
+        for value in values:
+            tag = {"name": rng.choice([field, camel]), "value": value, "type": rng.choice(TAG_TYPES)}
+            bodies.append(json.dumps({"selectedTags": [tag]}))
+    bodies.append(json.dumps({"selectedTags": [{"name": "chargeMoney", "value": "0.0000001", "type": "rangeGte"}]}))
+    requests = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    valid = {r.request_id for r in validate_requests(requests).where("valid").collect()}
+    assert not {0, 1} & valid and len(bodies) - 1 in valid
+    profiles = jobs.profiles_from(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).limit(50)
+    assert {r.request_id for r in segment_all_members(profiles, requests).collect()} <= valid

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.llm.textscan import WORD_SLICE_BYTES, slices
-from memberlens.llm.units import BYTE_LETTERS, parts, units
+from memberlens.llm.units import parts, units
 from memberlens.sources.sinks import cut_lineage
 
 LANE_BYTES = 2048
@@ -47,44 +48,40 @@ class TwoTokenizers:
         if self.a.normalizer or json.loads(byte_level)["pre_tokenizer"].get("add_prefix_space"):
             raise ValueError("the byte-level tokenizer must take texts as they are")
         proto = sentencepiece_model_pb2.ModelProto.FromString(pieces)
+        spec = proto.normalizer_spec
+        if spec.precompiled_charsmap or spec.remove_extra_whitespaces or not proto.trainer_spec.byte_fallback:
+            raise ValueError("the piece model must take texts as they are and have a piece for every byte")
         if any(_MARK in p.piece.lstrip(_MARK) for p in proto.pieces):
             raise ValueError("pieces must keep to white-space boundaries")
-        proto.normalizer_spec.add_dummy_prefix = False  # units bring their own space
+        spec.add_dummy_prefix = False  # units bring their own space
         self.b = SentencePieceProcessor(model_proto=proto.SerializeToString())
-        byte_of = {letter: b for b, letter in BYTE_LETTERS.items()}
-        self.a_bytes = {i: bytes(map(byte_of.get, t)) for t, i in self.a.get_vocab(False).items()}
-        self.b_bytes = [
-            bytes([int(p.piece[3:5], 16)]) if p.type == p.BYTE else p.piece.replace(_MARK, " ").encode() for p in proto.pieces
-        ]
-        self.a_sizes = np.zeros(max(self.a_bytes) + 1, np.int64)
-        self.a_sizes[list(self.a_bytes)] = [len(t) for t in self.a_bytes.values()]
-        self.b_sizes = np.array([len(t) for t in self.b_bytes])
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.a_sizes = np.zeros(self.a.get_vocab_size(), np.int64)
+        for token, i in self.a.get_vocab(False).items():
+            self.a_sizes[i] = len(token)  # a letter stands for each byte
+        self.b_sizes = np.array([1 if p.type == p.BYTE else len(p.piece.replace(_MARK, " ").encode()) for p in proto.pieces])
+        self.a_ids: dict[str, bytes] = {}
+        self.b_ids: dict[str, bytes] = {}
+        self.changed: set[str] = set()
 
     def learn(self, new: list[str]) -> None:
-        """Encode units; those whose tokens do not give their bytes back are kept as None."""
-        if len(self.known) > CACHED_UNITS:
-            self.known.clear()
-        pairs = zip(self.a.encode_batch_fast(new, add_special_tokens=False), self.b.encode(new, num_threads=1), strict=True)
-        for unit, (a, b) in zip(new, pairs, strict=True):
-            text = unit.encode("utf-8", "surrogatepass")
-            same = b"".join(map(self.a_bytes.get, a.ids)) == text == b"".join([self.b_bytes[i] for i in b])
-            self.known[unit] = (np.array(a.ids, "i4").tobytes(), np.array(b, "i4").tobytes()) if same else None
+        """Encode units.  Both sides give their bytes back, but for a mark in a text, which side b reads as a space."""
+        self.a_ids.update(zip(new, [array("i", e.ids).tobytes() for e in self.a.encode_batch_fast(new, add_special_tokens=False)], strict=True))
+        self.b_ids.update(zip(new, [array("i", ids).tobytes() for ids in self.b.encode(new, num_threads=1)], strict=True))
+        self.changed.update(unit for unit in new if _MARK in unit)
 
     def encode(self, lanes: list[bytes]) -> list[tuple[bytes, bytes] | None]:
         """Both sides' ids of each lane, or None where a side does not give the text back."""
         split = [units(lane.decode("utf-8", "replace")) for lane in lanes]
-        have = self.known
-        new = set().union(*split).difference(have)
+        needed = set().union(*split)
+        new = needed.difference(self.a_ids)
+        if len(self.a_ids) + len(new) > CACHED_UNITS:
+            for known in (self.a_ids, self.b_ids, self.changed):
+                known.clear()
+            new = needed
         if new:
             self.learn(list(new))
-            if missing := set().union(*split).difference(have):  # forgotten to make room
-                self.learn(list(missing))
-        found = []
-        for lane in split:
-            tokens = [have[u] for u in lane]
-            found.append(None if None in tokens else (b"".join([a for a, _ in tokens]), b"".join([b for _, b in tokens])))
-        return found
+        a, b = self.a_ids.__getitem__, self.b_ids.__getitem__
+        return [(b"".join(map(a, lane)), b"".join(map(b, lane))) if self.changed.isdisjoint(lane) else None for lane in split]
 
 
 @lru_cache(maxsize=1)
@@ -152,6 +149,13 @@ def linked_pairs(a_ids, b_ids, groups) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return owner, np.r_[single, a[left] << _SIDE_BITS | b[right]], np.r_[np.ones(len(single), np.int64), a_times[left] * b_times[right]]
 
 
+@lru_cache(maxsize=1)
+def _decimals(n: int) -> np.ndarray:
+    """The digits of the numbers below ``n``, after as many zero bytes as needed."""
+    width = len(str(n - 1))
+    return np.frombuffer(b"".join(str(i).encode().rjust(width, b"\0") for i in range(n)), np.uint8).reshape(n, width)
+
+
 def _rendered(a_ids, b_ids, groups) -> tuple[bytes, np.ndarray]:
     """Every group as ``a1,a2|b1,b2;`` in decimal ids, and where each group's text ends."""
     a_from, a_to, b_from, b_to = groups
@@ -159,13 +163,8 @@ def _rendered(a_ids, b_ids, groups) -> tuple[bytes, np.ndarray]:
     ids[_ranges(a_from + b_from, a_to - a_from)] = a_ids
     ids[_ranges(a_to + b_from, b_to - b_from)] = b_ids
     mark[a_to + b_from - 1], mark[a_to + b_to - 1] = ord("|"), ord(";")
-    width = len(str(1 << _SIDE_BITS))
-    digits = np.zeros((len(ids), width + 1), np.uint8)
-    digits[:, width] = mark
-    for k in range(width):
-        shown = ids > 0 if k else np.ones(len(ids), bool)
-        digits[shown, width - 1 - k] = ids[shown] % 10 + ord("0")
-        ids //= 10
+    decimals = _decimals(max(int(ids.max(initial=0)) + 1, 1 << 16))
+    digits = np.concatenate([decimals[ids], mark[:, None]], axis=1)
     shown = digits > 0
     return digits[shown].tobytes(), np.cumsum(shown.sum(axis=1))[a_to + b_to - 1]
 

@@ -58,7 +58,7 @@ def test_alignment_equals_a_plain_version(spark):
 
     back = {letter: b for b, letter in BYTE_LETTERS.items()}
     rows = [*corpus(), *((10_000 + i, t) for i, t in enumerate(odd_texts(1500)))]
-    rows += [(20_000, "▁ marked"), (20_001, "<s> <0x41> </s>"), (20_002, "ab cd\r\n;\r " * 20_000), (20_002, "ab"), (None, "x"), (20_003, "=" * 9000)]
+    rows += [(20_000, "▁ marked"), (20_001, "<s> <0x41> </s>"), (20_002, "ab cd\r\n;\r " * 20_000), (20_002, "ab"), (None, "x\x00y"), (20_003, "=" * 9000)]
 
     def piece(i: int) -> bytes:
         text = second.id_to_piece(i)

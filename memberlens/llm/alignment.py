@@ -13,7 +13,6 @@ of about two megabytes, so that counts are looked up once for each pair of a blo
 from __future__ import annotations
 
 import json
-import os
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -26,62 +25,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberlens.llm.textscan import WORD_SLICE_BYTES, slices
-from memberlens.llm.units import parts, units
+from memberlens.llm.units import BYTE_LETTERS, parts
 from memberlens.sources.sinks import cut_lineage
 
 LANE_BYTES = 2048
-CACHED_UNITS = 300_000
 _SIDE_BITS = 24  # a pair of token ids is one number: a << 24 | b
 _MARK = "▁"
+#: How byte-level tokenizers split texts into words.
+_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class TwoTokenizers:
-    """Encodes units with a byte-level tokenizer (a) and with a piece model (b)."""
+    """Encodes lanes of text with a byte-level tokenizer (a) and with a piece model (b)."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
-        if self.a.normalizer or json.loads(byte_level)["pre_tokenizer"].get("add_prefix_space"):
-            raise ValueError("the byte-level tokenizer must take texts as they are")
+        from tiktoken import Encoding
+
+        spec = json.loads(byte_level)
+        byte_of, special = {letter: b for b, letter in BYTE_LETTERS.items()}, {t["content"] for t in spec["added_tokens"]}
+        ranks = {bytes(map(byte_of.get, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        merged = [bytes(map(byte_of.get, "".join(m) if isinstance(m, list) else m.replace(" ", ""))) for m in spec["model"]["merges"]]
+        if spec["normalizer"] or spec["pre_tokenizer"].get("add_prefix_space") or any(ranks[t] != 256 + i for i, t in enumerate(merged)):
+            raise ValueError("the byte-level tokenizer must take texts as they are and number its tokens in the order of merges")
+        self.a = Encoding("a", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
         proto = sentencepiece_model_pb2.ModelProto.FromString(pieces)
         spec = proto.normalizer_spec
         if spec.precompiled_charsmap or spec.remove_extra_whitespaces or not proto.trainer_spec.byte_fallback:
             raise ValueError("the piece model must take texts as they are and have a piece for every byte")
         if any(_MARK in p.piece.lstrip(_MARK) for p in proto.pieces):
             raise ValueError("pieces must keep to white-space boundaries")
-        spec.add_dummy_prefix = False  # units bring their own space
+        spec.add_dummy_prefix = False  # lanes bring their own space
         self.b = SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.a_sizes = np.zeros(self.a.get_vocab_size(), np.int64)
-        for token, i in self.a.get_vocab(False).items():
-            self.a_sizes[i] = len(token)  # a letter stands for each byte
+        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_sizes[list(ranks.values())] = [len(t) for t in ranks]
         self.b_sizes = np.array([1 if p.type == p.BYTE else len(p.piece.replace(_MARK, " ").encode()) for p in proto.pieces])
-        self.a_ids: dict[str, bytes] = {}
-        self.b_ids: dict[str, bytes] = {}
-        self.changed: set[str] = set()
-
-    def learn(self, new: list[str]) -> None:
-        """Encode units.  Both sides give their bytes back, but for a mark in a text, which side b reads as a space."""
-        self.a_ids.update(zip(new, [array("i", e.ids).tobytes() for e in self.a.encode_batch_fast(new, add_special_tokens=False)], strict=True))
-        self.b_ids.update(zip(new, [array("i", ids).tobytes() for ids in self.b.encode(new, num_threads=1)], strict=True))
-        self.changed.update(unit for unit in new if _MARK in unit)
 
     def encode(self, lanes: list[bytes]) -> list[tuple[bytes, bytes] | None]:
-        """Both sides' ids of each lane, or None where a side does not give the text back."""
-        split = [units(lane.decode("utf-8", "replace")) for lane in lanes]
-        needed = set().union(*split)
-        new = needed.difference(self.a_ids)
-        if len(self.a_ids) + len(new) > CACHED_UNITS:
-            for known in (self.a_ids, self.b_ids, self.changed):
-                known.clear()
-            new = needed
-        if new:
-            self.learn(list(new))
-        a, b = self.a_ids.__getitem__, self.b_ids.__getitem__
-        return [(b"".join(map(a, lane)), b"".join(map(b, lane))) if self.changed.isdisjoint(lane) else None for lane in split]
+        """Both sides' ids of each lane.  None for a lane with a mark in it, which side b would give back as a space."""
+        texts = [lane.decode("utf-8", "replace") for lane in lanes]
+        sides = zip(texts, map(self.a.encode_ordinary, texts), self.b.encode(texts, num_threads=1), strict=True)
+        return [None if _MARK in text else (array("i", a).tobytes(), array("i", b).tobytes()) for text, a, b in sides]
 
 
 @lru_cache(maxsize=1)

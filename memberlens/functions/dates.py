@@ -10,6 +10,8 @@ involved, and a bad value never fails a task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -101,6 +103,20 @@ def parse_styled(text: Column, styles=STYLES, style: Column | None = None) -> Co
     return F.when(s < 60, ts)
 
 
+_WRITTEN = {"yyyy": F.year, "MM": F.month, "dd": F.dayofmonth, "HH": F.hour, "mm": F.minute, "ss": F.second}
+
+
+def styled_text(ts: Column, style: str) -> Column:
+    """A ``timestamp_ntz`` written in ``style``, made of yyyy, MM, dd, HH, mm, ss and other signs than ASCII letters.
+
+    Built from the time's own parts: ``date_format`` would move times that the session's time zone skips.
+    """
+    parts = re.findall("|".join(_WRITTEN) + "|.", style)
+    if any(re.fullmatch("[A-Za-z]", p) for p in parts):
+        raise ValueError(f"unknown letters in date style {style!r}")
+    return F.concat(*[F.lpad(_WRITTEN[p](ts).cast("string"), len(p), "0") if p in _WRITTEN else F.lit(p) for p in parts])
+
+
 def weekday_number(ts: Column) -> Column:
     """Weekday 1 (Monday) to 7 (Sunday)."""
     return F.weekday(ts) + 1

@@ -30,7 +30,7 @@ def normalize_dates(
         "style",
         (F.col("style").isNotNull() & F.col("ts").isNotNull()).alias("is_date"),
         "ts",
-        (F.substring(F.col("ts").cast("string"), 1, 19) if out_style == OUT_STYLE else F.date_format("ts", out_style)).alias("text"),
+        (F.substring(F.col("ts").cast("string"), 1, 19) if out_style == OUT_STYLE else D.styled_text(F.col("ts"), out_style)).alias("text"),
     )
 
 
@@ -93,7 +93,7 @@ def shift_dates(df: DataFrame, cols, unit: str, amount: int) -> DataFrame:
         )
         text = None
         for name, _, _ in D.STYLES:
-            v = F.date_format("_moved", name)
+            v = D.styled_text(F.col("_moved"), name)
             text = F.when(F.col("_style") == name, v) if text is None else text.when(F.col("_style") == name, v)
         out = out.withColumn(target, text).drop("_style", "_moved")
     return out

@@ -119,10 +119,13 @@ def fit_propensity(training: DataFrame, reg_param: float = 0.01):
 def repeat_purchase_propensity(tables: dict[str, DataFrame], as_of, horizon_days: int = 30) -> DataFrame:
     """``member_id, score, decile``: chance of ordering within ``horizon_days`` after ``as_of``.
 
-    ``decile`` is 10 for the highest-scoring tenth of members.
+    ``decile`` is 10 for the highest-scoring tenth of members.  Both are null if no member is old enough to learn from.
     """
-    model = fit_propensity(cut_lineage(propensity_training_set(tables, as_of, horizon_days)))
+    training = cut_lineage(propensity_training_set(tables, as_of, horizon_days))
     current = member_features(build_profiles(tables), as_of)
+    if training.isEmpty():
+        return current.select("member_id", F.lit(None).cast("double").alias("score"), F.lit(None).cast("int").alias("decile"))
+    model = fit_propensity(training)
     # Stored once: the decile edges and the result both read it.
     scored = cut_lineage(model.transform(current).select(
         "member_id", vector_to_array("probability")[1].alias("score")
@@ -138,6 +141,8 @@ def repeat_purchase_propensity(tables: dict[str, DataFrame], as_of, horizon_days
 def member_clusters(profiles: DataFrame, as_of, k: int = 6, seed: int = 7) -> DataFrame:
     """``member_id, cluster, distance``: k-means segments of standardized profile features."""
     features = cut_lineage(member_features(profiles, as_of))
+    if features.isEmpty():
+        return features.select("member_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     model = _assembler_pipeline(KMeans(featuresCol="features", k=k, seed=seed, predictionCol="cluster")).fit(features)
     centers = model.stages[-1].clusterCenters()
     out = model.transform(features)
@@ -169,6 +174,9 @@ def rfm_segments(profiles: DataFrame, as_of, bins: int = 5) -> DataFrame:
         F.coalesce(F.col("order_money"), F.lit(0)).cast("double").alias("spend"),
     )
     buyers = cut_lineage(buyers)  # the quantile edges and the scores both read it
+    if buyers.isEmpty():
+        scores = [F.lit(0).alias(c) for c in ("r_score", "f_score", "m_score")]
+        return buyers.select("member_id", "recency_days", F.col("orders").cast("bigint"), "spend", *scores, F.lit("").alias("rfm"))
     model = Pipeline(
         stages=[
             QuantileDiscretizer(

@@ -65,11 +65,11 @@ def repeat_buyers_following_account(spark: SparkSession, source: str) -> DataFra
     return P.repeat_buyers_following(load_table(spark, "members", source), load_table(spark, "member_orders", source))
 
 
-def build_member_profiles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def build_member_profiles(spark: SparkSession, source: str, target: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Build one profile per member and store it keyed by member id, replacing earlier runs."""
     path = _target(spark, target, "profiles", source)
-    store.store_profiles(load_tables(spark, source, PROFILE_SOURCES), path)
-    return store.read_stored(spark, path)
+    store.store_profiles(load_tables(spark, source, PROFILE_SOURCES), path, fmt)
+    return store.read_stored(spark, path, fmt)
 
 
 def refresh_member_profiles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

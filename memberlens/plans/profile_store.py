@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.operators.profiles import PROFILE_COLUMNS, build_profiles
-from memberlens.sources.sinks import cut_lineage
+from memberlens.sources.sinks import cut_lineage, write_table
 from memberlens.streaming.incremental import exists, member_bucket, overwrite_partitions
 
 
@@ -25,19 +25,21 @@ def _bucketed(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("bucket", member_bucket())
 
 
-def store_profiles(tables: dict[str, DataFrame], target: str) -> None:
+def store_profiles(tables: dict[str, DataFrame], target: str, fmt: str = "parquet") -> None:
     """Build profiles from ``tables`` and store them at ``target``, replacing earlier runs.
 
+    ``fmt`` is any format that Spark can write here and partition, such as ``orc``.
+
     ``rebalance`` lets adaptive execution size the write tasks while keeping each bucket's
     rows together, so files are neither tiny nor one per huge bucket.
     """
     rows = _bucketed(build_profiles(tables)).hint("rebalance", "bucket").sortWithinPartitions("bucket", "member_id")
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(target)
+    write_table(rows, target, fmt, partition_by=["bucket"])
 
 
-def read_stored(spark: SparkSession, target: str) -> DataFrame:
+def read_stored(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """The stored profiles, without the bucket column."""
-    return spark.read.parquet(target).select(*PROFILE_COLUMNS)
+    return spark.read.format(fmt).load(target).select(*PROFILE_COLUMNS)
 
 
 def bucket_digests(profiles: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from memberlens.operators import funnel as FN
 from memberlens.operators import profiles as P
 from memberlens.operators import series as T
 from memberlens.operators import terms as H
-from memberlens.sources.tables import SCHEMAS
+from memberlens.sources.tables import PROFILE_SOURCES, SCHEMAS
 from memberlens.streaming import incremental as I
 
 AS_OF = config.SHOP_DAY
@@ -368,5 +368,5 @@ def stream_member_profiles(
 
     I.run(stream, handle, os.path.join(base, "checkpoint"), interval)
     if not I.exists(spark, result):
-        return spark.createDataFrame([], "member_id bigint").select(*[F.lit(None).alias(c) for c in P.PROFILE_COLUMNS])
+        return P.build_profiles({name: spark.createDataFrame([], SCHEMAS[name]) for name in PROFILE_SOURCES})
     return spark.read.parquet(result).select(*P.PROFILE_COLUMNS)

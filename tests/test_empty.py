@@ -51,6 +51,15 @@ def test_fixed_shapes(spark, empty_dir):
         jobs.source_row_audit,
         jobs.registration_cohort_orders,
         jobs.churn_risk_members,
+        jobs.rfm_segments,
+        jobs.member_clusters,
+        jobs.repeat_purchase_propensity,
+        jobs.resolve_member_identities,
+        jobs.app_visits,
+        jobs.search_conversion,
+        jobs.coupon_redemption_rate,
+        jobs.recommend_goods,
+        jobs.tag_changes,
     ],
     ids=lambda f: f.__name__,
 )
@@ -70,7 +79,8 @@ def test_runs_on_empty_tables(spark, empty_dir, job):
 def test_streams_without_any_row(spark, empty_dir, scratch, job):
     from memberlens.streaming import jobs as streams
 
-    assert getattr(streams, job)(spark, empty_dir, target=scratch).count() == 0
+    found = getattr(streams, job)(spark, empty_dir, target=scratch)
+    assert found.count() == 0 and "void" not in found.schema.simpleString()
 
 
 def test_profiles_stream_before_the_first_order(spark, empty_dir, small_dir, scratch):

@@ -161,3 +161,16 @@ def test_report_sinks(spark, small_dir, scratch):
     again = jobs.clean_member_orders(spark, small_dir, target=os.path.join(scratch, "orders"))
     assert first == again.count() == again.select("order_id").distinct().count()
     assert sinks.to_json_records(spark.createDataFrame([(1, None)], "a int, b string")).first().json == '{"a":1}'
+
+
+def test_date_text_does_not_depend_on_the_session_zone(spark):
+    df = spark.createDataFrame([("2019-03-10 01:30:00",), ("2019/3/10 01:30",), ("3月10日 01:30",)], "s string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # where 02:30 does not exist on that day
+    try:
+        moved = {r.s for r in dates.shift_dates(df, ["s"], "hours", 1).collect()}
+        written = dates.normalize_dates(df.withColumn("id", F.lit(1)).limit(1), "s", out_style="yyyy年MM月dd日 HH:mm").first().text
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert moved == {"2019-03-10 02:30:00", "2019/03/10 02:30", "03月10日 02:30"}
+    assert written == "2019年03月10日 01:30"

@@ -53,3 +53,9 @@ def test_read_profiles_returns_profile_fields(spark, small_dir, scratch):
     jobs.build_member_profiles(spark, small_dir, target=target)
     assert tuple(sinks.read_profiles(spark, target).columns) == PROFILE_COLUMNS
     assert sinks.read_profiles(spark, target, ["member_id", "phone"]).columns == ["member_id", "phone"]
+
+
+def test_profiles_in_another_format(spark, scratch):
+    tables, target = golden_tables(spark), os.path.join(scratch, "orc")
+    profile_store.store_profiles(tables, target, fmt="orc")
+    assert spark_rows(profile_store.read_stored(spark, target, fmt="orc")) == spark_rows(build_profiles(tables))

@@ -7,7 +7,7 @@ accounts already known to belong together, so that long chains take few passes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlens import config
@@ -16,15 +16,19 @@ from memberlens.sources.sinks import cut_lineage
 COUNTRY_CODE = "+86"
 
 
+def phone_digits(column: str = "phone") -> Column:
+    """The digits of a phone number, without surrounding white space, a leading country code and all other signs."""
+    phone = F.regexp_replace(column, r"^\s+|\s+$", "")
+    local = F.when(phone.startswith(COUNTRY_CODE), F.substring(phone, len(COUNTRY_CODE) + 1, 1 << 30)).otherwise(phone)
+    return F.regexp_replace(local, "[^0-9]", "")
+
+
 def contact_keys(members: DataFrame) -> DataFrame:
     """``member_id, key``: the phone digits and the open id of every account, each marked with its kind.
 
-    White space around a phone, a leading country code and all other signs are dropped.  Missing values,
-    empty ones and the text ``null`` give no key.
+    Missing values, empty ones and the text ``null`` give no key.
     """
-    phone = F.regexp_replace("phone", r"^\s+|\s+$", "")
-    local = F.when(phone.startswith(COUNTRY_CODE), F.substring(phone, len(COUNTRY_CODE) + 1, 1 << 30)).otherwise(phone)
-    digits = F.regexp_replace(local, "[^0-9]", "")
+    digits = phone_digits()
     keys = F.array(
         F.when(digits != "", F.concat(F.lit("phone:"), digits)),
         F.when(~F.col("mp_open_id").isin("", config.NULL_TEXT), F.concat(F.lit("open:"), F.col("mp_open_id"))),
@@ -69,3 +73,17 @@ def resolve_identities(members: DataFrame) -> DataFrame:
     several = cut_lineage(rows.groupBy("person_id").agg(F.count("*").alias("accounts")).where("accounts > 1"))
     found = rows.join(several, "person_id", "left")
     return found.select("member_id", "person_id", F.coalesce("accounts", F.lit(1)).cast("bigint").alias("accounts"))
+
+
+def contact_plan(matches: DataFrame, people: DataFrame) -> DataFrame:
+    """``person_id, request_id, member_id, phone``: one message for each person that an audience reaches.
+
+    ``matches`` holds ``request_id, member_id, matched_tags, phone`` of all audiences, ``people`` the result of
+    :func:`resolve_identities`.  A person is contacted for the request, and at the account, with the most matched tags; ties go to the
+    lowest request id, then to the lowest member id.  Accounts without phone digits are left out.
+    """
+    choice = F.min(F.struct((-F.col("matched_tags")).alias("order"), "request_id", "member_id", "phone")).alias("best")
+    # The best request of each account first, so that accounts are joined once.
+    accounts = matches.where(F.coalesce(phone_digits(), F.lit("")) != "").groupBy("member_id").agg(choice)
+    named = accounts.join(people.select("member_id", "person_id"), "member_id")
+    return named.groupBy("person_id").agg(F.min("best").alias("best")).select("person_id", "best.request_id", "best.member_id", "best.phone")

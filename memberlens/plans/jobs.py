@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from memberlens import config
 from memberlens.functions.frames import as_date
-from memberlens.functions.tags import FIELDS
 from memberlens.operators import audit as A
 from memberlens.operators import catalog as C
 from memberlens.operators import dashboard
@@ -31,6 +30,7 @@ from memberlens.operators import members as M
 from memberlens.operators import models
 from memberlens.operators import profiles as P
 from memberlens.operators import recommend
+from memberlens.operators import search_index
 from memberlens.operators import segments as S
 from memberlens.operators import series as T
 from memberlens.operators import terms as H
@@ -106,14 +106,29 @@ def profile_search_documents(
     spark: SparkSession, source: str, target: str | None = None, profiles: str | None = None
 ) -> DataFrame:
     """Each profile as a search-index JSON document with camelCase keys, keyed by member id."""
-    profiles = profiles_from(spark, source, profiles)
-    doc = F.to_json(F.struct(*[F.col(c).alias(FIELDS[c][0]) for c in P.PROFILE_COLUMNS]))
-    docs = profiles.select(F.col("member_id").alias("doc_id"), doc.alias("doc"))
+    docs = search_index.search_documents(profiles_from(spark, source, profiles))
     path = _target(spark, target, "profile_documents", source)
     sinks.write_table(docs, path, sort_by=["doc_id"])
     return sinks.read_table(spark, path)
 
 
+def publish_search_index(
+    spark: SparkSession, source: str, as_of=AS_OF, target: str | None = None, whole: bool = False
+) -> DataFrame:
+    """Documents that are new or changed since the day before ``as_of``, also written as load files.
+
+    The files lie under ``<target>/<as_of>/load``.  With ``whole``, for an empty index, every document is written.
+    """
+    tables, day = load_tables(spark, source, PROFILE_SOURCES), as_date(as_of)
+    before, after = (search_index.search_documents(P.build_profiles(P.tables_at(tables, d))) for d in (day - timedelta(days=1), day))
+    path = os.path.join(_target(spark, target, "search_index", source), str(day))
+    changed = search_index.changed_documents(before.limit(0) if whole else before, after)
+    sinks.write_table(changed, os.path.join(path, "changes"))
+    stored = sinks.read_table(spark, os.path.join(path, "changes"))
+    search_index.load_lines(stored).write.mode("overwrite").text(os.path.join(path, "load"))
+    return stored
+
+
 # ---------------------------------------------------------------- catalog and segments
 
 
@@ -183,6 +198,29 @@ def segment_breakdown(spark: SparkSession, source: str, profiles: str | None = N
     return S.segment_breakdown(profiles_from(spark, source, profiles), _requests(spark, source))
 
 
+def _write_request_files(requests: DataFrame, lines: DataFrame, files: str) -> None:
+    """One download file per valid request, an empty one if it has no ``lines``."""
+    sinks.write_audience_files(lines, files)
+    valid = S.validate_requests(requests).where("valid").select("request_id").distinct()
+    nobody = valid.join(lines.select("request_id"), "request_id", "left_anti").collect()
+    sinks.write_empty_files(requests.sparkSession, [f"{files}/request_id={r.request_id}/part-empty.txt" for r in nobody])
+
+
+def contact_plan(spark: SparkSession, source: str, target: str | None = None, profiles: str | None = None) -> DataFrame:
+    """One campaign over all saved audiences, with at most one message for each person.
+
+    Stores the plan under ``<target>/plan`` and one download file per valid request under ``<target>/files``.
+    """
+    requests, base = _requests(spark, source), _target(spark, target, "contact_plan", source)
+    compiled = S.compiled_requests(S.validate_requests(requests))
+    matches = S.match_requests(profiles_from(spark, source, profiles), compiled, extra=["phone"])
+    sinks.write_table(identities.contact_plan(matches, resolve_member_identities(spark, source)), os.path.join(base, "plan"))
+    plan = sinks.read_table(spark, os.path.join(base, "plan"))
+    line = F.concat(F.lit("["), F.col("member_id").cast("string"), F.lit(","), "phone", F.lit("]"))
+    _write_request_files(requests, plan.select("request_id", F.col("person_id").alias("rank"), line.alias("line")), os.path.join(base, "files"))
+    return plan
+
+
 def export_audience(
     spark: SparkSession, source: str, target: str | None = None, profiles: str | None = None
 ) -> DataFrame:
@@ -197,11 +235,7 @@ def export_audience(
     ranked = S.export_audience(profiles_from(spark, source, profiles), requests)
     sinks.write_table(ranked, os.path.join(base, "ranked"))
     stored = sinks.read_table(spark, os.path.join(base, "ranked"))
-    files = os.path.join(base, "files")
-    sinks.write_audience_files(stored, files)
-    valid = S.validate_requests(requests).where("valid").select("request_id").distinct()
-    nobody = valid.join(stored.select("request_id"), "request_id", "left_anti").collect()
-    sinks.write_empty_files(spark, [f"{files}/request_id={r.request_id}/part-empty.txt" for r in nobody])
+    _write_request_files(requests, stored, os.path.join(base, "files"))
     sinks.write_table(S.rejected_requests(requests), os.path.join(base, "rejected"))
     return stored
 

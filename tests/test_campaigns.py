@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import json
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -101,3 +104,52 @@ def test_dashboard_figures_equal_their_reports(spark, odd_dir, scratch):
     stored = spark.read.parquet(scratch)
     assert stored.count() == len(want) + len(other_day)
     assert spark_rows(stored.where("as_of = '2019-11-20'").drop("as_of")) == other_day != want
+
+
+def digits(phone: str | None) -> str:
+    return re.sub("[^0-9]", "", re.sub(r"^\+86", "", (phone or "").strip()))
+
+
+@pytest.mark.parametrize("dataset", ["small_dir", "odd_dir"])
+def test_every_person_gets_one_message(spark, request, dataset, scratch):
+    folder = request.getfixturevalue(dataset)
+    person = {r.member_id: r.person_id for r in jobs.resolve_member_identities(spark, folder).collect()}
+    phone = {r.id: r.phone for r in spark.read.parquet(f"{folder}/members.parquet").select("id", "phone").collect()}
+    best: dict = {}
+    for r in jobs.segment_all_members(spark, folder).collect():
+        if digits(phone[r.member_id]):
+            choice = (-r.matched_tags, r.request_id, r.member_id)
+            best[person[r.member_id]] = min(choice, best.get(person[r.member_id], choice))
+    plan = jobs.contact_plan(spark, folder, scratch).collect()
+    assert sorted(map(tuple, plan)) == sorted((p, request_id, m, phone[m]) for p, (_, request_id, m) in best.items())
+    assert len({digits(r.phone) for r in plan}) == len(plan)
+    written = defaultdict(list)
+    for path in glob.glob(f"{scratch}/files/request_id=*/*.txt"):
+        with open(path, encoding="utf-8", newline="") as f:
+            written[int(path.split("request_id=")[1].split("/")[0])] += f.read().split("\r\n")[:-1]
+    assert sorted(line for lines in written.values() for line in lines) == sorted(f"[{r.member_id},{r.phone}]" for r in plan)
+    valid = {r.request_id for r in jobs.audience_request_validation(spark, folder).where("valid").collect()}
+    assert set(written) == valid and all(f"[{r.member_id},{r.phone}]" in written[r.request_id] for r in plan)
+
+
+def test_published_documents_bring_the_index_up_to_date(spark, odd_dir, scratch):
+    def index(as_of: str) -> dict:
+        """All documents of a day, read back from the load files."""
+        jobs.publish_search_index(spark, odd_dir, as_of, f"{scratch}/{as_of}", whole=True)
+        return loaded(f"{scratch}/{as_of}/{as_of}")
+
+    def loaded(folder: str) -> dict:
+        docs = {}
+        for path in glob.glob(f"{folder}/load/*.txt"):
+            with open(path, encoding="utf-8", newline="\n") as f:
+                lines = f.read().split("\n")[:-1]
+            for head, doc in zip(lines[::2], lines[1::2], strict=True):
+                docs[int(json.loads(head)["index"]["_id"])] = json.loads(doc)
+        return docs
+
+    before, after = index("2019-11-29"), index("2019-11-30")
+    changes = {r.doc_id: r for r in jobs.publish_search_index(spark, odd_dir, target=f"{scratch}/changes").collect()}
+    assert 0 < len(changes) < len(after)
+    assert {i: r.action for i, r in changes.items()} == {i: "update" if i in before else "create" for i, d in after.items() if before.get(i) != d}
+    assert before | {i: json.loads(r.doc) for i, r in changes.items()} == after
+    assert loaded(f"{scratch}/changes/2019-11-30") == {i: after[i] for i in changes}

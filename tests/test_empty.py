@@ -60,6 +60,8 @@ def test_fixed_shapes(spark, empty_dir):
         jobs.coupon_redemption_rate,
         jobs.recommend_goods,
         jobs.tag_changes,
+        jobs.contact_plan,
+        jobs.publish_search_index,
     ],
     ids=lambda f: f.__name__,
 )

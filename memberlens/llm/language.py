@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from memberlens.llm.textscan import WORD_SLICE_BYTES, Rolling, Slice, slices
+from memberlens.llm.textscan import BLANKS, WORD_SLICE_BYTES, Rolling, Slice, slices
 
 UNKNOWN = "und"
 SAMPLE_ROWS, SAMPLE_BYTES = 250, 20_000
@@ -230,7 +230,7 @@ def identify_languages(
     if nothing was labelled.  Rows without an id and repeated rows are labelled like any other.  Other
     columns are ignored.
     """
-    sample = labelled.where((F.octet_length(text_col) <= SAMPLE_BYTES) & F.col(lang_col).isNotNull() & (F.trim(text_col) != ""))
+    sample = labelled.where((F.octet_length(text_col) <= SAMPLE_BYTES) & F.col(lang_col).isNotNull() & (F.btrim(text_col, F.lit(BLANKS)) != ""))
     sample = sample.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("h"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
     chosen = sample.select("lang", "h").distinct().withColumn("place", place).where(F.col("place") <= SAMPLE_ROWS).drop("place")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.llm.repeats import carried
+from memberlens.llm.textscan import BLANKS
 from memberlens.sources.sinks import cut_lineage
 
 MIN_SITES = 10
@@ -36,7 +37,7 @@ def _dropped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def boilerplate_lines(docs: DataFrame, text_col: str = "text", site_col: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """The hashes of lines (trimmed of spaces, not blank) that stand on ``min_sites`` sites or more."""
     lines = docs.select(F.col(site_col).cast("string").alias("site"), F.explode(F.split(text_col, "\n")).alias("line"))
-    lines = lines.where("site is not null and trim(line) <> ''").select("site", F.xxhash64(F.trim("line")).alias("line"))
+    lines = lines.where(F.col("site").isNotNull() & (F.btrim("line", F.lit(BLANKS)) != "")).select("site", F.xxhash64(F.trim("line")).alias("line"))
     sketches = lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(LOG_REGISTERS)).alias("sketch"))
     margin = DEVIATIONS * 1.04 / 2 ** (LOG_REGISTERS / 2)
     spread = sketches.select("line", F.hll_sketch_estimate("sketch").alias("sites"))
@@ -57,7 +58,7 @@ def remove_boilerplate_lines(
     """Remove the lines that stand on at least ``min_sites`` different sites.
 
     Returns one row per input row: doc_id, n_lines, n_removed and text (the other lines, unchanged).
-    Lines are compared without spaces at their ends; blank lines always stay.  A null text has
+    Lines are compared without spaces at their ends; lines of white space only always stay.  A null text has
     no lines and gives an empty text.  A row without a site loses such lines too but adds no site.
     Rows without an id and repeated rows are treated like any other.  Only the
     columns named in ``carry`` are kept, unchanged, in the struct ``carried``.

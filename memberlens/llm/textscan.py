@@ -21,6 +21,8 @@ _INVERSE = pow(_MULT, -1, _MOD)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=U) * U(2) + U(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: The white space that separates words.
+BLANKS = " \t\n\v\f\r"
 _powers: dict[int, np.ndarray] = {}
 
 

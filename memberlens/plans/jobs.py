@@ -26,6 +26,7 @@ from memberlens.operators import dashboard
 from memberlens.operators import dates as D
 from memberlens.operators import funnel as FN
 from memberlens.operators import identities
+from memberlens.operators import ledger
 from memberlens.operators import members as M
 from memberlens.operators import models
 from memberlens.operators import profiles as P
@@ -288,6 +289,11 @@ def coupon_redemption_rate(spark: SparkSession, source: str) -> DataFrame:
     return timeline.coupon_redemption(*load_tables(spark, source, names).values())
 
 
+def coupon_ledger(spark: SparkSession, source: str, as_of: str = AS_OF) -> DataFrame:
+    """Every coupon grant as used (and by which order), open or expired on the day ``as_of``."""
+    return ledger.coupon_ledger(*load_tables(spark, source, ("coupon_grants", "coupon_uses", "member_orders")).values(), as_of)
+
+
 # ---------------------------------------------------------------- member reports
 
 

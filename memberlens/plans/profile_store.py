@@ -1,105 +1,99 @@
-"""The stored profile table: a full build, and an incremental refresh that rewrites only
-the member buckets whose profiles changed.
-
-The table is partitioned by ``bucket``, a stable hash bucket of ``member_id``.  A refresh
-builds profiles from the current source tables, compares a digest of every bucket with
-the stored one, and overwrites just the buckets holding a new, changed or removed member.
-Rewritten buckets are computed from the sources only, never from the stored table, so
-the write does not read what it replaces; a refresh that stops part-way is completed by
-running it again, and a refresh with nothing to change writes nothing.
+"""The stored profile table: a full build, and a refresh that writes only the members whose profiles changed.
+
+``target`` holds the profiles of the last full build.  Each refresh adds a folder under ``target/_changes`` with the new profiles of
+changed members, and a mark for members that are gone.  For each member, readers take the latest.  Spark does not see folders
+with a leading underscore as part of a table, and a full build replaces them together with the rest.
+A refresh that stops part-way leaves a folder without ``_SUCCESS``, which is never read; running it again completes
+the work.  Run one refresh of a table at a time.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.operators.profiles import PROFILE_COLUMNS, build_profiles
-from memberlens.sources.sinks import cut_lineage, write_table
-from memberlens.streaming.incremental import exists, member_bucket, overwrite_partitions
+from memberlens.sources.sinks import cut_lineage, folder_names, path_exists, write_table
+
+#: After this many refreshes the next one stores all profiles again, so that readers have few folders to merge.
+MOST_CHANGE_SETS = 30
 
 
-def _bucketed(profiles: DataFrame) -> DataFrame:
-    return profiles.withColumn("bucket", member_bucket())
+def _store(profiles: DataFrame, target: str, fmt: str) -> None:
+    write_table(profiles, target, fmt, sort_by=["member_id"], partitionOverwriteMode="static")
 
 
 def store_profiles(tables: dict[str, DataFrame], target: str, fmt: str = "parquet") -> None:
     """Build profiles from ``tables`` and store them at ``target``, replacing earlier runs.
 
-    ``fmt`` is any format that Spark can write here and partition, such as ``orc``.
-
-    ``rebalance`` lets adaptive execution size the write tasks while keeping each bucket's
-    rows together, so files are neither tiny nor one per huge bucket.
+    ``fmt`` is any format that Spark can write here, such as ``orc``.
     """
-    rows = _bucketed(build_profiles(tables)).hint("rebalance", "bucket").sortWithinPartitions("bucket", "member_id")
-    write_table(rows, target, fmt, partition_by=["bucket"])
+    _store(build_profiles(tables), target, fmt)
+
+
+def _complete(spark: SparkSession, folder: str) -> bool:
+    return path_exists(spark, os.path.join(folder, "_SUCCESS"))
+
 
+def _change_sets(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the completed refreshes since the last full build, in order."""
+    changes = os.path.join(target, "_changes")
+    return [f for n in folder_names(spark, changes) if _complete(spark, f := os.path.join(changes, n))]
 
-def read_stored(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
-    """The stored profiles, without the bucket column."""
-    return spark.read.format(fmt).load(target).select(*PROFILE_COLUMNS)
 
+def read_stored(spark: SparkSession, target: str, fmt: str = "parquet", fields: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
+    """The stored profiles, or only some ``fields`` of them."""
+    full = spark.read.format(fmt).load(target).select(*PROFILE_COLUMNS)
+    folders = _change_sets(spark, target)
+    if not folders:
+        return full.select(*fields)
+    changes = spark.read.format(fmt).option("basePath", os.path.join(target, "_changes")).load(folders)
+    latest = changes.groupBy(F.col("member_id").alias("id")).agg(F.max("refresh").alias("latest"))
+    same = F.col("member_id").eqNullSafe(F.col("id"))
+    kept = full.join(latest, same, "left_anti")
+    changed = changes.join(latest, same & (F.col("refresh") == F.col("latest")), "left_semi").where("NOT gone")
+    return kept.select(*fields).union(changed.select(*fields))
 
-def bucket_digests(profiles: DataFrame) -> DataFrame:
-    """``bucket, rows, h1, h2``: a digest of every member bucket's profiles.
 
-    Each profile is rendered as JSON text of all sixteen columns (null fields omitted by
-    name, so positions cannot be confused) and hashed twice with independent hash
-    functions; the sums are order-independent, so the digest is one partial aggregation
-    with a row per bucket, whatever the number of members.
+def changed_members(current: DataFrame, stored: DataFrame) -> DataFrame:
+    """``id, gone`` of the members whose profile is new, different or no longer there.
+
+    Profiles are compared by two independent hashes, so only these and the ids are moved.
     """
     text = F.to_json(F.struct(*PROFILE_COLUMNS))
-    return (
-        profiles.select(member_bucket().alias("bucket"), text.alias("t"))
-        .groupBy("bucket")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.xxhash64("t").cast("decimal(38,0)")).alias("h1"),
-            F.sum(F.hash("t").cast("decimal(38,0)")).alias("h2"),
-        )
-    )
-
-
-def changed_buckets(current: DataFrame, stored: DataFrame) -> list[int]:
-    """Buckets whose digest differs: a member in them is new, different or gone.
-
-    Compares one digest row per bucket instead of joining the two tables member by
-    member; the result is a list of at most the number of buckets.
-    """
-    diff = (
-        bucket_digests(current)
-        .join(bucket_digests(stored).withColumnsRenamed({"rows": "r0", "h1": "a0", "h2": "b0"}), "bucket", "full")
-        .where(
-            ~F.col("rows").eqNullSafe(F.col("r0"))
-            | ~F.col("h1").eqNullSafe(F.col("a0"))
-            | ~F.col("h2").eqNullSafe(F.col("b0"))
-        )
-        .select("bucket")
-    )
-    return sorted(r.bucket for r in diff.collect())
-
-
-def refresh_profiles(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
+
+    def hashes(profiles: DataFrame, sign: int) -> DataFrame:
+        row = profiles.select(F.col("member_id").alias("id"), text.alias("t"))
+        return row.select("id", F.lit(sign).alias("n"), *[(sign * h("t").cast("decimal(20,0)")).alias(c) for c, h in (("a", F.xxhash64), ("b", F.hash))])
+
+    sums = hashes(current, 1).union(hashes(stored, -1)).groupBy("id").agg(
+        F.max("n").alias("there"), *[F.sum(c).alias(c) for c in ("n", "a", "b")]
+    )
+    return sums.where("n <> 0 OR a <> 0 OR b <> 0").select("id", (F.col("there") < 0).alias("gone"))
+
+
+def refresh_profiles(spark: SparkSession, tables: dict[str, DataFrame], target: str, fmt: str = "parquet") -> DataFrame:
     """Bring the profile table at ``target`` up to date with ``tables`` and return it.
 
-    Builds the full table when ``target`` holds none yet.
+    Writes the changed members only, and nothing if there are none.  Builds the full table when ``target`` holds
+    none yet.
     """
-    if not exists(spark, target):
-        store_profiles(tables, target)
-        return read_stored(spark, target)
-    # Built once and checkpointed: both the digest and the rewrite read it.
-    current = cut_lineage(build_profiles(tables))
-    buckets = changed_buckets(current, read_stored(spark, target))
-    if buckets:
-        rewrite = _bucketed(current).where(F.col("bucket").isin(buckets)).persist()
-        overwrite_partitions(rewrite.sortWithinPartitions("bucket", "member_id"), target, ["bucket"])
-        # A bucket whose members were all removed has no rows to write; overwrite it
-        # with an empty partition so its old rows go.
-        kept = {r.bucket for r in rewrite.select("bucket").distinct().collect()}
-        empty = rewrite.limit(0).drop("bucket")
-        for b in sorted(set(buckets) - kept):
-            empty.write.mode("overwrite").parquet(os.path.join(target, f"bucket={b}"))
-        rewrite.unpersist()
-    return read_stored(spark, target)
+    if not _complete(spark, target):
+        store_profiles(tables, target, fmt)
+        return read_stored(spark, target, fmt)
+    current = cut_lineage(build_profiles(tables))  # compared and then written
+    changed = cut_lineage(changed_members(current, read_stored(spark, target, fmt)))
+    if not changed.isEmpty():
+        done = [int(os.path.basename(f).removeprefix("refresh=").split("-")[0]) for f in _change_sets(spark, target)]
+        if len(done) >= MOST_CHANGE_SETS:
+            _store(current, target, fmt)
+        else:
+            rows = changed.join(current, F.col("id").eqNullSafe(F.col("member_id")), "left")
+            rows = rows.select(F.col("id").alias("member_id"), *PROFILE_COLUMNS[1:], "gone")
+            name = f"refresh={max(done, default=0) + 1:012}-{uuid.uuid4().hex}"
+            write_table(rows, os.path.join(target, "_changes", name), fmt)
+    return read_stored(spark, target, fmt)

@@ -41,6 +41,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _status(spark, path) is not None
 
 
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder``, in order; none if it does not exist."""
+    if not path_exists(spark, folder):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    held = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(s.getPath().getName() for s in held)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file (not a folder), on any configured file system."""
     status = _status(spark, path)
@@ -86,17 +95,6 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
-def read_profiles(spark: SparkSession, target: str, fields: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Scan stored profiles, returning only ``fields`` when given.
-
-    The storage partition column (``bucket``) is not a profile field and is left out.
-    """
-    df = read_table(spark, target, fmt)
-    if fields:
-        return df.select(*fields)
-    return df.drop("bucket") if "bucket" in df.columns else df
-
-
 def to_json_records(df: DataFrame) -> DataFrame:
     """One JSON object per row, as ``DataFrame[json: string]``; null fields are left out."""
     return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("json"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from memberlens.sources.sinks import path_exists
+from memberlens.sources.sinks import folder_names, path_exists
 
 FILE_BYTES = 256 << 20
 
@@ -36,13 +36,6 @@ def _file_system(spark: SparkSession, path: str):
     return _hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _names(spark: SparkSession, folder: str) -> list[str]:
-    """Names in ``folder``, in order; none if it does not exist."""
-    if not path_exists(spark, folder):
-        return []
-    return sorted(s.getPath().getName() for s in _file_system(spark, folder).listStatus(_hadoop_path(spark, folder)))
-
-
 def _sizes(spark: SparkSession, folder: str) -> list[int]:
     """Bytes of each data file in ``folder``."""
     held = _file_system(spark, folder).listStatus(_hadoop_path(spark, folder))
@@ -68,7 +61,7 @@ def land_stream(stream: DataFrame, table: str) -> StreamingQuery:
 
 def _version(spark: SparkSession, table: str) -> tuple[int, dict]:
     """Number and content of the newest version; version 0 has no merged files."""
-    names = [n for n in _names(spark, os.path.join(table, "current")) if n.endswith(".json") and n[0] != "_"]
+    names = [n for n in folder_names(spark, os.path.join(table, "current")) if n.endswith(".json") and n[0] != "_"]
     if not names:
         return 0, {"through": -1, "folders": []}
     text = spark.read.text(os.path.join(table, "current", names[-1]), wholetext=True).first()[0]
@@ -93,7 +86,7 @@ def _publish(spark: SparkSession, table: str, number: int, content: dict) -> Non
 def _landed_after(spark: SparkSession, table: str, batch_id: int) -> dict[int, str]:
     """Folders of the completed batches after ``batch_id``."""
     landed = os.path.join(table, "landed")
-    found = {int(n.removeprefix("batch=")): os.path.join(landed, n) for n in _names(spark, landed) if n.startswith("batch=")}
+    found = {int(n.removeprefix("batch=")): os.path.join(landed, n) for n in folder_names(spark, landed) if n.startswith("batch=")}
     return {i: folder for i, folder in found.items() if i > batch_id and _complete(spark, folder)}
 
 

@@ -1,4 +1,4 @@
-"""The stored profile table: a refresh equals a full build and rewrites only changed buckets."""
+"""The stored profile table: a refresh equals a full build and writes only changed members."""
 
 from __future__ import annotations
 
@@ -38,7 +38,9 @@ def test_refresh_matches_full_build(spark, scratch):
     got = profile_store.refresh_profiles(spark, current, target)
     assert spark_rows(got) == spark_rows(build_profiles(current))
     after = _files(target)
-    assert set(before) & set(after), "untouched buckets keep their files"
+    assert set(before) < set(after), "the files of the full build stay"
+    written = spark.read.parquet(*sorted({os.path.dirname(f) for f in set(after) - set(before)}))
+    assert sorted((r.member_id, r.gone) for r in written.collect()) == [(4, True), (6, False)]
     again = profile_store.refresh_profiles(spark, current, target)
     assert _files(target) == after
     assert spark_rows(again) == spark_rows(got)
@@ -47,15 +49,33 @@ def test_refresh_matches_full_build(spark, scratch):
 def test_read_profiles_returns_profile_fields(spark, small_dir, scratch):
     from memberlens.operators.profiles import PROFILE_COLUMNS
     from memberlens.plans import jobs
-    from memberlens.sources import sinks
 
     target = os.path.join(scratch, "stored")
     jobs.build_member_profiles(spark, small_dir, target=target)
-    assert tuple(sinks.read_profiles(spark, target).columns) == PROFILE_COLUMNS
-    assert sinks.read_profiles(spark, target, ["member_id", "phone"]).columns == ["member_id", "phone"]
+    assert tuple(profile_store.read_stored(spark, target).columns) == PROFILE_COLUMNS
+    assert profile_store.read_stored(spark, target, fields=["member_id", "phone"]).columns == ["member_id", "phone"]
 
 
 def test_profiles_in_another_format(spark, scratch):
     tables, target = golden_tables(spark), os.path.join(scratch, "orc")
     profile_store.store_profiles(tables, target, fmt="orc")
     assert spark_rows(profile_store.read_stored(spark, target, fmt="orc")) == spark_rows(build_profiles(tables))
+
+
+def test_many_refreshes_and_a_stopped_one(spark, scratch, monkeypatch):
+    """Made-up address changes, a member who leaves and comes back, and a refresh that left no complete folder."""
+    monkeypatch.setattr(profile_store, "MOST_CHANGE_SETS", 3)
+    target = os.path.join(scratch, "profiles")
+    tables = golden_tables(spark)
+    members = ROWS["members"]
+    address = SCHEMAS["members"].names.index("address_default_id")
+    moved = [(*members[0][:address], 77, *members[0][address + 1 :]), *members[1:]]
+    sets = []
+    for rows in (members, moved, moved[1:], members, moved, moved):
+        tables["members"] = spark.createDataFrame(rows, SCHEMAS["members"])
+        got = profile_store.refresh_profiles(spark, tables, target)
+        assert spark_rows(got) == spark_rows(build_profiles(tables))
+        sets.append(len(profile_store._change_sets(spark, target)))
+        if len(sets) == 2:
+            os.makedirs(os.path.join(target, "_changes", "refresh=000000000009-stopped"))
+    assert sets == [0, 1, 2, 3, 0, 0]

@@ -103,6 +103,13 @@ def _blocks(units: Units) -> Callable:
     return run
 
 
+def block_rows(texts: DataFrame, units: Units) -> DataFrame:
+    """The blocks of all texts with an id, as (anchor hash, block hash, doc_id, place)."""
+    return texts.where("doc_id is not null and text is not null").drop("carried").mapInArrow(
+        _blocks(units), "anchor long, block long, doc_id long, place long"
+    )
+
+
 def repeated_blocks(texts: DataFrame, units: Units, within: bool) -> tuple[DataFrame, DataFrame]:
     """Blocks that repeat an earlier document's, and blocks whose windows still need a look.
 
@@ -111,9 +118,7 @@ def repeated_blocks(texts: DataFrame, units: Units, within: bool) -> tuple[DataF
     with a smaller id.  The second has (doc_id, place, common): the first document with this very
     block, whose anchor occurs elsewhere in other surroundings, ``common`` times in all.
     """
-    blocks = texts.where("doc_id is not null and text is not null").drop("carried").mapInArrow(
-        _blocks(units), "anchor long, block long, doc_id long, place long"
-    )
+    blocks = block_rows(texts, units)
     anchors = blocks.groupBy("anchor").agg(F.count("*").alias("common"), *([] if within else [F.min("doc_id").alias("a"), F.max("doc_id").alias("b")]))
     anchors = cut_lineage(anchors.where("common > 1" if within else "a < b").select("anchor", "common"))
     found = cut_lineage(blocks.join(sweep(anchors), "anchor").select("block", "doc_id", "place", "common"))

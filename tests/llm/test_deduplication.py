@@ -108,9 +108,28 @@ def expected_passages(rows):
 @pytest.mark.parametrize("seed", [5, 6])
 def test_repeated_passages_equal_a_search_over_all_windows(spark, seed):
     rows = corpus(seed)
-    found = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeated_passages(frame(spark, rows)).collect()}
+    parsed = remove_repeated_passages(frame(spark, rows)).collect()
+    found = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in parsed}
     assert found == expected_passages(rows)
     assert sum(n for _, n, _ in found.values()) > 1000
+    words = {i: split(t) for i, t in rows}
+    for r in parsed:
+        at = 0
+        for f in r.factors:  # they join up to the text, and copies are copies
+            assert f.start == at and f.length > 0
+            at += f.length
+            if f.source_id is not None:
+                assert f.source_id < r.doc_id
+                assert words[f.source_id][f.source_start : f.source_start + f.length] == words[r.doc_id][f.start : at]
+        assert at == r.n_words
+
+
+def test_a_copied_passage_is_one_factor(spark):
+    a, b, c = ([f"{x}{i}" for i in range(300)] for x in "abc")
+    rows = [(1, " ".join(a)), (2, " ".join(b)), (3, " ".join([*c[:7], *a[20:220], *b[100:180], *c[7:9]]))]
+    found = {r.doc_id: [tuple(f) for f in r.factors] for r in remove_repeated_passages(frame(spark, rows)).collect()}
+    assert found[2] == [(0, 300, None, None)]
+    assert found[3] == [(0, 7, None, None), (7, 200, 1, 20), (207, 80, 2, 100), (287, 2, None, None)]
 
 
 def expected_strings(rows):

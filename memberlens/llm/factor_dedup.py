@@ -35,22 +35,25 @@ def _first_places(rows: DataFrame, key: str) -> DataFrame:
     return cut_lineage(first.select(key, F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place")))
 
 
-def indexed_matches(texts: DataFrame) -> DataFrame:
-    """(doc_id, place, source_id, source_place): the blocks and windows of each document that an earlier one has.
+def _blocks_looked_up(texts: DataFrame) -> DataFrame:
+    """The blocks whose anchor several documents have, each with the first place of its whole text if that is repeated.
 
     The index is stored before it is joined, so that Spark can split the rows of a very common block.
     """
     blocks = block_rows(texts, UNITS)
     anchors = blocks.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    anchors = cut_lineage(anchors.select("anchor"))
-    shared = cut_lineage(blocks.join(sweep(anchors), "anchor").select("block", "doc_id", "place"))
+    shared = cut_lineage(blocks.join(sweep(cut_lineage(anchors.select("anchor"))), "anchor").select("block", "doc_id", "place"))
     index = _first_places(sweep(shared), "block")
-    looked_up = shared.join(sweep(index), "block", "left").select("doc_id", "place", "source_id", "source_place")
-    looked_up = cut_lineage(looked_up)
+    return cut_lineage(shared.join(sweep(index), "block", "left").select("doc_id", "place", "source_id", "source_place"))
+
+
+def indexed_matches(texts: DataFrame) -> DataFrame:
+    """(doc_id, place, source_id, source_place): the blocks and windows of each document that an earlier one has."""
+    blocks = sweep(_blocks_looked_up(texts))
     copied = F.col("source_id") < F.col("doc_id")
-    windows = windows_of(texts, sweep(looked_up).where(~F.coalesce(copied, F.lit(False))).select("doc_id", "place"), UNITS)
-    edges = windows.join(_first_places(windows, "window"), "window").where(copied)
-    return looked_up.where(copied).union(cut_lineage(edges.select(*looked_up.columns)))
+    windows = windows_of(texts, blocks.where(~F.coalesce(copied, F.lit(False))).select("doc_id", "place"), UNITS)
+    edges = windows.join(sweep(_first_places(windows, "window")), "window").where(copied)
+    return blocks.where(copied).union(cut_lineage(edges.select(*blocks.columns)))
 
 
 def parse(n: int, place: np.ndarray, source: np.ndarray, source_place: np.ndarray) -> np.ndarray:

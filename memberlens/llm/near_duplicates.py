@@ -143,10 +143,11 @@ def _named(signatures: DataFrame, end: str) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (u, v) whose full shingle sets are similar enough."""
+    """The pairs (u, v) whose full shingle sets are similar enough.  A text stored many times under one id counts once."""
     pairs = cut_lineage(pairs)
     ids = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    sets = cut_lineage(texts.join(ids, "doc_id").mapInArrow(_sets, "doc_id long, shingles array<long>"))
+    once = texts.join(ids, "doc_id").withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"])
+    sets = cut_lineage(once.select("doc_id", "text").mapInArrow(_sets, "doc_id long, shingles array<long>"))
     one = sweep(sets).select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
     two = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"))
     both = pairs.join(one, "u").join(two, "v").withColumn("common", F.size(F.array_intersect("a", "b")))

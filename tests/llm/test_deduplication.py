@@ -11,7 +11,7 @@ import pytest
 from memberlens.llm import suffix_dedup
 from memberlens.llm.components import connected_components
 from memberlens.llm.factor_dedup import remove_repeated_passages
-from memberlens.llm.near_duplicates import MISSED, ROWS, limits, near_duplicates
+from memberlens.llm.near_duplicates import MISSED, ROWS, _confirmed, limits, near_duplicates
 from memberlens.llm.suffix_dedup import equal_suffixes, remove_repeated_strings
 from tests.llm.corpora import corpus, frame
 
@@ -82,6 +82,13 @@ def test_near_duplicates_of_rows_without_ids_and_repeated_rows(spark):
     )
 
 
+def test_repeated_rows_give_one_link(spark):
+    words = [f"w{i}" for i in range(300)]
+    docs = frame(spark, [(1, " ".join(words)), (2, " ".join([*words, "more"]))] * 400)
+    assert _confirmed(spark.createDataFrame([(2, 1)], "u long, v long"), docs, 85).count() == 1
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()} == {(1, 1), (2, 1)}
+
+
 def test_components_of_a_long_path_a_star_and_odd_links(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (200, 200)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "u long, v long")).collect()))

@@ -29,6 +29,11 @@ MIN_PROBABILITY, MIN_LIKENESS, MIN_UNKNOWN_LIKENESS = 0.6, 0.5, 0.3
 
 #: Usual notices of each licence family.
 NOTICES = {
+    "agpl": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+        "Released under the AGPL v3.",
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -36,9 +41,14 @@ NOTICES = {
     ],
     "bsd": [
         "Released under the BSD 3-Clause License.",
+        "Licensed under the BSD 2-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
         "Use of this source code is governed by a BSD-style license.",
     ],
+    "boost": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Released under the Boost Software License.",
+    ],
     "cc-by": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -51,11 +61,25 @@ NOTICES = {
         "Licensed under CC BY-SA 4.0.",
         "Text is available under the Creative Commons Attribution-ShareAlike License.",
     ],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "Licensed under the Eclipse Public License.",
+        "Released under the EPL 2.0.",
+    ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
         "Released under the GPL v3.",
     ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ],
+    "lgpl": [
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "Released under the LGPL v3.",
+    ],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in the Software without restriction.",
@@ -64,6 +88,23 @@ NOTICES = {
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "public-domain": ["This work is dedicated to the public domain.", "Released into the public domain under CC0 1.0."],
     "reserved": ["All rights reserved.", "Copyright 2019 Example Ltd. All rights reserved."],
+    "unlicense": ["This is free and unencumbered software released into the public domain.", "This software is under the Unlicense, see unlicense.org."],
+}
+#: The licences' full names, which often stand alone.
+FULL_NAMES = {
+    "agpl": ["GNU Affero General Public License v3.0"],
+    "apache": ["Apache License 2.0"],
+    "boost": ["Boost Software License 1.0"],
+    "bsd": ["BSD 2-Clause License", "BSD 3-Clause License"],
+    "cc-by": ["Creative Commons Attribution 4.0 International"],
+    "cc-by-nc": ["Creative Commons Attribution-NonCommercial 4.0 International"],
+    "cc-by-sa": ["Creative Commons Attribution-ShareAlike 4.0 International"],
+    "epl": ["Eclipse Public License 2.0"],
+    "gpl": ["GNU General Public License v2.0", "GNU General Public License v3.0"],
+    "isc": ["ISC License"],
+    "lgpl": ["GNU Lesser General Public License v2.1", "GNU Lesser General Public License v3.0"],
+    "mit": ["MIT License"],
+    "mpl": ["Mozilla Public License 2.0"],
 }
 #: Notices of no listed family; they teach the classifier what an unknown licence looks like.
 OTHER_NOTICES = [
@@ -72,6 +113,32 @@ OTHER_NOTICES = [
     "This file is distributed under a custom license, see the terms of use.",
 ]
 
+#: Ordinary sentences in the words of notices; they teach it what is none.
+NO_NOTICES = [
+    "She passed the test and got her driving license in the spring.",
+    "The city granted the bar a license to sell wine until midnight.",
+    "Fishing without a license is a crime in this state.",
+    "The court ruled that the copyright of the song had expired.",
+    "Copyright law is taught in the second year of the course.",
+    "All citizens have equal rights under the law.",
+    "The front seats are reserved for members of the public with tickets.",
+    "The rights of workers were the subject of the general debate.",
+    "The public library is open to the general public on all days.",
+    "The domain of the king was given to the people of the town.",
+    "The new version of the software was released under great pressure.",
+    "The work of the foundation is dedicated to the public good.",
+    "Students at the institute wrote a program that can modify itself.",
+    "The source of the river and the form of its banks are subject to change.",
+    "The terms of the contract were agreed by both parties.",
+    "Prisoners were exchanged under the terms of the treaty.",
+    "Workers are paid under the conditions of the new agreement.",
+    "The album was released under the name of the band.",
+    "He lives under the protection of the law and is governed by a council.",
+    "Permission to build the bridge was granted by the council without a fee.",
+    "The Apache helicopter and the eclipse of the sun were seen from the common.",
+    "Creative people and the commons they share give a boost to the town.",
+]
+
 _FOLD = np.full(256, 32, np.uint8)
 for _b in range(256):
     if _b >= 128 or chr(_b).isalnum() or _b == 10:
@@ -155,10 +222,11 @@ def _as_paragraphs(lines: list[str]) -> Paragraphs:
 
 
 def fit_licence_model(background: list[str], rounds: int = 120, seed: int = 3) -> LicenceModel:
-    """Fit on variations of the known notices, against windows of ordinary paragraphs of the corpus."""
+    """Fit on variations of the known notices, against ordinary sentences and windows of paragraphs of the corpus."""
     rng = np.random.default_rng(seed)
     names = [NONE, UNKNOWN, *NOTICES]
-    known = [(names.index(k), t) for k, ts in NOTICES.items() for t in ts] + [(1, t) for t in OTHER_NOTICES]
+    known = [(names.index(k), t) for k, ts in NOTICES.items() for t in [*ts, *FULL_NAMES.get(k, [])]] + [(1, t) for t in OTHER_NOTICES]
+    ordinary = [(0, t) for t in NO_NOTICES]
     shown = _as_paragraphs([t for _, t in known])
     shares = np.zeros((NO_GRAM, len(known)))
     for i, (a, b) in enumerate(zip(shown.bounds[:-1], shown.bounds[1:], strict=True)):
@@ -166,7 +234,7 @@ def fit_licence_model(background: list[str], rounds: int = 120, seed: int = 3) -
         shares[grams, i] = 1 / len(grams)
     plain = [w for t in background for w in t.split()] or ["the"]
     lines, truth = [], []
-    for k, text in known:
+    for k, text in known + ordinary:
         for _ in range(40):  # words left out, and others around
             words = [w for w in text.split() if rng.random() > 0.1]
             around = [plain[i] for i in rng.integers(0, len(plain), rng.integers(0, 6))]

@@ -58,6 +58,7 @@ def test_fixed_shapes(spark, empty_dir):
         jobs.app_visits,
         jobs.search_conversion,
         jobs.coupon_redemption_rate,
+        jobs.coupon_ledger,
         jobs.recommend_goods,
         jobs.tag_changes,
         jobs.contact_plan,

@@ -216,6 +216,21 @@ def test_neighbours_find_nine_in_ten(spark):
     assert sorted(r.vec_id for r in few) == [1, 2]
 
 
+def test_neighbours_of_uneven_lengths_and_in_tight_groups_are_all_found(spark):
+    rng = np.random.default_rng(11)
+    uneven = rng.normal(size=(2000, 24)) * rng.lognormal(0, 1, size=(2000, 1))
+    groups = rng.normal(size=(4, 160))[rng.integers(0, 4, 2000)] + 0.01 * rng.normal(size=(2000, 160))
+    for x in (uneven, groups):  # fewer components than pivots, and more
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        found = defaultdict(list)
+        for r in nearest_neighbours(df, "vec_id % 20 = 0").orderBy("query_id", "rank").collect():
+            found[r.query_id].append(r.vec_id)
+        for q in range(0, len(x), 20):
+            score = (x * x[q]).sum(axis=1)
+            score[q] = -np.inf
+            assert found[q] == np.lexsort((np.arange(len(x)), -score))[:20].tolist()
+
+
 def test_operators_on_empty_tables(spark):
     none = frame(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from memberlens.llm import packing
 from memberlens.llm.boosting import fit_trees
 from memberlens.llm.language import identify_languages
 from memberlens.llm.licences import find_licences
@@ -195,6 +196,17 @@ def test_licence_notices_inside_long_paragraphs(spark):
     assert found == truth
 
 
+def test_words_in_use_stay_known_when_the_table_is_full(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 3)
+    with open(WORDS, encoding="utf-8") as f:
+        table = packing.WordTokens(f.read())
+    table.learn({b"river", b"stone"})
+    known = dict(table)
+    monkeypatch.setattr(table, "_letters", None)  # nothing is left to encode
+    table.learn({b"river", b"stone"})
+    assert len(known) == 2 and dict(table) == known
+
+
 def test_neighbours_find_nine_in_ten(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(3000, 24))

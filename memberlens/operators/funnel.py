@@ -163,6 +163,8 @@ def hourly_activity(behavior: DataFrame) -> DataFrame:
     """``hour_start, events, active_members, add_cart_members`` per clock hour of ``ts``.
 
     Repeated events count once; a late event counts in the hour of its own time.
+
+    Members are counted by way of one row per member and hour, which takes less memory than distinct counts.
     """
     events = (
         behavior.where(F.col("ts").isNotNull())
@@ -174,10 +176,13 @@ def hourly_activity(behavior: DataFrame) -> DataFrame:
         )
         .dropDuplicates(["event_id"])
     )
-    return events.groupBy("hour_start").agg(
-        F.count_distinct("event_id").alias("events"),
-        F.count_distinct("member_id").alias("active_members"),
-        F.count_distinct(F.when(F.col("is_cart"), F.col("member_id"))).alias("add_cart_members"),
+    members = events.groupBy("hour_start", "member_id").agg(
+        F.count("event_id").alias("events"), F.max("is_cart").alias("is_cart")
+    )
+    return members.groupBy("hour_start").agg(
+        F.sum("events").alias("events"),
+        F.count("member_id").alias("active_members"),
+        F.count_if(F.col("is_cart") & F.col("member_id").isNotNull()).alias("add_cart_members"),
     )
 
 

@@ -38,6 +38,8 @@ MEMBER_BUCKETS = 64
 # or its meaning changes, so that a changed job starts from fresh state in a new folder
 # instead of resuming from state an earlier definition wrote.
 STATE_VERSION = 2
+# Rows that one task sorts or groups in memory; a larger micro-batch takes more tasks.
+ROWS_PER_TASK = 1_500_000
 
 
 def member_bucket(col: str = "member_id") -> F.Column:
@@ -76,8 +78,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def task_count(df: DataFrame) -> int:
+    """How many tasks the rows of ``df`` need, so that the memory of one does not grow with the table."""
+    return df.count() // ROWS_PER_TASK + 1
+
+
 def land(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> None:
-    """Store the rows of micro-batch ``batch_id`` under ``path`` (idempotent per batch id)."""
+    """Store the rows of micro-batch ``batch_id`` under ``path`` (idempotent per batch id).
+
+    A task sorts its rows by key to write them, so a large batch is first cut into ranges of keys; a key
+    with many rows takes several.
+    """
+    tasks = task_count(batch)
+    if tasks > 1:
+        batch = batch.repartitionByRange(tasks, *keys, F.xxhash64(*batch.columns))
     overwrite_partitions(batch.withColumn("batch", F.lit(batch_id)), path, [*keys, "batch"])
 
 

@@ -98,6 +98,7 @@ def _behavior_days(spark, source, target, files_per_batch, name, compute, interv
         days = _keys(batch, "day")
         if days:
             rows = I.landed_for(spark, landed_path, "behavior", "day", days)
+            rows = rows.repartition(I.task_count(rows), "event_id")  # copies of an event meet in tasks of bounded size
             I.overwrite_partitions(compute(rows), result, ["day"])
 
     I.run(stream, handle, os.path.join(base, "checkpoint"), interval)

@@ -9,6 +9,7 @@ import pytest
 
 from memberlens.plans import jobs
 from memberlens.sources.tables import PROFILE_SOURCES, load_table
+from memberlens.streaming import incremental
 from memberlens.streaming import jobs as streams
 from tests.compare import spark_rows
 
@@ -75,6 +76,21 @@ def test_streams_resume_after_restart(spark, split_source, scratch):
         assert spark_rows(again) == spark_rows(got)
 
 
+def test_large_batches_land_and_count_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_TASK", 100, raising=False)
+    source, target = os.path.join(scratch, "src"), os.path.join(scratch, "hourly")
+    events = spark.range(1000, numPartitions=1).selectExpr(
+        "id + 1 as event_id", "if(id % 10 = 0, null, id % 7) as member_id", "if(id % 7 < 3, ' Add_Cart', 'click') as action",
+        "timestamp_ntz'2024-05-01 08:00:00' + make_dt_interval(0, id % 2) as ts",
+    )
+    events.unionByName(events.limit(50)).coalesce(1).write.parquet(os.path.join(source, "behavior.parquet"))
+    got = streams.stream_hourly_activity(spark, source, target=target)
+    assert sorted((r.hour_start.hour, *r[1:]) for r in got.collect()) == [(8, 500, 7, 3), (9, 500, 7, 3)]
+    landed = spark.read.parquet(os.path.join(target, "landed", "behavior"))
+    assert landed.count() == 1050
+    assert max(r["count"] for r in landed.groupBy("_metadata.file_path").count().collect()) <= 300
+
+
 def test_stream_keeps_running_with_an_interval(spark, small_dir, scratch):
     """With an interval the job catches up, keeps running, and picks up new files."""
     source = os.path.join(scratch, "src")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from memberlens.llm import suffix_dedup
+from memberlens.llm import repeats, suffix_dedup
 from memberlens.llm.components import connected_components
 from memberlens.llm.factor_dedup import remove_repeated_passages
 from memberlens.llm.near_duplicates import MISSED, ROWS, _confirmed, limits, near_duplicates
@@ -161,6 +163,41 @@ def test_repeated_strings_equal_a_search_over_all_strings(spark, monkeypatch, se
     assert found == expected_strings(rows)
 
 
+def test_one_search_for_repeated_blocks_reads_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = frame(spark, corpus(5))
+    texts = repeats.tagged(docs.mapInArrow(counted, docs.schema), "doc_id", "text")
+    repeats.repeated_blocks(texts, suffix_dedup.UNITS)
+    assert read.value == docs.count()
+
+
+@pytest.mark.parametrize("held", [2_000_000, 50])
+def test_blocks_compared_in_parts_lose_no_copy(monkeypatch, held):
+    monkeypatch.setattr(repeats, "PACKED_BLOCKS", 40)
+    monkeypatch.setattr(repeats, "HELD_BLOCKS", held)
+    rows = [(i, t) for i, t in corpus(5) if t]
+    texts = pa.RecordBatch.from_pydict({"doc_id": [i for i, _ in rows], "tag": [0] * len(rows), "text": [t for _, t in rows]})
+    blocks = pa.Table.from_batches(repeats._blocks(suffix_dedup.UNITS)([texts])).to_pylist()
+    packed = pa.Table.from_batches(repeats._packed(suffix_dedup.UNITS, 3)([texts])).sort_by("bucket").to_batches(max_chunksize=7)
+    found = {(r["doc_id"], r["place"]): r["later"] for r in pa.Table.from_batches(repeats._compared_buckets(packed)).to_pylist()}
+    anchors, first = Counter(b["anchor"] for b in blocks), {}
+    for b in blocks:
+        first[b["block"]] = min(b["doc_id"], first.get(b["block"], b["doc_id"]))
+    for b in blocks:
+        later, got = b["doc_id"] > first[b["block"]], found.get((b["doc_id"], b["place"]))
+        if held > len(blocks):
+            assert got == (later if anchors[b["anchor"]] > 1 else None)
+        else:
+            assert got is not None or anchors[b["anchor"]] == 1
+            assert later or not got
+
+
 def test_suffix_order_equals_plain_sorting():
     rng = np.random.default_rng(3)
     data = np.r_[rng.integers(97, 99, 3000), np.full(500, 97), np.tile(rng.integers(97, 123, 60), 20)].astype(np.uint8)

@@ -127,6 +127,24 @@ def landed_for(spark: SparkSession, path: str, name: str, key: str, values) -> D
     return spark.read.schema(_landed_schema(name, [key])).option("basePath", path).parquet(*paths)
 
 
+def landed_with(
+    spark: SparkSession, path: str, name: str, key: str, values, batch: DataFrame, batch_id: int
+) -> DataFrame:
+    """Rows of table ``name`` whose ``key`` is one of ``values`` (None: all rows), landed or in hand.
+
+    ``batch`` holds the rows of micro-batch ``batch_id``, which are landed already.  They are taken from there,
+    and only the files of other batches are read.
+    """
+    if values is None:
+        earlier = landed(spark, path, name, [key])
+    else:
+        earlier = landed_for(spark, path, name, key, values)
+        batch = batch.where(F.col(key).isin(list(values)))
+    if earlier is None:
+        return batch
+    return earlier.where(F.col("batch") != batch_id).drop("batch").unionByName(batch)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system Spark uses for it."""
     return sinks.path_exists(spark, path)

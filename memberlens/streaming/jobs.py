@@ -283,6 +283,7 @@ _PROFILE_KEYS = {
     "feedback": "member_id",
     "coupons": None,
 }
+_WITHOUT_MEMBER = ("order_items", "coupons")
 
 
 def stream_member_profiles(
@@ -295,10 +296,11 @@ def stream_member_profiles(
     """Keep the stored profile table current while all seven source tables arrive as streams.
 
     Each micro-batch is landed per table.  The member buckets it touches are found from
-    the batch's own member ids, from the landed orders of its order lines, and from the
-    landed top-up grants of its coupon rows; the profiles of those buckets are rebuilt
+    the batch's own member ids and, in the other buckets, from the landed orders of its order
+    lines and the landed grants of its coupon rows; the profiles of those buckets are rebuilt
     from everything landed with :func:`build_profiles` and written over their bucket
-    partitions.  Activity may arrive before its member: the member's bucket is rebuilt
+    partitions.  The batch's own rows stay at hand for that, so only earlier ones are read
+    back.  Activity may arrive before its member: the member's bucket is rebuilt
     again when the member row lands.
     """
     base = I.job_dir(spark, target, "member_profiles", source)
@@ -309,61 +311,43 @@ def stream_member_profiles(
     def landed_path(name: str) -> str:
         return os.path.join(base, "landed", name)
 
-    def load(name: str, buckets=None) -> DataFrame:
-        if buckets is None:
-            df = I.landed(spark, landed_path(name), name, ["bucket"])
-        else:
-            df = I.landed_for(spark, landed_path(name), name, "bucket", buckets)
-        if df is None:
-            df = spark.createDataFrame([], SCHEMAS[name]).withColumn("bucket", F.lit(0))
-        return df
+    def buckets_of(name: str, buckets: list[int], column: str, values: DataFrame) -> list[int]:
+        """Those of ``buckets`` in which landed rows of table ``name`` have one of ``values``."""
+        rows = I.landed_for(spark, landed_path(name), name, "bucket", buckets)
+        return [] if rows is None else _keys(rows.join(values.distinct(), column, "left_semi"), "bucket")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        parts = {}
+        bucket = F.lit(0)
         for name, key in _PROFILE_KEYS.items():
-            rows = batch.where(F.col("src") == name).select(f"{name}.*")
-            rows = rows.withColumn("bucket", I.member_bucket(key) if key else F.lit(0))
+            if key:
+                bucket = F.when(F.col("src") == name, I.member_bucket(f"{name}.{key}")).otherwise(bucket)
+        batch = batch.withColumn("bucket", bucket).persist()
+        parts = {name: batch.where(F.col("src") == name).select(f"{name}.*", "bucket") for name in names}
+        for name, rows in parts.items():
             I.land(rows, batch_id, landed_path(name), ["bucket"])
-            parts[name] = rows
-        touched = set()
-        for name in ("members", "member_orders", "coupon_grants", "deliveries", "feedback"):
-            touched.update(_keys(parts[name], "bucket"))
-        line_orders = parts["order_items"].select("order_id").distinct()
-        touched.update(
-            _keys(
-                load("member_orders").join(line_orders, "order_id", "left_semi").select(
-                    I.member_bucket().alias("bucket")
-                ),
-                "bucket",
-            )
-        )
-        new_coupons = parts["coupons"].select(F.col("id").alias("coupon_id")).distinct()
-        touched.update(
-            _keys(
-                load("coupon_grants").join(new_coupons, "coupon_id", "left_semi").select("bucket"),
-                "bucket",
-            )
-        )
-        batch.unpersist()
+        touched = set(_keys(batch.where(~F.col("src").isin(*_WITHOUT_MEMBER)), "bucket"))
+        # Order lines and coupons name no member; look for theirs in the buckets that are not rebuilt anyway.
+        for name, column, values in (
+            ("member_orders", "order_id", parts["order_items"].select("order_id")),
+            ("coupon_grants", "coupon_id", parts["coupons"].select(F.col("id").alias("coupon_id"))),
+        ):
+            others = [b for b in range(I.MEMBER_BUCKETS) if b not in touched]
+            touched.update(buckets_of(name, others, column, values))
         touched.discard(-1)
-        if not touched:
-            return
-        buckets = sorted(touched)
-        orders = load("member_orders", buckets).drop("bucket")
-        # Order lines are landed by order-id bucket: read only the buckets of these orders.
-        line_buckets = _keys(orders.select(I.member_bucket("order_id").alias("bucket")), "bucket")
-        tables = {
-            "members": load("members", buckets).drop("bucket").dropDuplicates(["id"]),
-            "member_orders": orders,
-            "order_items": load("order_items", line_buckets).drop("bucket").join(
-                orders.select("order_id").distinct(), "order_id", "left_semi"
-            ),
-            "coupons": load("coupons").drop("bucket").dropDuplicates(["id"]),
-            "coupon_grants": load("coupon_grants", buckets).drop("bucket"),
-            "deliveries": load("deliveries", buckets).drop("bucket"),
-            "feedback": load("feedback", buckets).drop("bucket"),
-        }
+        if touched:
+            rebuild(parts, batch_id, sorted(touched))
+        batch.unpersist()
+
+    def rebuild(parts: dict[str, DataFrame], batch_id: int, buckets: list[int]) -> None:
+        tables = {}
+        for name, rows in parts.items():
+            held = None if name in _WITHOUT_MEMBER else buckets
+            tables[name] = I.landed_with(spark, landed_path(name), name, "bucket", held, rows, batch_id).drop("bucket")
+        for name in ("members", "coupons"):
+            tables[name] = tables[name].dropDuplicates(["id"])
+        if len(buckets) < I.MEMBER_BUCKETS:
+            orders = tables["member_orders"].select("order_id").distinct()
+            tables["order_items"] = tables["order_items"].join(orders, "order_id", "left_semi")
         rebuilt = P.build_profiles(tables).withColumn("bucket", I.member_bucket())
         I.overwrite_partitions(rebuilt, result, ["bucket"])
 

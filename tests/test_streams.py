@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
+from decimal import Decimal
 
 import pytest
 
 from memberlens.plans import jobs
-from memberlens.sources.tables import PROFILE_SOURCES, load_table
+from memberlens.sources.tables import PROFILE_SOURCES, SCHEMAS, load_table
 from memberlens.streaming import incremental
 from memberlens.streaming import jobs as streams
 from tests.compare import spark_rows
@@ -111,3 +113,43 @@ def test_stream_keeps_running_with_an_interval(spark, small_dir, scratch):
     finally:
         for q in running:
             q.stop()
+
+
+def _append(spark, source: str, name: str, rows: list[tuple]) -> None:
+    """A new file of table ``name``; given values fill the first columns, the others are null."""
+    schema = SCHEMAS[name]
+    full = [r + (None,) * (len(schema) - len(r)) for r in rows]
+    spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(os.path.join(source, f"{name}.parquet"))
+
+
+def test_profile_stream_reads_landed_rows_once(spark, scratch, monkeypatch):
+    """A table's landed rows are read once per batch at most, also by batches that touch few members."""
+    reads = []
+    for reader in ("landed", "landed_for"):
+        def counted(*args, read=getattr(incremental, reader)):
+            if args[-1]:  # else no key is asked for
+                reads.append(args[2])
+            return read(*args)
+
+        monkeypatch.setattr(incremental, reader, counted)
+    source, target = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    day = datetime.datetime(2024, 5, 1, 8)
+    orders = [(i, i % 700 or None, 2, None, Decimal(i), day) for i in range(1, 900)]
+    _append(spark, source, "members", [(i, f"phone {i}") for i in range(1, 600)])
+    _append(spark, source, "member_orders", orders + orders[:50])  # some rows arrive twice
+    _append(spark, source, "order_items", [(i, i % 5 or None) for i in range(1, 900, 2)])
+    _append(spark, source, "coupon_grants", [(i, 7 if i == 9 else 2, 1, day) for i in range(1, 300)] + [(None, 7, 1, day)])
+    _append(spark, source, "coupons", [(2, "two", Decimal(4))])
+    _append(spark, source, "deliveries", [(5, day, day + datetime.timedelta(minutes=9)), (None, day, day), (6, None, day)])
+    _append(spark, source, "feedback", [(1, 5, 3), (2, None, 4)])
+    got = streams.stream_member_profiles(spark, source, target=target)
+    assert spark_rows(got) == spark_rows(jobs.profiles_from(spark, source))
+    assert sorted(reads) == sorted(PROFILE_SOURCES)
+
+    _append(spark, source, "order_items", [(4, 77), (4, 77), (5000, 1)])  # lines of one known and one unknown order
+    _append(spark, source, "coupons", [(7, "seven", Decimal(10))])
+    _append(spark, source, "feedback", [(3, None, 1)])
+    got = streams.stream_member_profiles(spark, source, target=target)
+    assert spark_rows(got) == spark_rows(jobs.profiles_from(spark, source))
+    changed = {r.member_id: r for r in got.where("member_id in (4, 9)").collect()}
+    assert changed[4].fav_goods == [77] and changed[9].charge_money == 5

app_visits: shuffle events twice and visits once

Symptom: The job shuffled 87.8 MB for 6.4 MB of input and read all app events twice.
Evidence: The plan had 14 exchanges and 14 windows. Finished visits were computed again for a summary of days, which was only needed to find orders placed long after a visit.
Fix: Orders are now matched with events before these are put together into visits. Only orders up to one gap later count, so an order soon after midnight is also put into the day before and every day is settled by itself. Events are grouped by member and day for both steps in one shuffle. Action texts become flags before repeated events are dropped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1659 -> 715 s, shuffle 9.21 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.69 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1309 -> 1242 MB; at 6 GB of input CPU 7725 -> 3030 s, shuffle 56.61 -> 19.29 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 4.12 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1535 -> 608 s, shuffle 8.31 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.67 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 1242 -> 1208 MB.

@@ -2,7 +2,8 @@
 
 What follows a row is found by sorting both tables into one stream per key and day, never by pairing
 the rows of a key.  A very active member's rows are thus spread over as many tasks as there are days.  What lies beyond
-midnight comes from a summary with one row per key and day.
+midnight comes from a summary with one row per key and day or, if only a limited time ahead counts, from the
+few rows that stand in both days.
 """
 
 from __future__ import annotations
@@ -29,12 +30,31 @@ def _all_known(columns: list[str]) -> Column:
     return known
 
 
-def with_next(rows: DataFrame, marks: DataFrame, keys: list[str], time: str, found: str) -> DataFrame:
+def _with_next_within(rows: DataFrame, marks: DataFrame, keys: list[str], time: str, found: str, within: Column) -> DataFrame:
+    # A mark stands in each day from which it can be reached, so every day is settled by itself.
+    days = F.sequence(F.to_date(F.col(time) - within), F.to_date(time))
+    marks = marks.where(_all_known([*keys, time])).select(*keys, time, F.explode(days).alias("day"), F.col(time).alias("_mark"))
+    joined = rows.withColumn("day", F.to_date(time)).unionByName(marks, allowMissingColumns=True)
+    # Backwards in time, with marks before rows of the same time: the last mark so far is the next one.
+    back = Window.partitionBy(*keys, "day").orderBy(F.desc(time), F.desc_nulls_last("_mark"))
+    following = F.last("_mark", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    result = joined.withColumn(found, following).where("_mark IS NULL").drop("_mark")
+    return result.withColumn(found, F.when(F.col(found) <= F.col(time) + within, F.col(found)))
+
+
+def with_next(
+    rows: DataFrame, marks: DataFrame, keys: list[str], time: str, found: str, within: Column | None = None
+) -> DataFrame:
     """``rows`` with ``found``: the first time in ``marks`` at or after the row's, with the same keys.
 
     Both tables have the columns ``keys`` and ``time``.  It is null if nothing follows, or if the row lacks a
     key or its time.
+
+    With an interval ``within``, only marks at most that much later count.  This reads and shuffles ``rows`` once.
+    The result then also has ``day``, the date of ``time``; its rows are grouped by the keys and that day already.
     """
+    if within is not None:
+        return _with_next_within(rows, marks, keys, time, found, within)
     day, own = F.to_date(time).alias("_day"), F.struct(*rows.columns)
     known = _all_known([*keys, time])
     left = rows.where(known).select(*keys, day, F.col(time).alias("_at"), own.alias("_row"), F.lit(None).cast("timestamp_ntz").alias("_mark"))
@@ -66,11 +86,15 @@ def app_visits(behavior: DataFrame, orders: DataFrame, gap_minutes: int = VISIT_
     arrives.  ``ordered`` tells whether a completed order was placed from the start to ``gap_minutes`` after the end.
     """
     gap, action = _minutes(gap_minutes), trimmed_lower("action")
-    events = behavior.where(F.col("member_id").isNotNull()).dropDuplicates(["event_id"]).select(
-        "member_id", "ts", F.to_date("ts").alias("day"),
+    events = behavior.where(F.col("member_id").isNotNull()).select(
+        "event_id", "member_id", "ts",
         F.coalesce(action == "click", F.lit(False)).alias("clicked"),
         F.coalesce(action == "add_cart", F.lit(False)).alias("added_to_cart"),
-    )
+    ).dropDuplicates(["event_id"]).drop("event_id")
+    # An order belongs to a visit if it follows one of its events by at most the gap.
+    marks = completed_orders(orders).withColumnRenamed("create_time", "ts")
+    events = with_next(events, marks, ["member_id"], "ts", "order_time", within=gap)
+    events = events.withColumn("ordered", F.col("order_time").isNotNull()).drop("order_time")
     in_day = Window.partitionBy("member_id", "day").orderBy("ts")
     pause = events.withColumn("fresh", F.coalesce(F.col("ts") - F.lag("ts").over(in_day) > gap, F.lit(True)).cast("int"))
     pieces = (
@@ -78,26 +102,22 @@ def app_visits(behavior: DataFrame, orders: DataFrame, gap_minutes: int = VISIT_
         .groupBy("member_id", "day", "piece")
         .agg(
             F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count("*").alias("events"),
-            F.max("clicked").alias("clicked"), F.max("added_to_cart").alias("added_to_cart"),
+            *[F.max(c).alias(c) for c in ("clicked", "added_to_cart", "ordered")],
         )
-    )
+    )
     # A visit may go on past midnight.  A member has few pieces a day, however many events.
     in_order = Window.partitionBy("member_id").orderBy("visit_start")
     fresh = F.coalesce(F.col("visit_start") - F.lag("visit_end").over(in_order) > gap, F.lit(True)).cast("int")
-    visits = (
+    return (
         pieces.withColumn("fresh", fresh)
         .withColumn("visit", F.sum("fresh").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .groupBy("member_id", "visit")
         .agg(
             F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.sum("events").alias("events"),
-            F.max("clicked").alias("clicked"), F.max("added_to_cart").alias("added_to_cart"),
+            *[F.max(c).alias(c) for c in ("clicked", "added_to_cart", "ordered")],
         )
         .drop("visit")
-    )
-    marks = completed_orders(orders).withColumnRenamed("create_time", "visit_start")
-    found = with_next(visits, marks, ["member_id"], "visit_start", "order_time")
-    ordered = F.coalesce(F.col("order_time") <= F.col("visit_end") + gap, F.lit(False))
-    return found.withColumn("ordered", ordered).drop("order_time")
+    )
 
 
 def search_conversion(searches: DataFrame, orders: DataFrame, within_hours: int = CONVERSION_HOURS) -> DataFrame:

@@ -27,7 +27,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from memberlens.sources import sinks
 from memberlens.sources.tables import SCHEMAS, table_path
@@ -97,7 +97,7 @@ def land(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> None:
 
 def _landed_schema(name: str, keys: list[str]) -> StructType:
     """Columns of landed rows; declared, because a table may have landed without any row yet."""
-    kinds = {"day": DateType(), "bucket": IntegerType()}
+    kinds = {"day": DateType(), "bucket": IntegerType(), "batch": LongType()}
     return StructType([*SCHEMAS[name].fields, *[StructField(k, kinds[k]) for k in keys]])
 
 
@@ -136,7 +136,7 @@ def landed_with(
     and only the files of other batches are read.
     """
     if values is None:
-        earlier = landed(spark, path, name, [key])
+        earlier = landed(spark, path, name, [key, "batch"])
     else:
         earlier = landed_for(spark, path, name, key, values)
         batch = batch.where(F.col(key).isin(list(values)))

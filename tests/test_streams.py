@@ -8,6 +8,7 @@ import shutil
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from memberlens.plans import jobs
 from memberlens.sources.tables import PROFILE_SOURCES, SCHEMAS, load_table
@@ -149,7 +150,11 @@ def test_profile_stream_reads_landed_rows_once(spark, scratch, monkeypatch):
     _append(spark, source, "order_items", [(4, 77), (4, 77), (5000, 1)])  # lines of one known and one unknown order
     _append(spark, source, "coupons", [(7, "seven", Decimal(10))])
     _append(spark, source, "feedback", [(3, None, 1)])
+    _append(spark, source, "coupon_grants", [(9, 7, 1, day)])
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):  # stopped after the rows have landed
+        broken.setattr(streams.P, "build_profiles", None)
+        streams.stream_member_profiles(spark, source, target=target)
     got = streams.stream_member_profiles(spark, source, target=target)
     assert spark_rows(got) == spark_rows(jobs.profiles_from(spark, source))
     changed = {r.member_id: r for r in got.where("member_id in (4, 9)").collect()}
-    assert changed[4].fav_goods == [77] and changed[9].charge_money == 5
+    assert changed[4].fav_goods == [77] and changed[9].charge_money == 10

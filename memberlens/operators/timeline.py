app_visits: sort the events of a day once

Symptom: Events were sorted twice in the same task, first backwards to find the next order and then forwards to find pauses. On 5 million events a task held up to 218 MB.
Evidence: The plan had two sorts between two shuffles, and both were in memory at the same time.
Fix: Pauses are now found backwards in time too, in the order that the events already have.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1659 -> 715 s, shuffle 9.21 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.69 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1309 -> 1242 MB; at 6 GB of input CPU 7725 -> 3030 s, shuffle 56.61 -> 19.29 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 4.12 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1535 -> 608 s, shuffle 8.31 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.67 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 1242 -> 1208 MB.

@@ -51,7 +51,8 @@ def with_next(
     key or its time.
 
     With an interval ``within``, only marks at most that much later count.  This reads and shuffles ``rows`` once.
-    The result then also has ``day``, the date of ``time``; its rows are grouped by the keys and that day already.
+    The result then also has ``day``, the date of ``time``; its rows are grouped by
+    the keys and that day, latest first.
     """
     if within is not None:
         return _with_next_within(rows, marks, keys, time, found, within)
@@ -95,8 +96,9 @@ def app_visits(behavior: DataFrame, orders: DataFrame, gap_minutes: int = VISIT_
     marks = completed_orders(orders).withColumnRenamed("create_time", "ts")
     events = with_next(events, marks, ["member_id"], "ts", "order_time", within=gap)
     events = events.withColumn("ordered", F.col("order_time").isNotNull()).drop("order_time")
-    in_day = Window.partitionBy("member_id", "day").orderBy("ts")
-    pause = events.withColumn("fresh", F.coalesce(F.col("ts") - F.lag("ts").over(in_day) > gap, F.lit(True)).cast("int"))
+    # Backwards in time, as the events are sorted already.
+    in_day = Window.partitionBy("member_id", "day").orderBy(F.desc("ts"))
+    pause = events.withColumn("fresh", F.coalesce(F.lag("ts").over(in_day) - F.col("ts") > gap, F.lit(True)).cast("int"))
     pieces = (
         pause.withColumn("piece", F.sum("fresh").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .groupBy("member_id", "day", "piece")

@@ -64,3 +64,4 @@ def test_events_are_read_once_and_shuffled_by_id_day_and_member(spark, small_dir
     assert len(re.findall("FileScan", plan)) == 2
     assert len(re.findall(r"Exchange hashpartitioning\((?:event_id#\w+|member_id#\w+, day#\w+|member_id#\w+), \d+\)", plan)) == 3
     assert len(re.findall("Exchange", plan)) == 3
+    assert len(re.findall(r"\bSort \[", plan)) == 2  # by day and by member
